@@ -8,7 +8,7 @@ each query reads them; the functions return lazy DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visaledger.operators import cases, marts, petitions, quality, reports, staging
@@ -20,7 +20,7 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return open_warehouse(spark, tables_dir)
 
 
-def _default_year(wh: Warehouse) -> F.Column:
+def _default_year(wh: Warehouse) -> Column:
     return marts.default_year(wh.coverage()).select("default_fiscal_year").scalar()
 
 

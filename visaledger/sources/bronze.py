@@ -45,3 +45,11 @@ def collect_rules(rules: DataFrame) -> list[tuple[int, str, str, bool]]:
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule table has more than {MAX_RULES} rules")
     return [(int(r["priority"]), r["role_family"], r["pattern"], bool(r["is_data_role"])) for r in rows]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
