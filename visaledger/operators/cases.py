@@ -25,24 +25,30 @@ FACT_COLUMNS: tuple[str, ...] = (
 Rules = Sequence[tuple[int, str, str, bool]]
 
 
-def latest_release(staged: DataFrame) -> DataFrame:
-    """One whole staged row per case: the row of the newest release wins.
+def release_order() -> list:
+    """Total order of the staged rows of one case, newest first.
 
     Newest is the highest (source_fiscal_year, source_quarter). Rows of one
-    release that differ are broken deterministically (decision date, status,
-    file, then a hash of the row), so reruns give identical tables. Spark
-    plans the rank-1 filter as a WindowGroupLimit, so each map task already
-    keeps one row per case before the shuffle on case_number.
+    release that differ are broken by the newest decision date and then by
+    every other staged column in turn (ascending, NULLs last), so reruns,
+    other engines and the streaming upsert all pick the same row.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in STAGED_FILING_COLUMNS])
-    order = Window.partitionBy("case_number").orderBy(
+    first = ("source_fiscal_year", "source_quarter", "decision_date")
+    return [
         F.col("source_fiscal_year").desc_nulls_last(),
         F.col("source_quarter").desc_nulls_last(),
         F.col("decision_date").desc_nulls_last(),
-        F.col("case_status").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-        row_hash.asc(),
-    )
+    ] + [F.col(c).asc_nulls_last() for c in STAGED_FILING_COLUMNS if c not in first]
+
+
+def latest_release(staged: DataFrame) -> DataFrame:
+    """One whole staged row per case: the row of the newest release wins.
+
+    Spark plans the rank-1 filter as a WindowGroupLimit, so each map task
+    already keeps one row per case before the shuffle on case_number; the
+    long sort key is only compared on ties.
+    """
+    order = Window.partitionBy("case_number").orderBy(*release_order())
     return (
         staged.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") == 1)

@@ -5,8 +5,8 @@ micro-batch is staged, reduced to its newest row per case, and merged into a
 case table with ``foreachBatch``. The case table is stored as versioned
 snapshots ``<table>/v=<batch id>``: a batch reads the last committed snapshot,
 keeps per case the newer of the stored row and its own, and writes the next
-snapshot. Because every row carries its full ordering key (release, then the
-deterministic tie-breakers of the batch job), the merge is commutative: any
+snapshot. Because the table keeps whole staged rows and the merge uses the batch job's
+total order (release, then deterministic tie-breakers), the merge is commutative: any
 arrival order and any batch split give the same final table as
 :func:`visaledger.operators.cases.latest_release`.
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from visaledger.operators.cases import release_order
 from visaledger.operators.staging import STAGED_FILING_COLUMNS, stage_filings
 from visaledger.schemas import FILING_SCHEMA
 
@@ -28,24 +29,9 @@ CASE_COLUMNS: tuple[str, ...] = (
     "case_number", "source_fiscal_year", "source_quarter", "source_file", "case_status", "decision_date",
 )
 
-_ORDER = (
-    F.col("source_fiscal_year").desc_nulls_last(),
-    F.col("source_quarter").desc_nulls_last(),
-    F.col("decision_date").desc_nulls_last(),
-    F.col("case_status").asc_nulls_last(),
-    F.col("source_file").asc_nulls_last(),
-    F.col("_row_hash").asc(),
-)
-
-
-def _keyed(staged: DataFrame) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in STAGED_FILING_COLUMNS])
-    return staged.select(*CASE_COLUMNS, row_hash.alias("_row_hash"))
-
-
 def newest_per_case(rows: DataFrame) -> DataFrame:
-    """Keep the newest row per case under the full ordering key."""
-    w = Window.partitionBy("case_number").orderBy(*_ORDER)
+    """Keep the newest staged row per case under the batch job's total order."""
+    w = Window.partitionBy("case_number").orderBy(*release_order())
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -68,7 +54,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def read_case_table(spark: SparkSession, table_dir: str, with_keys: bool = False) -> DataFrame | None:
-    """The last committed snapshot of the case table, or None before the first batch."""
+    """The last committed snapshot of the case table (whole staged rows with `with_keys`), or None."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         return None
@@ -83,7 +69,7 @@ def merge_batch(table_dir: str):
         versions = committed_versions(spark, table_dir)
         if batch_id in versions:
             return
-        incoming = _keyed(stage_filings(batch))
+        incoming = stage_filings(batch).select(*STAGED_FILING_COLUMNS)
         prior = [v for v in versions if v < batch_id]
         if prior:
             stored = spark.read.parquet(f"{table_dir.rstrip('/')}/v={prior[-1]}")
