@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visaledger.functions.text import filing_tax_digits
+from visaledger.functions.text import employer_key, filing_tax_digits
 
 # Counter name prefix and the petition type it sums (None: every type).
 COUNTERS: tuple[tuple[str, str | None], ...] = (
@@ -41,23 +41,31 @@ def pivot_petitions(staged: DataFrame) -> DataFrame:
     )
 
 
-def filing_tax_pairs(staged_filings: DataFrame) -> DataFrame:
-    """Distinct (employer key, last four tax digits) pairs over every staged filing row."""
+def filing_tax_pairs(filings: DataFrame) -> DataFrame:
+    """Distinct (employer key, last four tax digits) pairs over every filing row, before de-duplication.
+
+    The key and digits are functions of the raw name and tax id, so they are
+    computed once per distinct raw pair (after a map-side distinct) instead of
+    once per filing row.
+    """
+    raw = filings.select("employer_name", "employer_fein").where(F.col("employer_fein").isNotNull()).distinct()
     return (
-        staged_filings.where(F.col("employer_fein").isNotNull() & F.col("employer_key").isNotNull())
-        .select("employer_key", filing_tax_digits(F.col("employer_fein")).alias("tax_id_last4"))
+        raw.select(employer_key(F.col("employer_name")).alias("employer_key"),
+                   filing_tax_digits(F.col("employer_fein")).alias("tax_id_last4"))
+        .where(F.col("employer_key").isNotNull())
         .distinct()
     )
 
 
-def match_employers(pivoted: DataFrame, staged_filings: DataFrame, employers: DataFrame) -> DataFrame:
+def match_employers(pivoted: DataFrame, filings: DataFrame, employers: DataFrame) -> DataFrame:
     """Tiered linkage: name and tax digits, else name only, else unmatched.
 
-    Tax pairs come from the staged filings before de-duplication, names from
+    Tax pairs come from every filing row (bronze or staged: the key of a
+    trimmed name equals that of the raw name) before de-duplication, names from
     the dimension. Both sides are distinct key sets, so the joins are 1:1 and
     cannot multiply rows. A NULL tax id never equals anything.
     """
-    pairs = filing_tax_pairs(staged_filings).withColumn("_tax_hit", F.lit(True))
+    pairs = filing_tax_pairs(filings).withColumn("_tax_hit", F.lit(True))
     keys = employers.select("employer_key").distinct().withColumn("_name_hit", F.lit(True))
     joined = (
         pivoted.join(pairs, ["employer_key", "tax_id_last4"], "left")

@@ -63,13 +63,10 @@ class Warehouse:
     # ------------------------------------------------------------ lazy stages
 
     def staged_filings(self) -> DataFrame:
-        return staging.stage_filings(self.bronze_filings())
+        return staging.stage_filings(bronze.spread(self.bronze_filings()))
 
     def staged_petitions(self) -> DataFrame:
-        return staging.stage_petitions(self.bronze_petitions())
-
-    def latest(self) -> DataFrame:
-        return cases.latest_release(self.staged_filings())
+        return staging.stage_petitions(bronze.spread(self.bronze_petitions()))
 
     # ------------------------------------------------------------ materialised
 
@@ -88,6 +85,13 @@ class Warehouse:
                 self._tables[name] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
             return self._tables[name]
 
+    def latest(self) -> DataFrame:
+        """The newest staged row of every case (also those without a decision date), written once."""
+        def build() -> DataFrame:
+            staged = staging.stage_filings(bronze.spread(self.bronze_filings(), "case_number"))
+            return cases.latest_release(staged)
+        return self._materialize("latest", build)
+
     def fact(self) -> DataFrame:
         """The fact table, written once, partitioned by fiscal year for pruning."""
         return self._materialize("fact", lambda: cases.build_fact(self.latest(), self.rules()), "fiscal_year")
@@ -110,7 +114,7 @@ class Warehouse:
         def build() -> DataFrame:
             employers = self.employers()
             pivoted = petitions.pivot_petitions(self.staged_petitions())
-            return petitions.match_employers(pivoted, self.staged_filings(), employers)
+            return petitions.match_employers(pivoted, self.bronze_filings(), employers)
         return self._materialize("petitions_matched", build)
 
     def outcomes(self) -> DataFrame:
@@ -121,7 +125,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         builders = {
-            "fact": self.fact, "employers": self.employers, "coverage": self.coverage,
+            "latest": self.latest, "fact": self.fact, "employers": self.employers, "coverage": self.coverage,
             "employer_role_year": self.employer_role_year, "role_wages": self.wage_distribution,
             "petitions_matched": self.matched, "employer_outcomes": self.outcomes,
             "state_role_year": self.state_role_year,

@@ -53,3 +53,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Rebalance a scan that yields fewer tasks than the session has cores.
+
+    A few large, unsplittable files (one Parquet row group each) would leave
+    most cores idle during the CPU-heavy staging. Real bronze folders hold
+    many files and row groups, so there the scan already has more tasks than
+    cores and this adds nothing. With keys, rows are hash-partitioned on them,
+    so a following window or aggregate on the same keys needs no new shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
