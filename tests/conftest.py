@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 import tempfile
@@ -36,6 +37,8 @@ def _norm(value):
         return None
     if isinstance(value, bool):
         return value
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -58,10 +61,11 @@ def normalized_rows(rows, columns):
     return sorted(out, key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
-def duckdb_rows(sql: str, folder: str, names=("lca_filings", "uscis_petitions", "role_rules")):
+def duckdb_rows(sql: str, folder: str):
     import duckdb
 
     con = duckdb.connect()
+    names = sorted(f[: -len(".parquet")] for f in os.listdir(folder) if f.endswith(".parquet"))
     for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     cur = con.execute(sql)

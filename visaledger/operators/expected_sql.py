@@ -530,3 +530,262 @@ REFERENCE_SQL: dict[str, str] = {
     "gold_employer_role_year": GOLD_EMPLOYER_ROLE_YEAR_SQL,
     "rank_sponsors": SPONSOR_RANKING_SQL,
 }
+
+
+# ---------------------------------------------------------------- reports
+
+_LABEL_ROWS = """
+    ('data_analyst', 'Data Analyst', 'Data & Analytics'),
+    ('bi_analyst', 'BI Analyst / Engineer', 'Data & Analytics'),
+    ('data_engineer', 'Data Engineer', 'Data & Analytics'),
+    ('analytics_engineer', 'Analytics Engineer', 'Data & Analytics'),
+    ('data_scientist', 'Data Scientist', 'Data & Analytics'),
+    ('ai_engineer', 'AI Engineer / Scientist', 'AI & ML'),
+    ('ml_engineer', 'ML Engineer', 'AI & ML'),
+    ('cybersecurity', 'Cybersecurity', 'Security'),
+    ('cloud_engineer', 'Cloud Engineer / Architect', 'Cloud & DevOps'),
+    ('devops_engineer', 'DevOps / SRE / Platform', 'Cloud & DevOps')"""
+
+_REPORTS = (
+    "\nlabels(role_family, role, role_group) AS (VALUES" + _LABEL_ROWS + "),"
+    "\nlabels12(role_family, role, role_group) AS (VALUES" + _LABEL_ROWS + ","
+    "\n    ('software_engineer', 'Software Engineer', 'Comparison'),"
+    "\n    ('business_analyst', 'Business Analyst', 'Comparison')),"
+    + """
+state_role_year AS (
+    SELECT fiscal_year, worksite_state AS state, role_family, count(*) AS certified_applications,
+        count(DISTINCT employer_key) AS employers,
+        round(quantile_cont(annual_wage, 0.5) FILTER (WHERE is_wage_valid AND is_full_time)) AS median_wage
+    FROM ch WHERE worksite_state IS NOT NULL GROUP BY ALL
+),
+esry AS (
+    SELECT e.display_name AS employer, c.fiscal_year, c.role_family, c.worksite_state,
+        count(*) AS certified_applications,
+        round(quantile_cont(c.annual_wage, 0.5) FILTER (WHERE c.is_wage_valid AND c.is_full_time)) AS median_wage
+    FROM ch c JOIN employers e USING (employer_key)
+    WHERE c.worksite_state IS NOT NULL GROUP BY ALL
+),
+sponsors AS (
+    SELECT r.employer_key, r.display_name AS employer, r.hq_state, r.fiscal_year, l.role, l.role_group,
+        r.certified_applications, r.entry_level, r.new_employment AS new_hires,
+        round(r.median_wage) AS median_wage,
+        o.new_employment_approved AS uscis_new_approved, o.new_employment_denied AS uscis_new_denied,
+        CAST(rank() OVER (PARTITION BY r.fiscal_year, r.role_family
+                          ORDER BY r.certified_applications DESC, r.display_name) AS INTEGER) AS rank_in_role
+    FROM employer_role_year r
+    JOIN labels l USING (role_family)
+    LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year
+),
+states AS (
+    SELECT s.fiscal_year, s.role_family, l.role, l.role_group, s.state, s.certified_applications, s.median_wage,
+        CAST(rank() OVER (PARTITION BY s.fiscal_year, s.role_family
+                          ORDER BY s.certified_applications DESC, s.state) AS INTEGER) AS rank_in_role
+    FROM state_role_year s JOIN labels l USING (role_family)
+),
+feed AS (
+    SELECT r.employer_key, r.display_name AS name, r.hq_state AS hq, r.fiscal_year AS fy, r.role_family AS role,
+        r.certified_applications AS apps, r.entry_level AS entry, r.new_employment AS new_hires,
+        round(r.median_wage) AS median_wage,
+        o.new_employment_approved AS uscis_new_ok, o.new_employment_denied AS uscis_new_denied
+    FROM employer_role_year r
+    LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year
+    WHERE r.role_family IN {dash}
+      AND r.employer_key IN (
+          SELECT employer_key FROM employer_role_year WHERE role_family IN {dash}
+          GROUP BY employer_key HAVING sum(certified_applications) >= 3)
+),
+lfl AS (
+    SELECT s.fiscal_year, c.role_family,
+        count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year - 1) AS prior,
+        count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year) AS current
+    FROM shared s CROSS JOIN UNNEST(s.months) AS u(m)
+    JOIN ch c ON month(c.decision_date) = u.m
+    WHERE c.role_family IN {trend}
+    GROUP BY s.fiscal_year, c.role_family
+),
+periods AS (
+    SELECT c.fiscal_year,
+        CASE WHEN c.is_complete THEN 'FY' || c.fiscal_year
+             ELSE 'FY' || c.fiscal_year || ' (' || strftime(c.first_decision, '%b') || '–'
+                  || strftime(c.last_decision, '%b') || ' only)' END AS coverage_label,
+        CASE WHEN s.months IS NULL THEN NULL
+             WHEN len(s.months) = 12 THEN 'FY' || c.fiscal_year || ' vs FY' || (c.fiscal_year - 1) || ' (full year)'
+             ELSE 'FY' || c.fiscal_year || ' vs FY' || (c.fiscal_year - 1) || ' (same ' || len(s.months)
+                  || ' months)' END AS comparison_label
+    FROM coverage c LEFT JOIN shared s USING (fiscal_year)
+),
+recent AS (SELECT * FROM ch WHERE fiscal_year >= (SELECT max(fiscal_year) FROM coverage) - 1),
+sector_counts AS (
+    SELECT employer_key, naics_sector, count(*) AS n FROM recent WHERE naics_sector IS NOT NULL GROUP BY ALL
+),
+sector_mode AS (
+    SELECT employer_key, naics_sector FROM (
+        SELECT *, row_number() OVER (PARTITION BY employer_key ORDER BY n DESC, naics_sector) AS rn
+        FROM sector_counts) WHERE rn = 1
+),
+activity AS (
+    SELECT r.employer_key, count(*) AS filings_all,
+        count(*) FILTER (WHERE role_family IN ('data_analyst', 'bi_analyst')) AS filings_analyst,
+        count(*) FILTER (WHERE role_family IN ('data_scientist', 'ml_engineer')) AS filings_data_science,
+        count(*) FILTER (WHERE role_family IN ('ai_engineer')) AS filings_ai,
+        count(*) FILTER (WHERE role_family IN ('data_engineer', 'analytics_engineer')) AS filings_data_engineering,
+        count(*) FILTER (WHERE role_family IN ('software_engineer')) AS filings_software,
+        count(DISTINCT date_trunc('month', decision_date)) AS active_months,
+        count(*) FILTER (WHERE is_new_employment AND fiscal_year = (SELECT max(fiscal_year) FROM recent))
+            AS new_hires_latest_fy,
+        ((2000 * count(*) FILTER (WHERE is_new_employment) + count(*)) // (2 * count(*))) / 1000.0
+            AS new_hire_share,
+        round(quantile_cont(annual_wage, 0.5) FILTER (WHERE is_data_role AND is_wage_valid)) AS median_wage_data,
+        max(decision_date) AS last_filing,
+        bool_or(is_willful_violator) AS willful_violator,
+        any_value(m.naics_sector) AS naics_sector,
+        string_agg(DISTINCT worksite_state, ',' ORDER BY worksite_state) AS worksite_states
+    FROM recent r LEFT JOIN sector_mode m ON m.employer_key IS NOT DISTINCT FROM r.employer_key
+    GROUP BY r.employer_key HAVING count(*) >= 3
+)""".replace("{dash}", _DASHBOARD).replace("{trend}", _TREND_ROLES)
+)
+
+_WITH_REPORTS = _PETITIONS + "," + _WAGE_CELLS + "," + _MONTHS + "," + _REPORTS
+
+
+def _report(select: str) -> str:
+    return _with(select, _WITH_REPORTS)
+
+
+_CAP_EXEMPT = "(universit|college|institute|hospital|medical cent|health system|research|foundation)"
+
+REPORT_SQL: dict[str, str] = {
+    "rank_states": _report("SELECT * FROM states"),
+    "top_states": _report("SELECT * FROM states WHERE rank_in_role <= 15"),
+    "top_sponsors": _report("SELECT * FROM sponsors WHERE rank_in_role <= 15"),
+    "state_feed": _report(f"""
+        SELECT fiscal_year, state, role_family, certified_applications AS apps, median_wage FROM state_role_year
+        WHERE role_family IN {_DASHBOARD} AND certified_applications >= 5"""),
+    "role_kpis": _report(f"""
+        SELECT t.fiscal_year, t.role_family, t.certified AS filings, t.employers,
+            round(w.p25_wage) AS p25, round(w.median_wage) AS p50, round(w.p75_wage) AS p75,
+            CASE WHEN g.prior > 0 THEN (g.current / g.prior - 1) * 100 END AS pct_change
+        FROM (SELECT fiscal_year, role_family, count(*) AS certified, count(DISTINCT employer_key) AS employers
+              FROM ch WHERE role_family IN {_DASHBOARD} GROUP BY ALL) t
+        LEFT JOIN wage_distribution w ON w.fiscal_year = t.fiscal_year AND w.role_family = t.role_family
+             AND w.wage_level = 'ALL' AND w.worksite_state = 'ALL' AND w.applications >= 10
+        LEFT JOIN lfl g ON g.fiscal_year = t.fiscal_year AND g.role_family = t.role_family"""),
+    "wage_ladder": _report("""
+        SELECT w.fiscal_year, l.role, l.role_group, w.wage_level, w.applications,
+            round(w.p10_wage) AS p10_wage, round(w.p25_wage) AS p25_wage, round(w.median_wage) AS median_wage,
+            round(w.p75_wage) AS p75_wage, round(w.p90_wage) AS p90_wage
+        FROM wage_distribution w JOIN labels l USING (role_family)
+        WHERE w.worksite_state = 'ALL' AND w.wage_level IN ('I', 'II', 'III', 'IV', 'ALL')"""),
+    "period_labels": _report("SELECT * FROM periods"),
+    "role_growth": _report("""
+        SELECT g.fiscal_year, p.comparison_label AS comparison, l.role, l.role_group, g.prior AS prior_year,
+            g.current AS this_year, CASE WHEN g.prior > 0 THEN g.current / g.prior - 1 END AS pct_change,
+            CASE WHEN g.prior > 0 AND g.current / g.prior - 1 >= 0 THEN 'Growing' ELSE 'Shrinking' END AS trend
+        FROM lfl g JOIN labels12 l USING (role_family) LEFT JOIN periods p USING (fiscal_year)"""),
+    "denial_rates": _report("""
+        SELECT employer_key, fy, role,
+            CASE WHEN uscis_new_ok IS NOT NULL THEN uscis_new_ok + coalesce(uscis_new_denied, 0) END AS decisions,
+            CASE WHEN uscis_new_ok + coalesce(uscis_new_denied, 0) >= 10
+                 THEN 100.0 * coalesce(uscis_new_denied, 0) / (uscis_new_ok + coalesce(uscis_new_denied, 0))
+            END AS denial_pct
+        FROM feed"""),
+    "search_sponsors": _report("""
+        SELECT CAST(row_number() OVER (ORDER BY apps DESC, name ASC NULLS FIRST, hq ASC NULLS FIRST) AS INTEGER)
+                AS position,
+            name, hq, apps, entry, new_hires, median_wage, uscis_new_ok, uscis_new_denied,
+            count(*) OVER () AS total_matched
+        FROM feed
+        WHERE fy = (SELECT default_fiscal_year FROM default_year) AND role = 'data_analyst'
+          AND contains(lower(name), lower(trim(' labs ')))
+        ORDER BY apps DESC, name ASC NULLS FIRST, hq ASC NULLS FIRST
+        LIMIT 25"""),
+    "recent_filings": _report("SELECT case_number, fiscal_year FROM recent"),
+    "sponsor_activity": _report("SELECT * FROM activity"),
+    "sponsor_scorecard": _report(f"""
+        SELECT a.employer_key, e.display_name AS employer, a.filings_all, a.filings_analyst, a.filings_data_science,
+            a.filings_ai, a.filings_data_engineering, a.filings_software, a.active_months, a.new_hires_latest_fy,
+            a.new_hire_share, a.median_wage_data, a.last_filing, a.naics_sector,
+            (SELECT count(DISTINCT date_trunc('month', decision_date)) FROM recent) AS months_covered,
+            CAST(coalesce(u.ok, 0) AS BIGINT) AS uscis_new_approved,
+            CAST(coalesce(u.denied, 0) AS BIGINT) AS uscis_new_denied,
+            regexp_matches(lower(e.display_name), '{_CAP_EXEMPT}') OR a.naics_sector = '61' AS possibly_cap_exempt
+        FROM activity a JOIN employers e USING (employer_key)
+        LEFT JOIN (SELECT employer_key, sum(new_employment_approved) AS ok, sum(new_employment_denied) AS denied
+                   FROM outcomes WHERE fiscal_year = (SELECT newest_complete_fiscal_year FROM default_year)
+                   GROUP BY employer_key) u USING (employer_key)
+        WHERE a.willful_violator = false"""),
+    "cap_exempt_flags": _report(f"""
+        SELECT employer_name, naics_sector,
+            regexp_matches(lower(employer_name), '{_CAP_EXEMPT}') OR naics_sector = '61' AS possibly_cap_exempt
+        FROM (SELECT DISTINCT employer_name, naics_sector FROM fact WHERE employer_name IS NOT NULL)"""),
+    "gold_employer_approvals": _report("""
+        SELECT e.display_name AS employer, e.hq_state, o.fiscal_year, o.match_type, o.new_employment_approved,
+            o.new_employment_denied, o.change_of_employer_approved, o.change_of_employer_denied,
+            o.continuation_approved, o.continuation_denied, o.total_approved, o.total_denied,
+            CASE WHEN o.new_employment_approved + o.new_employment_denied > 0
+                 THEN ((20000 * o.new_employment_denied + o.new_employment_approved + o.new_employment_denied)
+                       // (2 * (o.new_employment_approved + o.new_employment_denied))) / 10000.0
+            END AS new_employment_denial_rate,
+            CASE WHEN o.total_approved + o.total_denied > 0
+                 THEN ((20000 * o.total_denied + o.total_approved + o.total_denied)
+                       // (2 * (o.total_approved + o.total_denied))) / 10000.0
+            END AS total_denial_rate
+        FROM outcomes o JOIN employers e USING (employer_key)"""),
+    "big_sponsor_denials": _report(f"""
+        SELECT a.employer, a.applications, d.decisions,
+            ((2000 * d.denied + d.decisions) // (2 * d.decisions)) / 10.0 AS denial_pct
+        FROM (SELECT display_name AS employer, sum(certified_applications) AS applications
+              FROM employer_role_year
+              WHERE fiscal_year = (SELECT default_fiscal_year FROM default_year) AND role_family IN {_DASHBOARD}
+              GROUP BY 1 HAVING sum(certified_applications) >= 50) a
+        JOIN (SELECT e.display_name AS employer, sum(o.new_employment_denied) AS denied,
+                  CAST(sum(o.new_employment_approved) + sum(o.new_employment_denied) AS BIGINT) AS decisions
+              FROM outcomes o JOIN employers e USING (employer_key)
+              WHERE o.fiscal_year = (SELECT default_fiscal_year FROM default_year)
+              GROUP BY 1) d USING (employer)
+        WHERE d.decisions >= 20
+        ORDER BY denial_pct DESC, a.employer
+        LIMIT 25"""),
+    "sponsors_in_state": _report("""
+        SELECT CAST(row_number() OVER (ORDER BY certified_applications DESC, employer) AS INTEGER) AS position,
+            employer, certified_applications, median_wage
+        FROM esry
+        WHERE role_family = 'data_engineer' AND worksite_state = 'TX'
+          AND fiscal_year = (SELECT default_fiscal_year FROM default_year)
+        ORDER BY certified_applications DESC, employer
+        LIMIT 25"""),
+    "wage_lookup": _report("""
+        SELECT fiscal_year, role_family, wage_level, worksite_state, applications,
+            round(p10_wage) AS p10_wage, round(p25_wage) AS p25_wage, round(median_wage) AS median_wage,
+            round(p75_wage) AS p75_wage, round(p90_wage) AS p90_wage
+        FROM wage_distribution
+        WHERE role_family = 'data_engineer' AND wage_level = 'II' AND worksite_state = 'CA'
+          AND fiscal_year = (SELECT default_fiscal_year FROM default_year)"""),
+    "state_growth": _report("""
+        SELECT CAST(row_number() OVER (ORDER BY national DESC, pct_change DESC NULLS LAST, state) AS INTEGER)
+                AS position, state, prior, current, pct_change
+        FROM (
+            SELECT CASE WHEN national = 1 THEN 'ALL' ELSE worksite_state END AS state, national, prior, current,
+                sign(current - prior) * ((2000 * abs(current - prior) + prior) // (2 * prior)) / 10.0 AS pct_change
+            FROM (
+                SELECT worksite_state, grouping(worksite_state) AS national,
+                    count(*) FILTER (WHERE fiscal_year = y - 1) AS prior,
+                    count(*) FILTER (WHERE fiscal_year = y) AS current
+                FROM (SELECT c.*, (SELECT max(fiscal_year) FROM shared) AS y FROM ch c) c
+                WHERE role_family = 'data_analyst' AND fiscal_year BETWEEN y - 1 AND y
+                  AND list_contains((SELECT months FROM shared WHERE fiscal_year = y), month(decision_date))
+                GROUP BY GROUPING SETS ((worksite_state), ())
+            )
+            WHERE (national = 1 OR worksite_state IS NOT NULL) AND prior >= 20
+        )"""),
+    "parse_measures": """
+        SELECT measure_name,
+            regexp_replace(lower(regexp_replace(regexp_replace(measure_name,
+                '[ \\t\\n\\r\\f\\v]*(Approval|Denial)$', ''), '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')),
+                '[ \\t\\n\\r\\f\\v]+', '_', 'g') AS petition_type,
+            CASE WHEN ends_with(measure_name, ' Approval') THEN 'approval'
+                 WHEN ends_with(measure_name, ' Denial') THEN 'denial' END AS decision
+        FROM (SELECT DISTINCT measure_name FROM uscis_petitions WHERE measure_name IS NOT NULL)""",
+}
+
+REFERENCE_SQL.update(REPORT_SQL)

@@ -257,9 +257,12 @@ def sponsor_activity(recent: DataFrame, min_filings: int = 3) -> DataFrame:
             F.max("decision_date").alias("last_filing"),
             F.max("is_willful_violator").alias("willful_violator"),
             F.mode("naics_sector", True).alias("naics_sector"),
-            F.array_join(F.array_sort(F.collect_set("worksite_state")), ",").alias("worksite_states"),
+            F.collect_set("worksite_state").alias("_states"),
         )
         .where(F.col("filings_all") >= min_filings)
+        .withColumn("worksite_states",
+                    F.when(F.size("_states") > 0, F.array_join(F.array_sort("_states"), ",")))
+        .drop("_states")
     )
 
 
