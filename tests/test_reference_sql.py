@@ -6,7 +6,9 @@ import pytest
 
 from conftest import duckdb_rows, normalized_rows, tables
 from visaledger.operators.expected_sql import REFERENCE_SQL
-from visaledger.plans import queries as q
+from visaledger.plans import exports, queries as q
+from visaledger.plans.warehouse import build_warehouse
+from visaledger.streaming import latest_cases
 
 QUERIES = {
     "stage_filings": q.staged_filings,
@@ -60,6 +62,18 @@ QUERIES = {
     "wage_lookup": q.wage_lookup,
     "state_growth": q.state_growth,
     "parse_measures": q.measures,
+    "check_not_null": q.not_null_failures,
+    "check_unique": q.unique_failures,
+    "check_unique_combination": q.unique_combination_failures,
+    "check_accepted_values": q.accepted_values_failures,
+    "check_relationships": q.relationship_failures,
+    "check_invalid_wage_share": q.invalid_wage_share,
+    "check_case_conservation": q.case_conservation,
+    "check_match_rate": q.match_rate,
+    "data_quality_suite": q.data_quality_suite,
+    "build_warehouse": lambda spark, folder: build_warehouse(spark, folder)[0],
+    "export_gold_tables": exports.gold_export,
+    "upsert_latest_cases_stream": latest_cases.stream_latest_cases,
 }
 
 

@@ -789,3 +789,132 @@ REPORT_SQL: dict[str, str] = {
 }
 
 REFERENCE_SQL.update(REPORT_SQL)
+
+
+# ---------------------------------------------------------------- data checks
+
+_CHECK_TABLES = {
+    "bronze_filings": "lca_filings", "bronze_petitions": "uscis_petitions", "staged_petitions": "petitions",
+    "fact": "fact", "employers": "employers", "coverage": "coverage", "employer_role_year": "employer_role_year",
+    "role_wages": "wage_distribution", "outcomes": "outcomes", "rules": "role_rules",
+}
+
+
+def _q(values) -> str:
+    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
+
+
+def _not_null_parts(uses) -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures "
+            f"FROM {_CHECK_TABLES[t]}" for t, c in uses]
+
+
+def _unique_parts(uses) -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, (SELECT count(*) FROM (SELECT {c} FROM "
+            f"{_CHECK_TABLES[t]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+            for t, c in uses]
+
+
+def _combination_parts(uses) -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS columns, (SELECT count(*) FROM (SELECT 1 FROM "
+            f"{_CHECK_TABLES[t]} GROUP BY {', '.join(cols)} HAVING count(*) > 1)) AS failures" for t, cols in uses]
+
+
+def _accepted_parts(uses) -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_q(values)}) AS failures "
+            f"FROM {_CHECK_TABLES[t]}" for t, c, values in uses]
+
+
+_RELATIONSHIP_PARTS = [
+    "SELECT 'fact' AS table_name, 'role_family' AS column_name, count(*) AS failures FROM fact "
+    "WHERE role_family IS NOT NULL AND role_family <> 'other' "
+    "AND role_family NOT IN (SELECT role_family FROM role_rules WHERE role_family IS NOT NULL)",
+    "SELECT 'outcomes' AS table_name, 'employer_key' AS column_name, count(*) AS failures FROM outcomes "
+    "WHERE employer_key IS NOT NULL AND employer_key NOT IN (SELECT employer_key FROM employers)",
+]
+
+_SINGULAR = {
+    "check_invalid_wage_share": """
+        SELECT invalid_share FROM (
+            SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT is_wage_valid) / count(*) END
+                AS invalid_share FROM ch)
+        WHERE invalid_share > 0.01""",
+    "check_case_conservation": f"""
+        SELECT bronze_cases, fact_cases FROM (
+            SELECT (SELECT count(DISTINCT case_number) FROM lca_filings WHERE {_day('decision_date')} IS NOT NULL)
+                AS bronze_cases,
+                (SELECT count(*) FROM fact) AS fact_cases)
+        WHERE bronze_cases <> fact_cases""",
+    "check_match_rate": """
+        SELECT fiscal_year, approved, matched, matched / approved AS match_share FROM (
+            SELECT fiscal_year, CAST(sum(total_approved) AS BIGINT) AS approved,
+                CAST(sum(total_approved) FILTER (WHERE match_type = 'name_and_tax_id') AS BIGINT) AS matched
+            FROM matched GROUP BY fiscal_year)
+        WHERE approved >= 10000 AND matched / approved < 0.85""",
+}
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _checks_sql(select: str) -> str:
+    return _with(select, _PETITIONS + "," + _WAGE_CELLS)
+
+
+def _build_check_sql() -> dict[str, str]:
+    from visaledger.operators import quality
+
+    suite = [
+        f"SELECT 'not_null:' || table_name || '.' || column_name AS check_name, failures FROM "
+        f"({_union(_not_null_parts(quality.NOT_NULL_USES))})",
+        f"SELECT 'unique:' || table_name || '.' || column_name, failures FROM "
+        f"({_union(_unique_parts(quality.UNIQUE_USES))})",
+        f"SELECT 'unique_combination:' || table_name, failures FROM "
+        f"({_union(_combination_parts(quality.UNIQUE_COMBINATION_USES))})",
+        f"SELECT 'accepted_values:' || table_name || '.' || column_name, failures FROM "
+        f"({_union(_accepted_parts(quality.ACCEPTED_VALUES_USES))})",
+        f"SELECT 'relationships:' || table_name || '.' || column_name, failures FROM "
+        f"({_union(_RELATIONSHIP_PARTS)})",
+    ] + [f"SELECT '{name}', count(*) FROM ({sql})" for name, sql in _SINGULAR.items()]
+    return {
+        "check_not_null": _checks_sql(
+            f"SELECT * FROM ({_union(_not_null_parts(quality.NOT_NULL_USES))}) WHERE failures > 0"),
+        "check_unique": _checks_sql(
+            f"SELECT * FROM ({_union(_unique_parts(quality.UNIQUE_USES))}) WHERE failures > 0"),
+        "check_unique_combination": _checks_sql(
+            f"SELECT * FROM ({_union(_combination_parts(quality.UNIQUE_COMBINATION_USES))}) WHERE failures > 0"),
+        "check_accepted_values": _checks_sql(
+            f"SELECT * FROM ({_union(_accepted_parts(quality.ACCEPTED_VALUES_USES))}) WHERE failures > 0"),
+        "check_relationships": _checks_sql(f"SELECT * FROM ({_union(_RELATIONSHIP_PARTS)}) WHERE failures > 0"),
+        **{name: _checks_sql(sql) for name, sql in _SINGULAR.items()},
+        "data_quality_suite": _checks_sql(
+            f"SELECT check_name, failures FROM ({_union(suite)}) AS s(check_name, failures) WHERE failures > 0"),
+    }
+
+
+CHECK_SQL = _build_check_sql()
+
+# Row counts of the tables one build writes and of the six gold tables.
+BUILD_COUNTS_SQL = _with("""
+SELECT 'fact' AS table_name, (SELECT count(*) FROM fact) AS rows
+UNION ALL SELECT 'employers', (SELECT count(*) FROM employers)
+UNION ALL SELECT 'coverage', (SELECT count(*) FROM coverage)
+UNION ALL SELECT 'employer_role_year', (SELECT count(*) FROM employer_role_year)
+UNION ALL SELECT 'role_wages', (SELECT count(*) FROM wage_distribution)
+UNION ALL SELECT 'petitions_matched', (SELECT count(*) FROM matched)
+UNION ALL SELECT 'employer_outcomes', (SELECT count(*) FROM outcomes)""", _PETITIONS + "," + _WAGE_CELLS)
+
+GOLD_COUNTS_SQL = _report("""
+SELECT 'employer_role_year' AS table_name, (SELECT count(*) FROM employer_role_year) AS rows
+UNION ALL SELECT 'employer_state_role_year', (SELECT count(*) FROM esry)
+UNION ALL SELECT 'employer_approvals', (SELECT count(*) FROM outcomes JOIN employers USING (employer_key))
+UNION ALL SELECT 'role_wages', (SELECT count(*) FROM wage_distribution)
+UNION ALL SELECT 'state_role_year', (SELECT count(*) FROM state_role_year)
+UNION ALL SELECT 'coverage', (SELECT count(*) FROM coverage)""")
+
+REFERENCE_SQL.update(CHECK_SQL)
+REFERENCE_SQL["build_warehouse"] = BUILD_COUNTS_SQL
+REFERENCE_SQL["export_gold_tables"] = GOLD_COUNTS_SQL
+REFERENCE_SQL["upsert_latest_cases_stream"] = LATEST_RELEASE_SQL
