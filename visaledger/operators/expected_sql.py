@@ -918,3 +918,26 @@ REFERENCE_SQL.update(CHECK_SQL)
 REFERENCE_SQL["build_warehouse"] = BUILD_COUNTS_SQL
 REFERENCE_SQL["export_gold_tables"] = GOLD_COUNTS_SQL
 REFERENCE_SQL["upsert_latest_cases_stream"] = LATEST_RELEASE_SQL
+
+# Row counts of the web report feeds and of the workbook extracts.
+FEED_COUNTS_SQL = _report(f"""
+SELECT 'coverage' AS feed, (SELECT count(*) FROM coverage) AS rows
+UNION ALL SELECT 'totals', (SELECT count(*) FROM (SELECT DISTINCT fiscal_year, role_family FROM ch
+                                                  WHERE role_family IN {_DASHBOARD}))
+UNION ALL SELECT 'sources', (SELECT count(*) FROM ingest_manifest)
+UNION ALL SELECT 'trend', (SELECT count(*) FROM lfl)
+UNION ALL SELECT 'wages', (SELECT count(*) FROM wage_distribution
+                           WHERE role_family IN {_DASHBOARD} AND applications >= 10)
+UNION ALL SELECT 'employers', (SELECT count(*) FROM feed)
+UNION ALL SELECT 'states', (SELECT count(*) FROM state_role_year
+                            WHERE role_family IN {_DASHBOARD} AND certified_applications >= 5)""")
+
+EXTRACT_COUNTS_SQL = _report("""
+SELECT 'sponsors' AS extract, (SELECT count(*) FROM sponsors) AS rows
+UNION ALL SELECT 'wages', (SELECT count(*) FROM wage_distribution JOIN labels USING (role_family)
+                           WHERE worksite_state = 'ALL' AND wage_level IN ('I', 'II', 'III', 'IV', 'ALL'))
+UNION ALL SELECT 'states', (SELECT count(*) FROM states)
+UNION ALL SELECT 'growth', (SELECT count(*) FROM lfl JOIN labels12 USING (role_family))""")
+
+REFERENCE_SQL["export_report_feeds"] = FEED_COUNTS_SQL
+REFERENCE_SQL["export_workbook_extracts"] = EXTRACT_COUNTS_SQL
