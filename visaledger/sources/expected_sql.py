@@ -90,3 +90,59 @@ REFERENCE_SQL: dict[str, str] = {
     "serial_dates_to_text": SERIAL_DATES_SQL,
     "canonical_numbers": CANONICAL_NUMBERS_SQL,
 }
+
+_REQUIRED_HEADERS = (
+    "['Employer (Petitioner) Name', 'Fiscal Year', 'Industry (NAICS) Code', 'Measure Names', 'Petitioner City', "
+    "'Petitioner State', 'Petitioner Zip Code', 'Tax ID', 'Measure Values']"
+)
+
+
+def _payload(col: str) -> str:
+    if col in DATE_COLUMNS:
+        return _serial(f"p.{col}")
+    if col in NUMBER_COLUMNS:
+        return _canonical(f"p.{col}")
+    return f"p.{col}"
+
+
+_INGESTED = _PLAN + ",\n" + _PROJECTED + f""",
+lca_processed AS (
+    SELECT file_name, fiscal_year, quarter FROM plan
+    WHERE source = 'lca' AND status = 'processed' AND file_name IN (SELECT source_file FROM sheet_rows)
+),
+filings_after AS (
+    SELECT {', '.join(FILING_COLUMNS)}, source_fiscal_year, source_quarter, source_file
+    FROM lca_filings f
+    WHERE NOT EXISTS (SELECT 1 FROM lca_processed x
+                      WHERE x.fiscal_year = f.source_fiscal_year AND x.quarter = f.source_quarter)
+    UNION ALL
+    SELECT {', '.join(_payload(c) + ' AS ' + c for c in FILING_COLUMNS)},
+        x.fiscal_year AS source_fiscal_year, x.quarter AS source_quarter, p.source_file
+    FROM projected p JOIN lca_processed x ON x.file_name = p.source_file
+    WHERE p.case_number IS NOT NULL AND p.case_number <> ''
+),
+uscis_processed AS (
+    SELECT file_name, fiscal_year FROM plan
+    WHERE source = 'uscis' AND status = 'processed'
+      AND file_name IN (SELECT source_file FROM petition_csv_lines)
+      AND file_name IN (SELECT source_file FROM csv_headers
+                        WHERE list_has_all(list_transform(string_split(header, ','), lambda h: trim(h)),
+                                           {_REQUIRED_HEADERS}))
+),
+petitions_after AS (
+    SELECT source_file FROM uscis_petitions
+    WHERE coalesce(CAST(regexp_extract(source_file, '{_USCIS_NAME}', 1) AS INTEGER), -1)
+          NOT IN (SELECT fiscal_year FROM uscis_processed)
+    UNION ALL
+    SELECT source_file FROM petition_csv_lines WHERE source_file IN (SELECT file_name FROM uscis_processed)
+)"""
+
+INGESTED_FILINGS_SQL = "WITH " + _INGESTED + "\nSELECT * FROM filings_after"
+
+RESTART_COUNTS_SQL = "WITH " + _INGESTED + """
+SELECT source_file, count(*) AS rows FROM (
+    SELECT source_file FROM filings_after UNION ALL SELECT source_file FROM petitions_after
+) GROUP BY source_file"""
+
+REFERENCE_SQL["ingest_filing_releases"] = INGESTED_FILINGS_SQL
+REFERENCE_SQL["ingest_restart"] = RESTART_COUNTS_SQL
