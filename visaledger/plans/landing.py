@@ -19,7 +19,7 @@ from visaledger.plans.ingest_jobs import IngestInterrupted, Lake
 from visaledger.schemas import MANIFEST_SCHEMA
 from visaledger.session import new_run_folder
 from visaledger.sources import petition_csv, releases, workbook
-from visaledger.sources.bronze import read_filings, read_petitions, read_table
+from visaledger.sources.bronze import read_filings, read_petitions, read_table, spread
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,11 +75,15 @@ def petition_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest runs
 
 
-def adopt_current_lake(spark: SparkSession, tables_dir: str) -> Lake:
-    """A fresh lake folder holding the current bronze tables and manifest."""
+def adopt_current_lake(spark: SparkSession, tables_dir: str, filings: bool = True, petitions: bool = True) -> Lake:
+    """A fresh lake folder holding the current bronze tables (those asked for) and the manifest."""
     lake = Lake(new_run_folder(spark, "lake"))
-    return ingest_jobs.seed_lake(spark, lake, read_filings(spark, tables_dir), read_petitions(spark, tables_dir),
-                                 _manifest(spark, tables_dir))
+    return ingest_jobs.seed_lake(
+        spark, lake,
+        spread(read_filings(spark, tables_dir)) if filings else None,
+        spread(read_petitions(spark, tables_dir)) if petitions else None,
+        _manifest(spark, tables_dir),
+    )
 
 
 def run_filing_ingest(spark: SparkSession, tables_dir: str, lake: Lake, force: bool = False, on_data_written=None):
@@ -98,14 +102,14 @@ def run_petition_ingest(spark: SparkSession, tables_dir: str, lake: Lake, force:
 
 def ingested_filings(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The bronze filing table after ingesting newly arrived or replaced workbooks."""
-    lake = adopt_current_lake(spark, tables_dir)
+    lake = adopt_current_lake(spark, tables_dir, petitions=False)
     run_filing_ingest(spark, tables_dir, lake, force)
     return ingest_jobs.read_lake_filings(spark, lake)
 
 
 def ingested_petitions(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The bronze petition table after ingesting newly arrived or re-read exports."""
-    lake = adopt_current_lake(spark, tables_dir)
+    lake = adopt_current_lake(spark, tables_dir, filings=False)
     run_petition_ingest(spark, tables_dir, lake, force)
     return ingest_jobs.read_lake_petitions(spark, lake)
 

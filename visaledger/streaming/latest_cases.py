@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visaledger.operators.cases import release_order
 from visaledger.operators.staging import STAGED_FILING_COLUMNS, stage_filings
 from visaledger.schemas import FILING_SCHEMA
+from visaledger.sources.bronze import spread
 
 CASE_COLUMNS: tuple[str, ...] = (
     "case_number", "source_fiscal_year", "source_quarter", "source_file", "case_status", "decision_date",
@@ -69,7 +70,7 @@ def merge_batch(table_dir: str):
         versions = committed_versions(spark, table_dir)
         if batch_id in versions:
             return
-        incoming = stage_filings(batch).select(*STAGED_FILING_COLUMNS)
+        incoming = stage_filings(spread(batch, "case_number")).select(*STAGED_FILING_COLUMNS)
         prior = [v for v in versions if v < batch_id]
         if prior:
             stored = spark.read.parquet(f"{table_dir.rstrip('/')}/v={prior[-1]}")
