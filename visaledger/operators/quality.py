@@ -125,7 +125,9 @@ def check_accepted_values(spark: SparkSession, tables: Mapping[str, DataFrame],
 def check_relationships(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Fact roles without a rule (except `other`) and outcome employers without a dimension row."""
     fact = tables["fact"].where(F.col("role_family").isNotNull() & (F.col("role_family") != "other"))
-    roles = tables["rules"].select("role_family").distinct()
+    # The rule table is small configuration (its size is checked when rules are loaded), so it is
+    # broadcast: a role family holding a third of all filings then never lands in one task.
+    roles = F.broadcast(tables["rules"].select("role_family").distinct())
     orphan_roles = fact.join(roles, "role_family", "left_anti").agg(F.count(F.lit(1)).alias("failures"))
     outcomes = tables["outcomes"].where(F.col("employer_key").isNotNull())
     keys = tables["employers"].select("employer_key").distinct()

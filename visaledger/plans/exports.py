@@ -172,13 +172,17 @@ def export_extracts(wh: Warehouse, out_dir: str) -> DataFrame:
 
 
 def export_scorecard(wh: Warehouse, out_dir: str, min_filings: int = 3) -> DataFrame:
-    """Write the sponsor scorecard as a headered CSV ordered by filings, most first."""
+    """Write the sponsor scorecard as a headered CSV ordered by filings, most first; return the scorecard."""
     recent = reports.recent_filings(wh.fact(), wh.coverage())
     card = reports.sponsor_scorecard(recent, wh.employers(), wh.outcomes(), wh.coverage(), min_filings)
     ordered = card.orderBy(F.col("filings_all").desc(), F.col("employer_key").asc())
-    path = _join(out_dir, "sponsors")
-    n = _write_counted(ordered, "scorecard", lambda d: _write_csv(d, path))
-    return _counts_frame(wh.spark, [("sponsors", n)], "extract")
+    _write_csv(ordered, _join(out_dir, "sponsors"))
+    return ordered
+
+
+def scorecard_export(spark: SparkSession, tables_dir: str, min_filings: int = 3) -> DataFrame:
+    """The sponsor scorecard, also written as a headered CSV extract under a new run folder."""
+    return export_scorecard(open_warehouse(spark, tables_dir), new_run_folder(spark, "scorecard"), min_filings)
 
 
 # ---------------------------------------------------------------- named queries

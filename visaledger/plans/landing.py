@@ -11,6 +11,8 @@ resulting tables, so the inputs stay untouched.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from visaledger.session import new_run_folder
 from visaledger.sources import petition_csv, releases, workbook
 from visaledger.sources.bronze import read_filings, read_petitions, read_table, spread
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -48,7 +52,11 @@ def changed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.discover_releases(_t(spark, tables_dir, "release_pages"), _t(spark, tables_dir, "seen_releases"))
+    """Release files never announced before; the updated seen set is written under a new run folder."""
+    seen = _t(spark, tables_dir, "seen_releases")
+    fresh = releases.discover_releases(_t(spark, tables_dir, "release_pages"), seen)
+    releases.announce_releases(fresh, seen, new_run_folder(spark, "seen-releases"))
+    return fresh
 
 
 def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,8 +76,11 @@ def sheet_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def petition_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return petition_csv.read_petition_csv(_t(spark, tables_dir, "petition_csv_lines"),
-                                          _t(spark, tables_dir, "csv_headers"))
+    """Parsed export records of every file with all required headers; files lacking one are logged."""
+    headers = _t(spark, tables_dir, "csv_headers")
+    for row in petition_csv.header_problems(headers).collect():
+        log.warning("%s lacks required headers: %s", row["source_file"], ", ".join(row["missing"]))
+    return petition_csv.read_petition_csv(_t(spark, tables_dir, "petition_csv_lines"), headers)
 
 
 # ---------------------------------------------------------------- ingest runs
