@@ -24,7 +24,7 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="visaledger-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="visaledger-tests", shuffle_partitions=8, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="visaledger-tests-"))

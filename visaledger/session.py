@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "visaledger",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at runtime, and its skew
@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "visaledger",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode, or client mode before launch).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
