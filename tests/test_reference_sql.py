@@ -62,6 +62,8 @@ QUERIES = {
     "wage_lookup": q.wage_lookup,
     "state_growth": q.state_growth,
     "parse_measures": q.measures,
+    "workbook_denial_rates": q.workbook_denial_rates,
+    "prevailing_wage_premium": q.prevailing_wage_premium,
     "check_not_null": q.not_null_failures,
     "check_unique": q.unique_failures,
     "check_unique_combination": q.unique_combination_failures,

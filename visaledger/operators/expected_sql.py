@@ -941,3 +941,25 @@ UNION ALL SELECT 'growth', (SELECT count(*) FROM lfl JOIN labels12 USING (role_f
 
 REFERENCE_SQL["export_report_feeds"] = FEED_COUNTS_SQL
 REFERENCE_SQL["export_workbook_extracts"] = EXTRACT_COUNTS_SQL
+
+# Added reports: the workbook's denial rates and the prevailing-wage premium.
+REFERENCE_SQL["workbook_denial_rates"] = _report("""
+SELECT employer_key, fiscal_year, role, rank_in_role,
+    CASE WHEN uscis_new_approved IS NOT NULL THEN uscis_new_approved + coalesce(uscis_new_denied, 0) END
+        AS decisions,
+    CASE WHEN uscis_new_approved + coalesce(uscis_new_denied, 0) >= 20
+         THEN 100.0 * coalesce(uscis_new_denied, 0) / (uscis_new_approved + coalesce(uscis_new_denied, 0))
+    END AS denial_pct
+FROM sponsors WHERE rank_in_role <= 25""")
+
+REFERENCE_SQL["prevailing_wage_premium"] = _report("""
+SELECT fiscal_year, role_family, wage_level, count(*) AS applications,
+    quantile_cont(annual_wage / annual_prevailing_wage - 1, 0.5) AS median_premium,
+    ((20000 * count(*) FILTER (WHERE annual_wage > annual_prevailing_wage) + count(*)) // (2 * count(*))) / 10000.0
+        AS above_prevailing_share
+FROM (SELECT fiscal_year, role_family, coalesce(wage_level, 'Unknown') AS wage_level, annual_wage,
+             annual_prevailing_wage
+      FROM pay WHERE annual_prevailing_wage > 0)
+GROUP BY GROUPING SETS ((fiscal_year, role_family, wage_level), (fiscal_year, role_family))
+""").replace("SELECT fiscal_year, role_family, wage_level, count(*) AS applications",
+             "SELECT fiscal_year, role_family, coalesce(wage_level, 'ALL') AS wage_level, count(*) AS applications")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visaledger.operators.cases import certified_h1b
+from visaledger.operators.cases import certified_h1b, pay_rows
 from visaledger.schemas import DASHBOARD_ROLES, TREND_ROLES
 
 
@@ -116,7 +116,7 @@ def wage_distribution(fact: DataFrame) -> DataFrame:
     computes all three grains in a single pass over the pay rows.
     """
     pay = (
-        certified_h1b(fact).where(F.col("is_wage_valid") & F.col("is_full_time"))
+        pay_rows(fact)
         .select(
             "fiscal_year", "role_family", "annual_wage",
             F.coalesce(F.col("wage_level"), F.lit("Unknown")).alias("wage_level"),

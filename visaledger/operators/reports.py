@@ -27,12 +27,6 @@ def role_labels(spark: SparkSession, with_comparison: bool = False) -> DataFrame
     return F.broadcast(spark.createDataFrame(rows, "role_family string, role string, role_group string"))
 
 
-def _year_or_default(year: int | None, coverage: DataFrame, column: str = "default_fiscal_year") -> Column:
-    if year is not None:
-        return F.lit(int(year))
-    return default_year(coverage).select(column).scalar()
-
-
 def _positions(df: DataFrame, *order: Column) -> DataFrame:
     """Number the rows of a small, already limited result from 1 in the given order."""
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -212,6 +206,56 @@ def denial_rates(feed: DataFrame, min_decisions: int = 10) -> DataFrame:
                        pct.cast("double").alias("denial_pct"))
 
 
+def workbook_denial_rates(ranked: DataFrame, min_decisions: int = 20, max_rank: int = 25) -> DataFrame:
+    """New-hire denial rate of the leading sponsors per (FY, role), as the workbook shows it.
+
+    Only rows ranked at most max_rank are listed; a missing denial count reads
+    as 0, and the rate is suppressed under min_decisions decisions.
+    """
+    denied = F.coalesce(F.col("uscis_new_denied"), F.lit(0))
+    decisions = F.when(F.col("uscis_new_approved").isNotNull(), F.col("uscis_new_approved") + denied)
+    pct = F.when(decisions >= min_decisions, F.try_divide(denied * 100.0, decisions))
+    return ranked.where(F.col("rank_in_role") <= max_rank).select(
+        "employer_key", "fiscal_year", "role", "rank_in_role", decisions.cast("long").alias("decisions"),
+        pct.cast("double").alias("denial_pct"),
+    )
+
+
+def prevailing_wage_premium(fact: DataFrame) -> DataFrame:
+    """How far offered pay sits above the prevailing wage, per (FY, role, wage level) and all levels.
+
+    Over pay rows with a positive prevailing wage: the median of offered /
+    prevailing - 1 and the share of filings paid above the prevailing wage
+    (rounded half away from zero to 4 decimals). A NULL level is `Unknown`;
+    the all-levels row reads `ALL`.
+    """
+    rows = (
+        certified_h1b(fact)
+        .where(F.col("is_wage_valid") & F.col("is_full_time") & (F.col("annual_prevailing_wage") > 0))
+        .select(
+            "fiscal_year", "role_family",
+            F.coalesce(F.col("wage_level"), F.lit("Unknown")).alias("wage_level"),
+            (F.col("annual_wage") / F.col("annual_prevailing_wage") - 1).alias("premium"),
+            (F.col("annual_wage") > F.col("annual_prevailing_wage")).alias("above"),
+        )
+    )
+    agg = rows.groupingSets(
+        [["fiscal_year", "role_family", "wage_level"], ["fiscal_year", "role_family"]],
+        "fiscal_year", "role_family", "wage_level",
+    ).agg(
+        F.grouping("wage_level").alias("_all"),
+        F.count(F.lit(1)).alias("applications"),
+        F.percentile("premium", 0.5).alias("median_premium"),
+        F.count_if(F.col("above")).alias("_above"),
+    )
+    return agg.select(
+        "fiscal_year", "role_family",
+        F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("wage_level")).alias("wage_level"),
+        "applications", "median_premium",
+        rounded_ratio(F.col("_above"), F.col("applications"), 4).alias("above_prevailing_share"),
+    )
+
+
 def search_sponsors(feed: DataFrame, fiscal_year: Column, role: str = "data_analyst", text: str = " labs ",
                     limit: int = 25) -> DataFrame:
     """One page of feed rows whose name contains the text, most filings first, with the match total."""

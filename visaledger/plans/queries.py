@@ -229,6 +229,15 @@ def denial_rates(spark: SparkSession, tables_dir: str, min_decisions: int = 10)
     return reports.denial_rates(employer_feed(spark, tables_dir), min_decisions)
 
 
+def workbook_denial_rates(spark: SparkSession, tables_dir: str, min_decisions: int = 20,
+                          max_rank: int = 25) -> DataFrame:
+    return reports.workbook_denial_rates(sponsor_ranking(spark, tables_dir), min_decisions, max_rank)
+
+
+def prevailing_wage_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.prevailing_wage_premium(_wh(spark, tables_dir).fact())
+
+
 def search_sponsors(spark: SparkSession, tables_dir: str, role: str = "data_analyst", text: str = " labs ",
                     limit: int = 25, fiscal_year: int | None = None) -> DataFrame:
     wh = _wh(spark, tables_dir)
