@@ -118,3 +118,15 @@ def test_ask_gold_caps_rows(spark):
     small = exports.ask_gold(spark, "SELECT fiscal_year, 1.0D / 3 AS third FROM coverage")
     rows = small.collect()
     assert rows and all(r["truncated"] is False and r["third"] == 0.3333 for r in rows)
+
+
+@pytest.mark.parametrize("sql", ["DROP VIEW coverage", "SELECT 1; DROP VIEW coverage", "INSERT INTO t VALUES (1)",
+                                 "CREATE TABLE x AS SELECT 1"])
+def test_ask_gold_rejects_commands(spark, sql):
+    with pytest.raises(ValueError):
+        exports.ask_gold(spark, sql)
+
+
+def test_ask_gold_accepts_queries():
+    for sql in ["SELECT 1", "  with a as (select 1) select * from a;", "-- note\nSELECT 2", "VALUES (1)"]:
+        assert exports.require_query(sql)

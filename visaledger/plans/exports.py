@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +84,32 @@ def open_gold(spark: SparkSession, gold_dir: str, names: tuple[str, ...] = ("emp
     return found
 
 
+_QUERY_START = re.compile(r"^\s*(?:(?:--[^\n]*\n|/\*.*?\*/)\s*)*(select|with|values|table)\b", re.I | re.S)
+
+
+def require_query(sql: str) -> str:
+    """Accept one SELECT / WITH / VALUES / TABLE statement (an optional trailing `;`), else raise.
+
+    `spark.sql` runs commands such as DROP or INSERT as soon as it is called,
+    so a question is checked before it reaches Spark. This is a coarse
+    read-only gate for trusted callers, not a full SQL validator.
+    """
+    body = sql.strip().rstrip(";")
+    if ";" in body or not _QUERY_START.match(body):
+        raise ValueError("only a single read-only query (SELECT, WITH, VALUES or TABLE) is allowed")
+    return body
+
+
 def ask_gold(spark: SparkSession, sql: str, max_rows: int = ASK_MAX_ROWS,
              places: int = ASK_FLOAT_PLACES) -> DataFrame:
-    """Run trusted read-only SQL over the registered gold views.
+    """Run a read-only query over the registered gold views.
 
     At most max_rows rows come back, with a `truncated` flag telling whether
     more existed; floating-point columns are rounded to `places` decimals. The
     limit is pushed into the plan (max_rows + 1 rows are taken), so only a
     capped result ever reaches the driver.
     """
-    result = spark.sql(sql)
+    result = spark.sql(require_query(sql))
     floats = {f.name for f in result.schema.fields if f.dataType.typeName() in ("double", "float")}
     shaped = result.select(*[F.round(F.col(c), places).alias(c) if c in floats else F.col(c) for c in result.columns])
     rows = shaped.limit(max_rows + 1).collect()
