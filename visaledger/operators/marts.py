@@ -30,6 +30,30 @@ def _pay_wage() -> Column:
     return F.when(_is_pay(), F.col("annual_wage"))
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Non-NULL values per group collapsed to (keys, _v, _n) counts, with a map-side combine.
+
+    The shuffle is on (keys, value), so even a group holding a third of all
+    rows is spread over many tasks; what reaches the per-group step is one row
+    per distinct value.
+    """
+    return (
+        rows.select(*keys, value.alias("_v")).where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, probs: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of `value` per group: keys plus `_q` (array, in probs order).
+
+    ``percentile`` with a frequency over the distinct-value counts gives the
+    same result as over the raw rows, but its per-group merge now handles each
+    distinct value once instead of once per map task.
+    """
+    counted = value_counts(rows, keys, value)
+    return counted.groupBy(*keys).agg(F.percentile(F.col("_v"), list(probs), F.col("_n")).alias("_q"))
+
+
 def employer_dimension(fact: DataFrame) -> DataFrame:
     """One row per employer entity over every status and visa class."""
     return (
@@ -80,24 +104,24 @@ def default_year(coverage: DataFrame) -> DataFrame:
 def employer_role_year(fact: DataFrame, employers: DataFrame) -> DataFrame:
     """CH counts and pay quantiles per (employer, fiscal year, role family).
 
-    Aggregates first and joins the dimension afterwards, so the join sees one
-    row per group instead of one per filing.
+    Counters are one partial-aggregated pass; quantiles come from distinct-wage
+    counts (see :func:`exact_quantiles`). Both sides hold one row per group and
+    are hash-partitioned on the same keys, so joining them adds no shuffle; the
+    dimension is joined last, to one row per group.
     """
-    quantiles = F.percentile(_pay_wage(), [0.5, 0.25, 0.75])
-    agg = (
-        certified_h1b(fact).where(F.col("employer_key").isNotNull())
-        .groupBy("employer_key", "fiscal_year", "role_family")
-        .agg(
-            F.max("is_data_role").alias("is_data_role"),
-            F.count(F.lit(1)).alias("certified_applications"),
-            F.sum("worker_positions").cast("long").alias("worker_positions"),
-            F.count_if(F.col("is_new_employment")).alias("new_employment"),
-            F.count_if(F.col("is_change_employer")).alias("change_employer"),
-            F.count_if((F.col("seniority") == "entry") | (F.col("wage_level") == "I")).alias("entry_level"),
-            F.size(F.collect_set("worksite_state")).cast("long").alias("worksite_states"),
-            quantiles.alias("_q"),
-        )
+    keys = ["employer_key", "fiscal_year", "role_family"]
+    ch = certified_h1b(fact).where(F.col("employer_key").isNotNull())
+    counters = ch.groupBy(*keys).agg(
+        F.max("is_data_role").alias("is_data_role"),
+        F.count(F.lit(1)).alias("certified_applications"),
+        F.sum("worker_positions").cast("long").alias("worker_positions"),
+        F.count_if(F.col("is_new_employment")).alias("new_employment"),
+        F.count_if(F.col("is_change_employer")).alias("change_employer"),
+        F.count_if((F.col("seniority") == "entry") | (F.col("wage_level") == "I")).alias("entry_level"),
+        F.size(F.collect_set("worksite_state")).cast("long").alias("worksite_states"),
     )
+    quantiles = exact_quantiles(ch, keys, _pay_wage(), [0.5, 0.25, 0.75])
+    agg = counters.join(quantiles, keys, "left")
     return agg.join(employers.select("employer_key", "display_name", "hq_state"), "employer_key").select(
         "employer_key", "display_name", "hq_state", "fiscal_year", "role_family", "is_data_role",
         "certified_applications", "worker_positions", "new_employment", "change_employer",
@@ -112,28 +136,28 @@ WAGE_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 def wage_distribution(fact: DataFrame) -> DataFrame:
     """Pay-row wage percentiles at (FY, role, level, state), (FY, role, level) and (FY, role).
 
-    One grouping-sets aggregation (an Expand before the partial aggregate)
-    computes all three grains in a single pass over the pay rows.
+    Pay rows are first collapsed to distinct-wage counts at the finest grain;
+    one grouping-sets aggregation over those counts then computes all three
+    grains, so the national cells (the largest groups) merge one entry per
+    distinct wage.
     """
-    pay = (
-        pay_rows(fact)
-        .select(
-            "fiscal_year", "role_family", "annual_wage",
-            F.coalesce(F.col("wage_level"), F.lit("Unknown")).alias("wage_level"),
-            F.coalesce(F.col("worksite_state"), F.lit("UNKNOWN")).alias("worksite_state"),
-        )
+    pay = pay_rows(fact).select(
+        "fiscal_year", "role_family", "annual_wage",
+        F.coalesce(F.col("wage_level"), F.lit("Unknown")).alias("wage_level"),
+        F.coalesce(F.col("worksite_state"), F.lit("UNKNOWN")).alias("worksite_state"),
     )
+    cols = ["fiscal_year", "role_family", "wage_level", "worksite_state"]
+    counted = value_counts(pay, cols, F.col("annual_wage"))
     grains = [
         ["fiscal_year", "role_family", "wage_level", "worksite_state"],
         ["fiscal_year", "role_family", "wage_level"],
         ["fiscal_year", "role_family"],
     ]
-    cols = ["fiscal_year", "role_family", "wage_level", "worksite_state"]
-    agg = pay.groupingSets(grains, *cols).agg(
+    agg = counted.groupingSets(grains, *cols).agg(
         F.grouping("wage_level").alias("_gl"),
         F.grouping("worksite_state").alias("_gs"),
-        F.count(F.lit(1)).alias("applications"),
-        F.percentile("annual_wage", list(WAGE_QUANTILES)).alias("_q"),
+        F.sum("_n").cast("long").alias("applications"),
+        F.percentile(F.col("_v"), list(WAGE_QUANTILES), F.col("_n")).alias("_q"),
     )
     return agg.select(
         "fiscal_year", "role_family",
@@ -156,14 +180,15 @@ def role_totals(fact: DataFrame, roles: Sequence[str] = DASHBOARD_ROLES) -> Data
 
 def state_role_year(fact: DataFrame) -> DataFrame:
     """CH filings, employers and rounded median pay per (FY, worksite state, role)."""
-    return (
-        certified_h1b(fact).where(F.col("worksite_state").isNotNull())
-        .groupBy("fiscal_year", F.col("worksite_state").alias("state"), "role_family")
-        .agg(
-            F.count(F.lit(1)).alias("certified_applications"),
-            F.count_distinct("employer_key").alias("employers"),
-            F.round(F.percentile(_pay_wage(), 0.5), 0).alias("median_wage"),
-        )
+    keys = ["fiscal_year", "state", "role_family"]
+    ch = certified_h1b(fact).where(F.col("worksite_state").isNotNull()).withColumn("state", F.col("worksite_state"))
+    counters = ch.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("certified_applications"),
+        F.count_distinct("employer_key").alias("employers"),
+    )
+    median = exact_quantiles(ch, keys, _pay_wage(), [0.5])
+    return counters.join(median, keys, "left").select(
+        *keys, "certified_applications", "employers", F.round(F.col("_q")[0], 0).alias("median_wage"),
     )
 
 

@@ -17,7 +17,7 @@ from visaledger.functions.dates import month_abbrev
 from visaledger.functions.numbers import round_whole, rounded_ratio
 from visaledger.functions.titles import possibly_cap_exempt
 from visaledger.operators.cases import certified_h1b
-from visaledger.operators.marts import default_year
+from visaledger.operators.marts import default_year, exact_quantiles
 from visaledger.schemas import COMPARISON_LABELS, DASHBOARD_ROLES, ROLE_LABELS, SCORECARD_GROUPS
 
 
@@ -239,20 +239,23 @@ def prevailing_wage_premium(fact: DataFrame) -> DataFrame:
             (F.col("annual_wage") > F.col("annual_prevailing_wage")).alias("above"),
         )
     )
-    agg = rows.groupingSets(
+    # Collapse to distinct (premium, above) counts first so the all-levels cells merge each value once.
+    counted = rows.groupBy("fiscal_year", "role_family", "wage_level", "premium", "above").agg(
+        F.count(F.lit(1)).alias("_n"))
+    agg = counted.groupingSets(
         [["fiscal_year", "role_family", "wage_level"], ["fiscal_year", "role_family"]],
         "fiscal_year", "role_family", "wage_level",
     ).agg(
         F.grouping("wage_level").alias("_all"),
-        F.count(F.lit(1)).alias("applications"),
-        F.percentile("premium", 0.5).alias("median_premium"),
-        F.count_if(F.col("above")).alias("_above"),
+        F.sum("_n").cast("long").alias("applications"),
+        F.percentile(F.col("premium"), F.lit(0.5), F.col("_n")).alias("median_premium"),
+        F.sum(F.when(F.col("above"), F.col("_n"))).alias("_above"),
     )
     return agg.select(
         "fiscal_year", "role_family",
         F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("wage_level")).alias("wage_level"),
         "applications", "median_premium",
-        rounded_ratio(F.col("_above"), F.col("applications"), 4).alias("above_prevailing_share"),
+        rounded_ratio(F.coalesce(F.col("_above"), F.lit(0)), F.col("applications"), 4).alias("above_prevailing_share"),
     )
 
 
@@ -280,6 +283,13 @@ def recent_filings(fact: DataFrame, coverage: DataFrame, years: int = 2) -> Data
     return certified_h1b(fact).where(F.col("fiscal_year") >= newest - (years - 1))
 
 
+ACTIVITY_COLUMNS: tuple[str, ...] = (
+    "employer_key", "filings_all", *[f"filings_{name}" for name, _ in SCORECARD_GROUPS], "active_months",
+    "new_hires_latest_fy", "new_hire_share", "median_wage_data", "last_filing", "willful_violator",
+    "naics_sector", "worksite_states",
+)
+
+
 def sponsor_activity(recent: DataFrame, min_filings: int = 3) -> DataFrame:
     """Each employer's recent CH filing profile (NULL keys form one group)."""
     latest_fy = recent.select(F.max("fiscal_year")).scalar()
@@ -290,14 +300,13 @@ def sponsor_activity(recent: DataFrame, min_filings: int = 3) -> DataFrame:
     new_hires = F.count_if(F.col("is_new_employment"))
     rows = F.count(F.lit(1))
     data_wage = F.when(F.col("is_data_role") & F.col("is_wage_valid"), F.col("annual_wage"))
-    return (
+    activity = (
         recent.groupBy("employer_key")
         .agg(
             rows.alias("filings_all"), *groups,
             F.count_distinct(F.trunc("decision_date", "month")).alias("active_months"),
             F.count_if(F.col("is_new_employment") & (F.col("fiscal_year") == latest_fy)).alias("new_hires_latest_fy"),
             rounded_ratio(new_hires, rows, 3).alias("new_hire_share"),
-            round_whole(F.percentile(data_wage, 0.5)).alias("median_wage_data"),
             F.max("decision_date").alias("last_filing"),
             F.max("is_willful_violator").alias("willful_violator"),
             F.mode("naics_sector", True).alias("naics_sector"),
@@ -308,6 +317,12 @@ def sponsor_activity(recent: DataFrame, min_filings: int = 3) -> DataFrame:
                     F.when(F.size("_states") > 0, F.array_join(F.array_sort("_states"), ",")))
         .drop("_states")
     )
+    median = exact_quantiles(recent, ["employer_key"], data_wage, [0.5]).select(
+        F.col("employer_key").alias("_key"), round_whole(F.col("_q")[0]).alias("median_wage_data"),
+    )
+    # NULL keys form one group, so the median joins back null-safely.
+    joined = activity.join(median, activity["employer_key"].eqNullSafe(median["_key"]), "left").drop("_key")
+    return joined.select(*ACTIVITY_COLUMNS)
 
 
 def cap_exempt_flags(fact: DataFrame) -> DataFrame:
