@@ -7,14 +7,13 @@ Lake layout under one root folder:
 - ``manifest/source_file=<name>/``: one manifest record per raw file
 
 A run plans every listed file against the manifest (unchanged files are
-skipped, badly named ones ignored), then for each processed release replaces
-its whole partition and only afterwards writes the manifest records of the
-files it read. A run that stops between the two leaves files without a
+skipped, badly named ones ignored), then replaces the whole partition of every
+processed release in one job and only afterwards writes the manifest records
+of the files it read. A run that stops between the two leaves files without a
 current manifest record, and the next run simply processes them again: a
 partition overwrite is idempotent, so no release is lost, doubled or mixed
-with its older content. The planning and the per-release loop run on the
-driver over file metadata only; the rows are read, projected and written by
-Spark jobs.
+with its older content. Only file metadata (the plan, per-file counts) reaches
+the driver; the rows are read, projected and written by Spark jobs.
 """
 
 from __future__ import annotations
@@ -94,7 +93,7 @@ def read_lake_petitions(spark: SparkSession, lake: Lake) -> DataFrame:
     """The bronze petition table of a lake: every fiscal year, columns in bronze order."""
     if not path_exists(spark, lake.petitions):
         return spark.createDataFrame([], PETITION_SCHEMA)
-    return spark.read.parquet(lake.petitions).select(*PETITION_COLUMNS)
+    return spark.read.option("basePath", lake.petitions).parquet(lake.petitions).select(*PETITION_COLUMNS)
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -128,14 +127,22 @@ def seed_lake(spark: SparkSession, lake: Lake, filings: DataFrame | None = None,
 # ---------------------------------------------------------------- runs
 
 
-def _bytes_under(spark: SparkSession, path: str) -> int:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    return int(files.select(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+def _bytes_under(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Bytes of the Parquet files under each partition folder (from file listings, contents unread)."""
+    if not paths:
+        return {}
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(paths))
+    sizes = {p.rstrip("/"): 0 for p in paths}
+    for row in files.select("path", "length").collect():
+        folder = row["path"].rsplit("/", 1)[0]
+        for p in sizes:
+            if folder.endswith(p.split("://", 1)[-1]):
+                sizes[p] += int(row["length"])
+    return sizes
 
 
-def _written_counts(spark: SparkSession, path: str, columns: list[str]) -> dict[str, tuple[int, str]]:
-    """Rows per source file in a written partition, with a SHA-256 over an order-independent row digest."""
-    written = spark.read.parquet(path)
+def _written_counts(written: DataFrame, columns: list[str]) -> dict[str, tuple[int, str]]:
+    """Rows per source file of written data, with a SHA-256 over an order-independent row digest."""
     h = F.xxhash64(*[F.col(c) for c in columns])
     per_file = written.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -171,37 +178,64 @@ def _processed(plan: DataFrame, raw_files: DataFrame, source: str, available: Da
     return files.collect()
 
 
+def _replace_partitions(spark: SparkSession, payload: DataFrame, root: str, keys: list[str],
+                        periods: dict[tuple, str]) -> None:
+    """Replace every listed release partition as a whole, in one job.
+
+    Dynamic partition overwrite replaces the partitions that receive rows and
+    leaves all others; a listed release that ends up with no rows is
+    overwritten with an empty file set at its own path, so its old rows go too.
+    """
+    with_rows = {tuple(r) for r in payload.select(*keys).distinct().collect()}
+    (payload.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*keys).parquet(root))
+    data_columns = [c for c in payload.columns if c not in keys]
+    for period, path in periods.items():
+        if period not in with_rows:
+            _write_zstd(payload.select(*data_columns).limit(0), path)
+
+
 def ingest_filings(spark: SparkSession, lake: Lake, raw_files: DataFrame, sheet_rows: DataFrame,
                    sheet_headers: DataFrame, force: bool = False,
                    reader_versions: Mapping[str, str] = READER_VERSIONS,
                    on_data_written: Callable[[str], None] | None = None) -> IngestReport:
-    """Ingest processed filing workbooks: each release replaces its whole partition, then its manifest record."""
+    """Ingest processed filing workbooks: each release replaces its whole partition, then the manifest records.
+
+    All processed releases are projected and written in one job; the manifest
+    records of their files are written only after that data.
+    """
+    started = time.time()
     plan = releases.plan_ingest(raw_files, read_manifest(spark, lake), reader_versions, force)
     report = IngestReport(plan=plan)
     listed = _processed(plan, raw_files, "lca", sheet_rows)
-    periods: dict[tuple[int, int], list] = {}
-    for f in listed:
-        periods.setdefault((f["fiscal_year"], f["quarter"]), []).append(f)
+    if not listed:
+        return report
+    names = [f["file_name"] for f in listed]
+    periods = {(f["fiscal_year"], f["quarter"]): lake.filing_partition(f["fiscal_year"], f["quarter"]) for f in listed}
+    files = spark.createDataFrame([(f["file_name"], f["fiscal_year"], f["quarter"]) for f in listed],
+                                  "source_file string, source_fiscal_year int, source_quarter int")
+    projected = workbook.allow_list_projection(sheet_rows.where(F.col("source_file").isin(*names)), sheet_headers)
+    payload = (
+        workbook.bronze_payload(projected)
+        .where(F.col("case_number").isNotNull() & (F.col("case_number") != ""))
+        .join(F.broadcast(files), "source_file")
+        .select(*FILING_COLUMNS, "source_file", "source_fiscal_year", "source_quarter")
+    )
+    _replace_partitions(spark, payload, lake.filings, ["source_fiscal_year", "source_quarter"], periods)
+    for name in names:
+        if on_data_written is not None:
+            on_data_written(name)
+    written = read_lake_filings(spark, lake).where(F.col("source_file").isin(*names))
+    counts = _written_counts(written, list(FILING_COLUMNS))
+    sizes = _bytes_under(spark, list(periods.values()))
     version = reader_versions["lca"]
-    for (fy, quarter), files in periods.items():
-        started = time.time()
-        names = [f["file_name"] for f in files]
-        projected = workbook.allow_list_projection(sheet_rows.where(F.col("source_file").isin(*names)), sheet_headers)
-        payload = workbook.bronze_payload(projected).where(
-            F.col("case_number").isNotNull() & (F.col("case_number") != "")
-        )
-        path = lake.filing_partition(fy, quarter)
-        _write_zstd(payload.select(*FILING_COLUMNS, "source_file"), path)
-        counts = _written_counts(spark, path, list(FILING_COLUMNS))
-        for name in names:
-            if on_data_written is not None:
-                on_data_written(name)
-        bronze_bytes = _bytes_under(spark, path)
-        records = [_record(f, counts, len(FILING_SCHEMA.fields), path, version, bronze_bytes, started)
-                   for f in files]
-        _write_manifest_records(spark.createDataFrame(records, MANIFEST_SCHEMA), lake)
-        report.processed.extend(names)
-        log.info("ingested filing release FY%s Q%s from %s", fy, quarter, names)
+    records = []
+    for f in listed:
+        path = periods[(f["fiscal_year"], f["quarter"])]
+        records.append(_record(f, counts, len(FILING_SCHEMA.fields), path, version, sizes.get(path, 0), started))
+    _write_manifest_records(spark.createDataFrame(records, MANIFEST_SCHEMA), lake)
+    report.processed.extend(names)
+    log.info("ingested filing releases %s", names)
     return report
 
 
@@ -209,38 +243,46 @@ def ingest_petitions(spark: SparkSession, lake: Lake, raw_files: DataFrame, line
                      csv_headers: DataFrame, force: bool = False,
                      reader_versions: Mapping[str, str] = READER_VERSIONS,
                      on_data_written: Callable[[str], None] | None = None) -> IngestReport:
-    """Ingest processed petition exports: each fiscal year is replaced whole, then its manifest record.
+    """Ingest processed petition exports: each fiscal year is replaced whole, then the manifest records.
 
     An export lacking a required header is rejected with the missing headers
     named in the report; it changes nothing and gets no manifest record.
     """
+    started = time.time()
     plan = releases.plan_ingest(raw_files, read_manifest(spark, lake), reader_versions, force)
     report = IngestReport(plan=plan)
     listed = _processed(plan, raw_files, "uscis", lines)
     problems = {r["source_file"]: list(r["missing"]) for r in petition_csv.header_problems(csv_headers).collect()}
-    years: dict[int, list] = {}
+    accepted = []
     for f in listed:
         if f["file_name"] in problems:
             report.errors[f["file_name"]] = f"missing required headers: {', '.join(problems[f['file_name']])}"
             log.error("rejected %s: %s", f["file_name"], report.errors[f["file_name"]])
-            continue
-        years.setdefault(f["fiscal_year"], []).append(f)
+        else:
+            accepted.append(f)
+    if not accepted:
+        return report
+    names = [f["file_name"] for f in accepted]
+    periods = {(f["fiscal_year"],): lake.petition_partition(f["fiscal_year"]) for f in accepted}
+    files = spark.createDataFrame([(f["file_name"], f["fiscal_year"]) for f in accepted],
+                                  "source_file string, release_fiscal_year int")
+    payload = (
+        petition_csv.read_petition_csv(lines.where(F.col("source_file").isin(*names)), csv_headers)
+        .join(F.broadcast(files), "source_file")
+        .select(*PETITION_COLUMNS, "release_fiscal_year")
+    )
+    _replace_partitions(spark, payload, lake.petitions, ["release_fiscal_year"], periods)
+    for name in names:
+        if on_data_written is not None:
+            on_data_written(name)
+    written = read_lake_petitions(spark, lake).where(F.col("source_file").isin(*names))
+    counts = _written_counts(written, list(PETITION_COLUMNS))
+    sizes = _bytes_under(spark, list(periods.values()))
     version = reader_versions["uscis"]
-    for fy, files in years.items():
-        started = time.time()
-        names = [f["file_name"] for f in files]
-        records_df = petition_csv.read_petition_csv(lines.where(F.col("source_file").isin(*names)), csv_headers)
-        payload = records_df.select(*PETITION_COLUMNS)
-        path = lake.petition_partition(fy)
-        _write_zstd(payload, path)
-        counts = _written_counts(spark, path, list(PETITION_COLUMNS))
-        for name in names:
-            if on_data_written is not None:
-                on_data_written(name)
-        bronze_bytes = _bytes_under(spark, path)
-        records = [_record(f, counts, len(PETITION_COLUMNS), path, version, bronze_bytes, started) for f in files]
-        _write_manifest_records(spark.createDataFrame(records, MANIFEST_SCHEMA), lake)
-        report.processed.extend(names)
+    records = [_record(f, counts, len(PETITION_COLUMNS), periods[(f["fiscal_year"],)], version,
+                       sizes.get(periods[(f["fiscal_year"],)], 0), started) for f in accepted]
+    _write_manifest_records(spark.createDataFrame(records, MANIFEST_SCHEMA), lake)
+    report.processed.extend(names)
     return report
 
 
