@@ -146,3 +146,47 @@ SELECT source_file, count(*) AS rows FROM (
 
 REFERENCE_SQL["ingest_filing_releases"] = INGESTED_FILINGS_SQL
 REFERENCE_SQL["ingest_restart"] = RESTART_COUNTS_SQL
+
+_LINK = r'(?i)href="([^"]*LCA_Disclosure_Data_FY[0-9]{4}_Q[0-9][^"/]*\.xlsx)"'
+_LINK_FILE = r'(?i)(LCA_Disclosure_Data_FY[0-9]{4}_Q[0-9][^"/]*\.xlsx)$'
+_SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
+
+
+def _without_dots(path: str, passes: int = 8) -> str:
+    """Dot-segment removal by repeated rewriting (exact up to `passes` nested `..` levels)."""
+    s = f"regexp_replace({path}, '/(\\.(/|$))+', '/', 'g')"
+    for _ in range(passes):
+        s = f"regexp_replace(regexp_replace({s}, '^/\\.\\.(/|$)', '/'), '/[^/]+/\\.\\.(/|$)', '/')"
+    return s
+
+
+DISCOVER_RELEASES_SQL = f"""
+WITH hrefs AS (
+    SELECT url AS base, unnest(regexp_extract_all(html, '{_LINK}', 1)) AS href FROM release_pages
+),
+parts AS (
+    SELECT regexp_extract(href, '{_LINK_FILE}', 1) AS file_name, href,
+        regexp_extract(base, '{_SCHEME}', 1) AS scheme,
+        regexp_extract(base, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1) AS auth,
+        regexp_extract(base, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS base_path,
+        regexp_extract(href, '^([^?#]*)', 1) AS ref_path,
+        regexp_extract(href, '^[^?#]*(.*)$', 1) AS ref_tail
+    FROM hrefs
+),
+resolved AS (
+    SELECT file_name,
+        CASE WHEN regexp_matches(href, '{_SCHEME}') THEN href
+             WHEN starts_with(href, '//') THEN scheme || ':' || href
+             ELSE scheme || '://' || auth || {_without_dots(
+                 "CASE WHEN starts_with(ref_path, '/') THEN ref_path "
+                 "WHEN ref_path = '' THEN base_path "
+                 "WHEN base_path = '' THEN '/' || ref_path "
+                 "ELSE regexp_extract(base_path, '^(.*/)', 1) || ref_path END")} || ref_tail
+        END AS url
+    FROM parts
+)
+SELECT file_name, min(url) AS url FROM resolved
+WHERE file_name NOT IN (SELECT file_name FROM seen_releases)
+GROUP BY file_name"""
+
+REFERENCE_SQL["discover_releases"] = DISCOVER_RELEASES_SQL
