@@ -190,3 +190,55 @@ WHERE file_name NOT IN (SELECT file_name FROM seen_releases)
 GROUP BY file_name"""
 
 REFERENCE_SQL["discover_releases"] = DISCOVER_RELEASES_SQL
+
+# One CSV field after its separator: a double-quoted field (doubled quotes inside) or a run
+# without commas. Lines get a leading comma, so every match consumes one separator.
+_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+
+
+def _unquoted(x: str) -> str:
+    return (f"CASE WHEN starts_with({x}, '\"') AND ends_with({x}, '\"') AND length({x}) >= 2 "
+            f"THEN replace({x}[2:-2], '\"\"', '\"') ELSE {x} END")
+
+
+def _petition_value(header: str, column: str) -> str:
+    v = _unquoted(f"f.vals[list_position(f.names, '{header}')]")
+    if column == "measure_value":
+        return f"nullif(replace({v}, ',', ''), '') AS {column}"
+    return f"nullif(trim({v}), '') AS {column}"
+
+
+def _petition_records(lines: str) -> str:
+    from visaledger.schemas import PETITION_HEADERS
+
+    values = ", ".join(_petition_value(h, c) for h, c in PETITION_HEADERS)
+    return f"""
+heads AS (
+    SELECT source_file, list_transform(regexp_extract_all(',' || header, '{_CSV_FIELD}', 1), lambda h: trim(h)) AS names
+    FROM csv_headers
+),
+complete AS (SELECT * FROM heads WHERE list_has_all(names, {_REQUIRED_HEADERS})),
+f AS (
+    SELECT l.source_file, l.line_number, c.names, regexp_extract_all(',' || l.line, '{_CSV_FIELD}', 1) AS vals
+    FROM {lines} l JOIN complete c USING (source_file)
+),
+records AS (SELECT f.source_file, f.line_number, {values} FROM f)"""
+
+
+READ_PETITION_CSV_SQL = "WITH " + _petition_records("petition_csv_lines") + "\nSELECT * FROM records"
+
+INGESTED_PETITIONS_SQL = "WITH " + _INGESTED + ",\n" + _petition_records(
+    "(SELECT * FROM petition_csv_lines WHERE source_file IN (SELECT file_name FROM uscis_processed))"
+) + """
+SELECT employer_name, fiscal_year, naics, measure_name, petitioner_city, petitioner_state, petitioner_zip,
+    tax_id_last4, measure_value, source_file
+FROM uscis_petitions
+WHERE coalesce(CAST(regexp_extract(source_file, '""" + _USCIS_NAME + """', 1) AS INTEGER), -1)
+      NOT IN (SELECT fiscal_year FROM uscis_processed)
+UNION ALL
+SELECT employer_name, fiscal_year, naics, measure_name, petitioner_city, petitioner_state, petitioner_zip,
+    tax_id_last4, measure_value, source_file
+FROM records"""
+
+REFERENCE_SQL["read_petition_csv"] = READ_PETITION_CSV_SQL
+REFERENCE_SQL["ingest_petition_releases"] = INGESTED_PETITIONS_SQL
