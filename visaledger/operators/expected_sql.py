@@ -859,7 +859,7 @@ def _union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def _checks_sql(select: str) -> str:
+def _with_check_tables(select: str) -> str:
     return _with(select, _PETITIONS + "," + _WAGE_CELLS)
 
 
@@ -879,17 +879,17 @@ def _build_check_sql() -> dict[str, str]:
         f"({_union(_RELATIONSHIP_PARTS)})",
     ] + [f"SELECT '{name}', count(*) FROM ({sql})" for name, sql in _SINGULAR.items()]
     return {
-        "check_not_null": _checks_sql(
+        "check_not_null": _with_check_tables(
             f"SELECT * FROM ({_union(_not_null_parts(quality.NOT_NULL_USES))}) WHERE failures > 0"),
-        "check_unique": _checks_sql(
+        "check_unique": _with_check_tables(
             f"SELECT * FROM ({_union(_unique_parts(quality.UNIQUE_USES))}) WHERE failures > 0"),
-        "check_unique_combination": _checks_sql(
+        "check_unique_combination": _with_check_tables(
             f"SELECT * FROM ({_union(_combination_parts(quality.UNIQUE_COMBINATION_USES))}) WHERE failures > 0"),
-        "check_accepted_values": _checks_sql(
+        "check_accepted_values": _with_check_tables(
             f"SELECT * FROM ({_union(_accepted_parts(quality.ACCEPTED_VALUES_USES))}) WHERE failures > 0"),
-        "check_relationships": _checks_sql(f"SELECT * FROM ({_union(_RELATIONSHIP_PARTS)}) WHERE failures > 0"),
-        **{name: _checks_sql(sql) for name, sql in _SINGULAR.items()},
-        "data_quality_suite": _checks_sql(
+        "check_relationships": _with_check_tables(f"SELECT * FROM ({_union(_RELATIONSHIP_PARTS)}) WHERE failures > 0"),
+        **{name: _with_check_tables(sql) for name, sql in _SINGULAR.items()},
+        "data_quality_suite": _with_check_tables(
             f"SELECT check_name, failures FROM ({_union(suite)}) AS s(check_name, failures) WHERE failures > 0"),
     }
 

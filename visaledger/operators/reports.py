@@ -183,7 +183,7 @@ def period_labels(coverage: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def role_growth(like_for_like: DataFrame, labels_with_comparison: DataFrame, labels: DataFrame) -> DataFrame:
-    """Year-over-year growth per labelled role over shared months, with a verdict."""
+    """Year-over-year growth per labelled role over shared months, with a growing or shrinking trend."""
     pct = F.try_divide(F.col("current"), F.col("prior")) - 1
     return (
         like_for_like.join(labels_with_comparison, "role_family")
