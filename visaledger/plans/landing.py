@@ -36,18 +36,22 @@ def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed landing-zone file with the release period its name gives."""
     return releases.parse_release_names(_t(spark, tables_dir, "raw_files"))
 
 
 def ingest_plan(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    """Per listed file, the ingest decision: processed, unchanged or ignored."""
     return releases.plan_ingest(_t(spark, tables_dir, "raw_files"), _manifest(spark, tables_dir), force=force)
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of listed files per ingest decision."""
     return releases.ingest_summary(ingest_plan(spark, tables_dir))
 
 
 def changed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases added, removed, changed or unchanged since the last manifest."""
     return releases.changed_sources(_t(spark, tables_dir, "raw_files"), _manifest(spark, tables_dir))
 
 
@@ -60,18 +64,22 @@ def new_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source releases with checksums and row counts that a build used."""
     return ingest_jobs.source_lineage(_manifest(spark, tables_dir), read_filings(spark, tables_dir))
 
 
 def projected_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded workbook rows projected onto the allow-listed filing columns."""
     return workbook.allow_list_projection(_t(spark, tables_dir, "sheet_rows"), _t(spark, tables_dir, "sheet_headers"))
 
 
 def sheet_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five date columns of the projected rows with day serials as date text."""
     return workbook.serial_dates_to_text(projected_sheet_rows(spark, tables_dir))
 
 
 def sheet_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven number columns of the projected rows in canonical text."""
     return workbook.canonical_numbers(projected_sheet_rows(spark, tables_dir))
 
 
