@@ -35,7 +35,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 BLOCK_CHARS = 1 << 16
 
 #: Words whose ids one worker remembers: about this many new ones, and as many before them.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 
 #: Longer pieces go through the window-wise encoder one by one.
 SHORT_CHARS = 32
@@ -191,52 +191,61 @@ class ByteBPE:
         yield text[start:] if start else text
 
     def learn(self, words: set[str]) -> None:
-        """Put the ids of new words in memory."""
-        if len(self.words) + len(words) > KNOWN_WORDS:
+        """Put the ids of words in memory."""
+        if len(self.words) > KNOWN_WORDS:
             self.older, self.words = self.words, {}
-        again = words & self.older.keys()
-        self.words |= {w: self.older[w] for w in again}
-        new = [w for w in words if w not in self.words]
-        split = {w: self.pattern.findall(w) for w in new if not (w[1:].isalpha() and (w[0] == " " or w[0].isalpha()))}
-        pieces = {w for w in new if w not in split}.union(*split.values()) - self.words.keys()
+        new = {w for w in words if w not in self.words}
+        if self.older and new:
+            again = {w: self.older[w] for w in new if w in self.older}
+            self.words |= again
+            new = new.difference(again)
+        if new:
+            self.words |= self.encode_words(new)
+
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word as 32-bit numbers in bytes."""
+        split = {w: self.pattern.findall(w) for w in words
+                 if not (w[1:].isalpha() and (w[0] == " " or w[0].isalpha()))}
+        pieces = {w for w in words if w not in split}.union(*split.values())
         short = [p for p in pieces if len(p) <= SHORT_CHARS]
         found = dict(zip(short, self.merge_all([p.encode("utf-8") for p in short])))
-        for p in pieces - found.keys():
+        for p in pieces.difference(found):
             found[p] = np.fromiter(self.stream(p.encode("utf-8")), dtype=np.int32).tobytes()
-        self.words |= found
-        known = self.words
-        for word, parts in split.items():
-            known[word] = b"".join([known[p] for p in parts])
+        return found | {w: b"".join([found[p] for p in parts]) for w, parts in split.items()}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; strings of added tokens become those tokens."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text. New words of all texts are merged together, which is faster."""
+        split = [self.word.findall(text) if len(text) <= BLOCK_CHARS and not (self.specials and self.specials.search(text))
+                 else None for text in texts]
+        self.learn({word for words in split if words for word in words})
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) if words is not None
+                else self._in_parts(text) for words, text in zip(split, texts)]
+
+    def _in_parts(self, text: str) -> np.ndarray:
+        """Token ids of a long text, or of one that holds added tokens, worked off block by block."""
         parts, start = [], 0
         for found in self.specials.finditer(text) if self.specials else ():
-            parts += [*self._plain(text[start:found.start()]),
+            parts += [*self._blockwise(text[start:found.start()]),
                       np.array([self.added[found.group()]], dtype=np.int32)]
             start = found.end()
-        parts += self._plain(text[start:] if start else text)
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+        parts += self._blockwise(text[start:] if start else text)
+        return np.concatenate(parts)
 
-    def _plain(self, text: str) -> Iterator[np.ndarray]:
+    def _blockwise(self, text: str) -> Iterator[np.ndarray]:
         for block in self.blocks(text):
             words = self.word.findall(block)
-            try:
-                ids = b"".join(map(self.words.__getitem__, words))
-            except KeyError:
-                self.learn(set(words))
-                ids = b"".join(map(self.words.__getitem__, words))
-            yield np.frombuffer(ids, dtype=np.int32)
-
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the words of many texts at once, which is faster than text by text."""
-        words: set[str] = set()
-        for text in texts:
-            for block in self.blocks(text):
-                words.update(self.word.findall(block))
-                if len(words) > KNOWN_WORDS // 2:
-                    return self.learn(words)
-        self.learn(words)
+            new = {word for word in words if word not in self.words}
+            if new:
+                made = self.encode_words(new)
+                look_up = lambda word: made.get(word) or self.words[word]
+            else:
+                look_up = self.words.__getitem__
+            yield np.frombuffer(b"".join(map(look_up, words)), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of token ids; a character split between tokens is held until its last byte arrives."""
@@ -274,12 +283,7 @@ def encode_documents(docs: DataFrame, definition: str, keep: list[str] | None =
 
     def make():
         bpe = tokenizer(shared.value)
-
-        def encode(texts: list[str]) -> list:
-            bpe.prepare(texts)
-            return [[bpe.encode(t) for t in texts]]
-
-        return encode
+        return lambda texts: [bpe.encode_all(texts)]
 
     return map_texts(docs, docs.columns if keep is None else keep, "token_ids array<int>", make)
 
