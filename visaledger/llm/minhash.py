@@ -10,6 +10,7 @@ only the low ``KEPT_BITS`` bits are stored; as unequal bins agree by chance once
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -114,8 +115,9 @@ def as_text(fingerprint: str | Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x), 16, "0"))), "")
 
 
-def with_following(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the document that follows in descending id; the first follows the last.
+def with_following(docs: DataFrame, doc_id: str, columns: list[str],
+                   make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``make(docs)`` and ``next_<column>`` of the document that follows in descending id; the first follows the last.
 
     Ids are cut into ranges of about equal size, one window each, so no task orders all rows; the
     last row of a range takes the first row of the range below. Rows with equal ids follow each
@@ -128,20 +130,20 @@ def with_following(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFram
     order = [F.col(doc_id).desc_nulls_last(), *(F.col(c) for c in columns)]
     window = Window.partitionBy("__range").orderBy(*order)
 
-    rows = docs.withColumn("__range", part)
+    rows = make(docs).withColumn("__range", part)
     tops = docs.groupBy(part.alias("__range")).agg(F.max(doc_id).alias("__top"))
     below = Window.partitionBy(F.lit(1)).orderBy(F.col("__range").desc())
     tops = tops.withColumn("__taker", F.coalesce(F.lag("__range").over(below),
                                                  F.min("__range").over(Window.partitionBy(F.lit(1)))))
-    heads = docs.join(tops, F.col(doc_id).eqNullSafe(F.col("__top"))) \
+    # One row for each range, so its size is bounded.
+    heads = make(docs.join(F.broadcast(tops), F.col(doc_id).eqNullSafe(F.col("__top")))) \
         .withColumn("__place", F.row_number().over(Window.partitionBy("__taker").orderBy(*order))) \
         .where("__place = 1").select("__taker", F.struct(*columns).alias("__head"))
     following = F.lead(F.struct(*columns)).over(window)
     rows = rows.withColumn("__next", following) \
         .join(heads, F.col("__range") == F.col("__taker"), "left") \
         .withColumn("__next", F.coalesce("__next", "__head"))
-    return rows.select(*(F.col(f"`{c}`") for c in docs.columns),
-                       *(F.col("__next")[c].alias(f"next_{c}") for c in columns))
+    return rows.select(*(F.col(c) for c in rows.columns if not c.startswith("__")), *(F.col("__next")[c].alias(f"next_{c}") for c in columns))
 
 
 def range_of(value: Column, cuts: list) -> Column:
@@ -164,7 +166,8 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     (likeness to the copy, and to the following document). Null reads as empty text.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = with_following(with_fingerprint(docs, "text", "fingerprint"), "doc_id", ["text", "fingerprint"])
+    rows = with_following(docs, "doc_id", ["text", "fingerprint"],
+                          lambda some: with_fingerprint(some, "text", "fingerprint"))
     third = F.floor(F.length("text") / 3).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substr("text", F.lit(1), F.length("text") - third),
                                               F.substr("next_text", F.lit(1), third)))
