@@ -1,10 +1,10 @@
 """Removal of passages that an earlier text already holds, byte by byte.
 
 The method refines buckets of text positions. The first bucket of a position is its next 8 bytes;
-pairs of bucket identifiers at later offsets then give the buckets of 16, 24, 32, 64 and finally
+pairs of bucket identifiers at later offsets then give the buckets of 16, 32, 44, 64 and finally
 100 bytes, so that two positions share the last bucket when their 100-byte strings are equal.
 
-Only a few positions need to be compared across documents. Of all 24-byte strings inside a window of
+Only a few positions need to be compared across documents. Of all 44-byte strings inside a window of
 100 bytes the one with the smallest hash is its anchor, so equal windows have equal anchors, and
 neighbouring windows mostly share one. A stretch is the run of windows with one anchor; only stretches
 are shuffled. Buckets with one member end there. In the others, stretches that are equal as a whole
@@ -17,17 +17,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from visaledger.llm.common import materialised, slices, without
 
 #: Length in bytes of a repeated string, and of an anchor.
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 44
 
 #: Window starts handled in one step, below 2**PLACE_BITS.
 STEP = 1 << 17
@@ -55,10 +56,10 @@ def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Identifiers of the ANCHOR-byte and the LENGTH-byte string at each position that has one."""
     by8 = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64)[:, 0]
     by16 = paired(by8[:-8], by8[8:])
-    by24 = paired(by16[:-8], by8[16:])
     by32 = paired(by16[:-16], by16[16:])
+    by44 = paired(by32[:-12], by32[12:])
     by64 = paired(by32[:-32], by32[32:])
-    return by24, paired(by64[:-36], by64[36:])
+    return by44, paired(by64[:-36], by64[36:])
 
 
 def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -180,6 +181,12 @@ def without_repeats(data: bytes, *places) -> tuple[bytes, int, int]:
     return np.frombuffer(data, dtype=np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
+@F.pandas_udf(StringType())
+def as_text(kept: pd.Series) -> pd.Series:
+    """The text that kept bytes hold; a character that a cut has split goes as a whole."""
+    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+
 def cut_repeated_passages(docs: DataFrame, keep: list[str] | None = None, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Columns ``keep`` (all but the text by default), n_bytes, n_removed, n_spans and ``kept``.

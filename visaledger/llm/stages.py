@@ -36,16 +36,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that an earlier document holds; drop documents with nothing left.
-
-    A character that a cut splits goes as a whole.
+    """Cut passages of 100 bytes or more that an earlier document holds; drop documents that lose all their text.
     """
     found = passages.cut_repeated_passages(docs, keep=[c for c in docs.columns if c != "text"])
-    # Reading the bytes as UTF-8 and dropping the replacement marks of split characters.
-    text = F.when(F.col("n_removed") == 0, F.decode("kept", F.lit("UTF-8"))) \
-        .otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
-    return found.where("n_bytes > n_removed").withColumn("text", text) \
-        .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return found.where("n_bytes > n_removed or n_bytes = 0") \
+        .withColumn("text", passages.as_text("kept")) \
+        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
