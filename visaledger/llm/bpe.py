@@ -35,7 +35,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 BLOCK_CHARS = 1 << 16
 
 #: Words whose ids one worker remembers: about this many new ones, and as many before them.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 120_000
 
 #: Longer pieces go through the window-wise encoder one by one.
 SHORT_CHARS = 32
@@ -285,7 +285,7 @@ def encode_documents(docs: DataFrame, definition: str, keep: list[str] | None =
         bpe = tokenizer(shared.value)
         return lambda texts: [bpe.encode_all(texts)]
 
-    return map_texts(docs, docs.columns if keep is None else keep, "token_ids array<int>", make)
+    return map_texts(docs, docs.columns if keep is None else keep, "token_ids array<int>", make, at_once=2 << 20)
 
 
 def decode_documents(tokens: DataFrame, definition: str) -> DataFrame:

@@ -59,11 +59,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def map_texts(docs: DataFrame, keep: list[str], fields: str,
-              make: Callable[[], Callable[[list[str]], list]], text: str = "text") -> DataFrame:
+              make: Callable[[], Callable[[list[str]], list]], text: str = "text",
+              at_once: int = SLICE_BYTES) -> DataFrame:
     """Columns ``keep`` plus ``fields`` (a DDL list), computed from each whole text; null reads as empty.
 
     ``make`` runs once per task and returns a function from a list of texts to one
-    sequence per new field. Kept columns named like a new field give way to it.
+    sequence per new field; texts of about ``at_once`` bytes go together. Kept columns named like a new field give way to it.
     """
     new = StructType.fromDDL(fields)
     keep = without(keep, new.names)
@@ -73,7 +74,7 @@ def map_texts(docs: DataFrame, keep: list[str], fields: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, "__text"):
+            for part in slices(batch, "__text", at_once):
                 made = compute(part.column("__text").to_pylist())
                 arrays = [part.column(c).cast(arrow.field(c).type) for c in keep]
                 arrays += [pa.array(values, type=arrow.field(name).type)
