@@ -3,20 +3,9 @@
 from __future__ import annotations
 
 from visaledger.session import new_run_folder, work_root
-from visaledger.sources.bronze import spread
 
 
 def test_run_folders_are_new_and_under_the_work_root(spark):
     root = work_root(spark)
     a, b = new_run_folder(spark, "x"), new_run_folder(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
-
-
-def test_spread_only_rebalances_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow, "id")
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))

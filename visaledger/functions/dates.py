@@ -18,8 +18,8 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Day zero of spreadsheet day serials.
 SERIAL_EPOCH = "1899-12-30"
 
-# Serial days beyond this would leave the four-digit-year calendar.
-_MAX_SERIAL_DAYS = 2_900_000
+# 9999-12-31, the last day of the four-digit-year calendar.
+_LAST_SERIAL_DAY = 2_958_465
 
 
 def parse_day(text: Column) -> Column:
@@ -37,7 +37,7 @@ def fiscal_year(day: Column) -> Column:
 def serial_to_date_text(text: Column) -> Column:
     """A day serial becomes `yyyy-MM-dd 00:00:00` (1899-12-30 plus floor(n) days); other text stays."""
     n = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    days = F.when(F.abs(n) < _MAX_SERIAL_DAYS, F.floor(n).try_cast("int"))
+    days = F.when((F.floor(n) <= _LAST_SERIAL_DAY) & (n > -_LAST_SERIAL_DAY), F.floor(n).try_cast("int"))
     day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)
     return F.coalesce(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" 00:00:00")), text)
 

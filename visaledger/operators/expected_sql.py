@@ -161,80 +161,8 @@ fact AS (
 ch AS (SELECT * FROM fact WHERE is_certified AND is_h1b),
 pay AS (SELECT * FROM ch WHERE is_wage_valid AND is_full_time)"""
 
-_DIMENSION = """
-name_counts AS (
-    SELECT employer_key, employer_name, count(*) AS n FROM fact WHERE employer_key IS NOT NULL GROUP BY ALL
-),
-display AS (
-    SELECT employer_key, employer_name AS display_name FROM (
-        SELECT *, row_number() OVER (PARTITION BY employer_key ORDER BY n DESC, employer_name) AS rn
-        FROM name_counts) WHERE rn = 1
-),
-state_counts AS (
-    SELECT employer_key, employer_state, count(*) AS n FROM fact
-    WHERE employer_key IS NOT NULL AND employer_state IS NOT NULL GROUP BY ALL
-),
-hq AS (
-    SELECT employer_key, employer_state AS hq_state FROM (
-        SELECT *, row_number() OVER (PARTITION BY employer_key ORDER BY n DESC, employer_state) AS rn
-        FROM state_counts) WHERE rn = 1
-),
-employers AS (
-    SELECT f.employer_key, d.display_name, h.hq_state,
-        count(DISTINCT f.employer_name) AS name_variants,
-        count(*) AS total_applications,
-        count(*) FILTER (WHERE f.is_certified AND f.is_h1b) AS certified_h1b,
-        count(*) FILTER (WHERE f.is_certified AND f.is_h1b AND f.is_data_role) AS certified_h1b_data_roles,
-        min(f.decision_date) AS first_seen, max(f.decision_date) AS last_seen,
-        bool_or(f.is_willful_violator) AS ever_willful_violator
-    FROM fact f JOIN display d USING (employer_key) LEFT JOIN hq h USING (employer_key)
-    WHERE f.employer_key IS NOT NULL
-    GROUP BY f.employer_key, d.display_name, h.hq_state
-)"""
-
-_COVERAGE = """
-coverage AS (
-    SELECT fiscal_year, min(decision_date) AS first_decision, max(decision_date) AS last_decision,
-        count(DISTINCT date_trunc('month', decision_date)) AS months_covered,
-        count(DISTINCT date_trunc('month', decision_date)) = 12 AS is_complete,
-        count(*) AS applications,
-        count(*) FILTER (WHERE is_certified AND is_h1b) AS certified_h1b
-    FROM fact GROUP BY fiscal_year
-),
-default_year AS (
-    SELECT coalesce(max(fiscal_year) FILTER (WHERE is_complete), max(fiscal_year)) AS default_fiscal_year,
-        max(fiscal_year) FILTER (WHERE is_complete) AS newest_complete_fiscal_year
-    FROM coverage
-)"""
-
-_ERY = """
-ery_agg AS (
-    SELECT employer_key, fiscal_year, role_family, bool_or(is_data_role) AS is_data_role,
-        count(*) AS certified_applications,
-        CAST(sum(worker_positions) AS BIGINT) AS worker_positions,
-        count(*) FILTER (WHERE is_new_employment) AS new_employment,
-        count(*) FILTER (WHERE is_change_employer) AS change_employer,
-        count(*) FILTER (WHERE seniority = 'entry' OR wage_level = 'I') AS entry_level,
-        count(DISTINCT worksite_state) AS worksite_states,
-        quantile_cont(annual_wage, 0.5) FILTER (WHERE is_wage_valid AND is_full_time) AS median_wage,
-        quantile_cont(annual_wage, 0.25) FILTER (WHERE is_wage_valid AND is_full_time) AS p25_wage,
-        quantile_cont(annual_wage, 0.75) FILTER (WHERE is_wage_valid AND is_full_time) AS p75_wage
-    FROM ch WHERE employer_key IS NOT NULL
-    GROUP BY employer_key, fiscal_year, role_family
-),
-employer_role_year AS (
-    SELECT a.employer_key, e.display_name, e.hq_state, a.fiscal_year, a.role_family, a.is_data_role,
-        a.certified_applications, a.worker_positions, a.new_employment, a.change_employer, a.entry_level,
-        a.worksite_states, a.median_wage, a.p25_wage, a.p75_wage
-    FROM ery_agg a JOIN employers e USING (employer_key)
-)"""
-
-WAREHOUSE_CTES = ",".join([_STAGED, _LATEST, _CLASSIFIED, _FACT, _DIMENSION, _COVERAGE, _ERY])
-
-
-def _with(select: str, extra: str = "") -> str:
-    return "WITH " + WAREHOUSE_CTES + ("," + extra if extra else "") + "\n" + select
 
+_FACT_CTES = ",".join([_STAGED, _LATEST, _CLASSIFIED, _FACT])
 
 STAGED_FILINGS_SQL = "WITH " + _STAGED + "\nSELECT * FROM staged"
 
@@ -248,229 +176,10 @@ FROM titles t LEFT JOIN title_role tr USING (job_title_lower)"""
 CLASSIFIED_FILINGS_SQL = "WITH " + ",".join([_STAGED, _LATEST, _CLASSIFIED]) + """
 SELECT case_number, job_title_lower, role_family, is_data_role, seniority FROM classified"""
 
-FACT_SQL = _with("SELECT * FROM fact")
-
-CERTIFIED_H1B_SQL = _with("SELECT case_number, case_status, visa_class, fiscal_year FROM ch")
-
-EMPLOYER_DIMENSION_SQL = _with("SELECT * FROM employers")
-
-FISCAL_COVERAGE_SQL = _with("SELECT * FROM coverage")
+FACT_SQL = "WITH " + _FACT_CTES + "\nSELECT * FROM fact"
 
-DEFAULT_YEAR_SQL = _with("SELECT * FROM default_year")
-
-EMPLOYER_ROLE_YEAR_SQL = _with("SELECT * FROM employer_role_year")
-
-TOP_ANALYST_SPONSORS_SQL = _with("""
-SELECT CAST(row_number() OVER (ORDER BY certified_applications DESC, display_name, employer_key) AS INTEGER)
-        AS position,
-    employer_key, display_name, fiscal_year, certified_applications, median_wage
-FROM employer_role_year
-WHERE role_family = 'data_analyst' AND fiscal_year = (SELECT default_fiscal_year FROM default_year)
-ORDER BY certified_applications DESC, display_name, employer_key
-LIMIT 15""")
-
-_WAGE_CELLS = """
-pay_cells AS (
-    SELECT fiscal_year, role_family, coalesce(wage_level, 'Unknown') AS wage_level,
-        coalesce(worksite_state, 'UNKNOWN') AS worksite_state, annual_wage
-    FROM pay
-),
-wage_distribution AS (
-    SELECT fiscal_year, role_family, wage_level, worksite_state, count(*) AS applications,
-        quantile_cont(annual_wage, 0.1) AS p10_wage, quantile_cont(annual_wage, 0.25) AS p25_wage,
-        quantile_cont(annual_wage, 0.5) AS median_wage, quantile_cont(annual_wage, 0.75) AS p75_wage,
-        quantile_cont(annual_wage, 0.9) AS p90_wage
-    FROM pay_cells GROUP BY ALL
-    UNION ALL
-    SELECT fiscal_year, role_family, wage_level, 'ALL', count(*),
-        quantile_cont(annual_wage, 0.1), quantile_cont(annual_wage, 0.25), quantile_cont(annual_wage, 0.5),
-        quantile_cont(annual_wage, 0.75), quantile_cont(annual_wage, 0.9)
-    FROM pay_cells GROUP BY fiscal_year, role_family, wage_level
-    UNION ALL
-    SELECT fiscal_year, role_family, 'ALL', 'ALL', count(*),
-        quantile_cont(annual_wage, 0.1), quantile_cont(annual_wage, 0.25), quantile_cont(annual_wage, 0.5),
-        quantile_cont(annual_wage, 0.75), quantile_cont(annual_wage, 0.9)
-    FROM pay_cells GROUP BY fiscal_year, role_family
-)"""
-
-WAGE_DISTRIBUTION_SQL = _with("SELECT * FROM wage_distribution", _WAGE_CELLS)
-
-GOLD_ROLE_WAGES_SQL = _with("""
-SELECT fiscal_year, role_family, wage_level, worksite_state, applications,
-    round(p10_wage) AS p10_wage, round(p25_wage) AS p25_wage, round(median_wage) AS median_wage,
-    round(p75_wage) AS p75_wage, round(p90_wage) AS p90_wage
-FROM wage_distribution""", _WAGE_CELLS)
-
-_DASHBOARD = ("('data_analyst', 'bi_analyst', 'data_engineer', 'analytics_engineer', 'data_scientist', "
-              "'ai_engineer', 'ml_engineer', 'cybersecurity', 'cloud_engineer', 'devops_engineer')")
-
-ROLE_TOTALS_SQL = _with(f"""
-SELECT fiscal_year, role_family, count(*) AS certified, count(DISTINCT employer_key) AS employers
-FROM ch WHERE role_family IN {_DASHBOARD} GROUP BY ALL""")
-
-STATE_ROLE_YEAR_SQL = _with("""
-SELECT fiscal_year, worksite_state AS state, role_family, count(*) AS certified_applications,
-    count(DISTINCT employer_key) AS employers,
-    round(quantile_cont(annual_wage, 0.5) FILTER (WHERE is_wage_valid AND is_full_time)) AS median_wage
-FROM ch WHERE worksite_state IS NOT NULL GROUP BY ALL""")
-
-EMPLOYER_STATE_ROLE_YEAR_SQL = _with("""
-SELECT e.display_name AS employer, c.fiscal_year, c.role_family, c.worksite_state,
-    count(*) AS certified_applications,
-    round(quantile_cont(c.annual_wage, 0.5) FILTER (WHERE c.is_wage_valid AND c.is_full_time)) AS median_wage
-FROM ch c JOIN employers e USING (employer_key)
-WHERE c.worksite_state IS NOT NULL GROUP BY ALL""")
-
-_MONTHS = """
-fy_months AS (SELECT DISTINCT fiscal_year, month(decision_date) AS m FROM fact),
-shared AS (
-    SELECT a.fiscal_year, list_sort(list(a.m)) AS months
-    FROM fy_months a JOIN fy_months b ON b.fiscal_year = a.fiscal_year - 1 AND b.m = a.m
-    GROUP BY a.fiscal_year
-)"""
-
-SHARED_MONTHS_SQL = _with("SELECT fiscal_year, months FROM shared", _MONTHS)
-
-_TREND_ROLES = _DASHBOARD[:-1] + ", 'software_engineer', 'business_analyst')"
-
-LIKE_FOR_LIKE_SQL = _with(f"""
-SELECT s.fiscal_year, c.role_family,
-    count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year - 1) AS prior,
-    count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year) AS current
-FROM shared s CROSS JOIN UNNEST(s.months) AS u(m)
-JOIN ch c ON month(c.decision_date) = u.m
-WHERE c.role_family IN {_TREND_ROLES}
-GROUP BY s.fiscal_year, c.role_family""", _MONTHS)
-
-_PETITIONS = """
-petitions AS (
-    SELECT employer_name,
-        {key} AS employer_key,
-        CASE WHEN regexp_replace(tax_id_last4, '[^0-9]', '', 'g') = '' THEN NULL
-             ELSE left(lpad(regexp_replace(tax_id_last4, '[^0-9]', '', 'g'), 4, '0'), 4) END AS tax_id_last4,
-        CAST(round({fy}) AS INTEGER) AS fiscal_year,
-        upper(petitioner_state) AS petitioner_state,
-        regexp_replace(lower(regexp_replace(regexp_replace(measure_name, '[ \\t\\n\\r\\f\\v]*(Approval|Denial)$', ''),
-                '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), '[ \\t\\n\\r\\f\\v]+', '_', 'g')
-            AS petition_type,
-        CASE WHEN ends_with(measure_name, ' Approval') THEN 'approval'
-             WHEN ends_with(measure_name, ' Denial') THEN 'denial' END AS decision,
-        coalesce(CAST(round({value}) AS INTEGER), 0) AS petitions,
-        source_file
-    FROM uscis_petitions WHERE employer_name IS NOT NULL
-),
-pivoted AS (
-    SELECT employer_key, tax_id_last4, fiscal_year,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'new_employment' AND decision = 'approval') AS BIGINT)
-            AS new_employment_approved,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'new_employment' AND decision = 'denial') AS BIGINT)
-            AS new_employment_denied,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'change_of_employer' AND decision = 'approval')
-            AS BIGINT) AS change_of_employer_approved,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'change_of_employer' AND decision = 'denial')
-            AS BIGINT) AS change_of_employer_denied,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'continuation' AND decision = 'approval') AS BIGINT)
-            AS continuation_approved,
-        CAST(sum(petitions) FILTER (WHERE petition_type = 'continuation' AND decision = 'denial') AS BIGINT)
-            AS continuation_denied,
-        CAST(sum(petitions) FILTER (WHERE decision = 'approval') AS BIGINT) AS total_approved,
-        CAST(sum(petitions) FILTER (WHERE decision = 'denial') AS BIGINT) AS total_denied
-    FROM petitions WHERE employer_key IS NOT NULL
-    GROUP BY employer_key, tax_id_last4, fiscal_year
-),
-tax_pairs AS (
-    SELECT DISTINCT employer_key, right(regexp_replace(employer_fein, '[^0-9]', '', 'g'), 4) AS tax_id_last4
-    FROM staged WHERE employer_fein IS NOT NULL AND employer_key IS NOT NULL
-),
-matched AS (
-    SELECT p.*,
-        CASE WHEN t.employer_key IS NOT NULL THEN 'name_and_tax_id'
-             WHEN e.employer_key IS NOT NULL THEN 'name_only' ELSE 'unmatched' END AS match_type
-    FROM pivoted p
-    LEFT JOIN tax_pairs t ON t.employer_key = p.employer_key AND t.tax_id_last4 = p.tax_id_last4
-    LEFT JOIN (SELECT DISTINCT employer_key FROM employers) e ON e.employer_key = p.employer_key
-),
-outcomes AS (
-    SELECT employer_key, fiscal_year, min(match_type) AS match_type,
-        CAST(sum(new_employment_approved) AS BIGINT) AS new_employment_approved,
-        CAST(sum(new_employment_denied) AS BIGINT) AS new_employment_denied,
-        CAST(sum(change_of_employer_approved) AS BIGINT) AS change_of_employer_approved,
-        CAST(sum(change_of_employer_denied) AS BIGINT) AS change_of_employer_denied,
-        CAST(sum(continuation_approved) AS BIGINT) AS continuation_approved,
-        CAST(sum(continuation_denied) AS BIGINT) AS continuation_denied,
-        CAST(sum(total_approved) AS BIGINT) AS total_approved,
-        CAST(sum(total_denied) AS BIGINT) AS total_denied
-    FROM matched WHERE match_type <> 'unmatched' GROUP BY employer_key, fiscal_year
-)""".format(
-    key=_key("employer_name"),
-    fy=_num("fiscal_year"),
-    value=_num("measure_value"),
-)
-
-STAGED_PETITIONS_SQL = _with("SELECT * FROM petitions", _PETITIONS)
-
-PIVOT_PETITIONS_SQL = _with("SELECT * FROM pivoted", _PETITIONS)
-
-MATCH_EMPLOYERS_SQL = _with("SELECT * FROM matched", _PETITIONS)
-
-EMPLOYER_OUTCOMES_SQL = _with("""
-SELECT *,
-    CASE WHEN new_employment_approved + new_employment_denied > 0
-         THEN new_employment_denied / (new_employment_approved + new_employment_denied) END
-        AS new_employment_denial_rate,
-    CASE WHEN total_approved + total_denied > 0 THEN total_denied / (total_approved + total_denied) END
-        AS total_denial_rate
-FROM outcomes""", _PETITIONS)
-
-ELIGIBLE_EMPLOYERS_SQL = _with(f"""
-SELECT employer_key, sum(certified_applications) AS applications
-FROM employer_role_year WHERE role_family IN {_DASHBOARD}
-GROUP BY employer_key HAVING sum(certified_applications) >= 3""")
-
-EMPLOYER_FEED_SQL = _with(f"""
-SELECT r.employer_key, r.display_name AS name, r.hq_state AS hq, r.fiscal_year AS fy, r.role_family AS role,
-    r.certified_applications AS apps, r.entry_level AS entry, r.new_employment AS new_hires,
-    round(r.median_wage) AS median_wage,
-    o.new_employment_approved AS uscis_new_ok, o.new_employment_denied AS uscis_new_denied
-FROM employer_role_year r
-LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year
-WHERE r.role_family IN {_DASHBOARD}
-  AND r.employer_key IN (
-      SELECT employer_key FROM employer_role_year WHERE role_family IN {_DASHBOARD}
-      GROUP BY employer_key HAVING sum(certified_applications) >= 3)""", _PETITIONS)
-
-WAGE_FEED_SQL = _with(f"""
-SELECT fiscal_year, role_family, wage_level, worksite_state, applications,
-    round(p10_wage) AS p10, round(p25_wage) AS p25, round(median_wage) AS p50, round(p75_wage) AS p75,
-    round(p90_wage) AS p90
-FROM wage_distribution WHERE role_family IN {_DASHBOARD} AND applications >= 10""", _WAGE_CELLS)
-
-GOLD_EMPLOYER_ROLE_YEAR_SQL = _with("""
-SELECT display_name AS employer, hq_state, fiscal_year, role_family, certified_applications, new_employment,
-    change_employer, entry_level, worksite_states, round(median_wage) AS median_wage,
-    round(p25_wage) AS p25_wage, round(p75_wage) AS p75_wage
-FROM employer_role_year""")
-
-SPONSOR_RANKING_SQL = _with("""
-SELECT r.employer_key, r.display_name AS employer, r.hq_state, r.fiscal_year, l.role, l.role_group,
-    r.certified_applications, r.entry_level, r.new_employment AS new_hires, round(r.median_wage) AS median_wage,
-    o.new_employment_approved AS uscis_new_approved, o.new_employment_denied AS uscis_new_denied,
-    CAST(rank() OVER (PARTITION BY r.fiscal_year, r.role_family
-                      ORDER BY r.certified_applications DESC, r.display_name) AS INTEGER) AS rank_in_role
-FROM employer_role_year r
-JOIN labels l USING (role_family)
-LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year""", _PETITIONS + """,
-labels(role_family, role, role_group) AS (VALUES
-    ('data_analyst', 'Data Analyst', 'Data & Analytics'),
-    ('bi_analyst', 'BI Analyst / Engineer', 'Data & Analytics'),
-    ('data_engineer', 'Data Engineer', 'Data & Analytics'),
-    ('analytics_engineer', 'Analytics Engineer', 'Data & Analytics'),
-    ('data_scientist', 'Data Scientist', 'Data & Analytics'),
-    ('ai_engineer', 'AI Engineer / Scientist', 'AI & ML'),
-    ('ml_engineer', 'ML Engineer', 'AI & ML'),
-    ('cybersecurity', 'Cybersecurity', 'Security'),
-    ('cloud_engineer', 'Cloud Engineer / Architect', 'Cloud & DevOps'),
-    ('devops_engineer', 'DevOps / SRE / Platform', 'Cloud & DevOps'))""")
+CERTIFIED_H1B_SQL = "WITH " + _FACT_CTES + """
+SELECT case_number, case_status, visa_class, fiscal_year FROM fact WHERE is_certified AND is_h1b"""
 
 EMPLOYER_KEYS_SQL = f"""
 SELECT employer_name, {_key('employer_name')} AS employer_key FROM (
@@ -499,7 +208,6 @@ FROM (SELECT DISTINCT decision_date FROM lca_filings)"""
 
 REFERENCE_SQL: dict[str, str] = {
     "stage_filings": STAGED_FILINGS_SQL,
-    "stage_petitions": STAGED_PETITIONS_SQL,
     "employer_keys": EMPLOYER_KEYS_SQL,
     "tax_digits": TAX_DIGITS_SQL,
     "annualize_wages": ANNUALIZE_WAGES_SQL,
@@ -509,275 +217,7 @@ REFERENCE_SQL: dict[str, str] = {
     "classify_filings": CLASSIFIED_FILINGS_SQL,
     "build_fact": FACT_SQL,
     "certified_h1b_filter": CERTIFIED_H1B_SQL,
-    "employer_dimension": EMPLOYER_DIMENSION_SQL,
-    "fiscal_coverage": FISCAL_COVERAGE_SQL,
-    "default_year": DEFAULT_YEAR_SQL,
-    "employer_role_year": EMPLOYER_ROLE_YEAR_SQL,
-    "flagship_top_analyst_sponsors": TOP_ANALYST_SPONSORS_SQL,
-    "wage_distribution": WAGE_DISTRIBUTION_SQL,
-    "gold_role_wages": GOLD_ROLE_WAGES_SQL,
-    "role_totals": ROLE_TOTALS_SQL,
-    "state_role_year": STATE_ROLE_YEAR_SQL,
-    "employer_state_role_year": EMPLOYER_STATE_ROLE_YEAR_SQL,
-    "shared_months": SHARED_MONTHS_SQL,
-    "like_for_like_counts": LIKE_FOR_LIKE_SQL,
-    "pivot_petitions": PIVOT_PETITIONS_SQL,
-    "match_employers": MATCH_EMPLOYERS_SQL,
-    "employer_outcomes": EMPLOYER_OUTCOMES_SQL,
-    "eligible_employers": ELIGIBLE_EMPLOYERS_SQL,
-    "employer_feed": EMPLOYER_FEED_SQL,
-    "wage_feed": WAGE_FEED_SQL,
-    "gold_employer_role_year": GOLD_EMPLOYER_ROLE_YEAR_SQL,
-    "rank_sponsors": SPONSOR_RANKING_SQL,
-}
-
-
-# ---------------------------------------------------------------- reports
-
-_LABEL_ROWS = """
-    ('data_analyst', 'Data Analyst', 'Data & Analytics'),
-    ('bi_analyst', 'BI Analyst / Engineer', 'Data & Analytics'),
-    ('data_engineer', 'Data Engineer', 'Data & Analytics'),
-    ('analytics_engineer', 'Analytics Engineer', 'Data & Analytics'),
-    ('data_scientist', 'Data Scientist', 'Data & Analytics'),
-    ('ai_engineer', 'AI Engineer / Scientist', 'AI & ML'),
-    ('ml_engineer', 'ML Engineer', 'AI & ML'),
-    ('cybersecurity', 'Cybersecurity', 'Security'),
-    ('cloud_engineer', 'Cloud Engineer / Architect', 'Cloud & DevOps'),
-    ('devops_engineer', 'DevOps / SRE / Platform', 'Cloud & DevOps')"""
-
-_REPORTS = (
-    "\nlabels(role_family, role, role_group) AS (VALUES" + _LABEL_ROWS + "),"
-    "\nlabels12(role_family, role, role_group) AS (VALUES" + _LABEL_ROWS + ","
-    "\n    ('software_engineer', 'Software Engineer', 'Comparison'),"
-    "\n    ('business_analyst', 'Business Analyst', 'Comparison')),"
-    + """
-state_role_year AS (
-    SELECT fiscal_year, worksite_state AS state, role_family, count(*) AS certified_applications,
-        count(DISTINCT employer_key) AS employers,
-        round(quantile_cont(annual_wage, 0.5) FILTER (WHERE is_wage_valid AND is_full_time)) AS median_wage
-    FROM ch WHERE worksite_state IS NOT NULL GROUP BY ALL
-),
-esry AS (
-    SELECT e.display_name AS employer, c.fiscal_year, c.role_family, c.worksite_state,
-        count(*) AS certified_applications,
-        round(quantile_cont(c.annual_wage, 0.5) FILTER (WHERE c.is_wage_valid AND c.is_full_time)) AS median_wage
-    FROM ch c JOIN employers e USING (employer_key)
-    WHERE c.worksite_state IS NOT NULL GROUP BY ALL
-),
-sponsors AS (
-    SELECT r.employer_key, r.display_name AS employer, r.hq_state, r.fiscal_year, l.role, l.role_group,
-        r.certified_applications, r.entry_level, r.new_employment AS new_hires,
-        round(r.median_wage) AS median_wage,
-        o.new_employment_approved AS uscis_new_approved, o.new_employment_denied AS uscis_new_denied,
-        CAST(rank() OVER (PARTITION BY r.fiscal_year, r.role_family
-                          ORDER BY r.certified_applications DESC, r.display_name) AS INTEGER) AS rank_in_role
-    FROM employer_role_year r
-    JOIN labels l USING (role_family)
-    LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year
-),
-states AS (
-    SELECT s.fiscal_year, s.role_family, l.role, l.role_group, s.state, s.certified_applications, s.median_wage,
-        CAST(rank() OVER (PARTITION BY s.fiscal_year, s.role_family
-                          ORDER BY s.certified_applications DESC, s.state) AS INTEGER) AS rank_in_role
-    FROM state_role_year s JOIN labels l USING (role_family)
-),
-feed AS (
-    SELECT r.employer_key, r.display_name AS name, r.hq_state AS hq, r.fiscal_year AS fy, r.role_family AS role,
-        r.certified_applications AS apps, r.entry_level AS entry, r.new_employment AS new_hires,
-        round(r.median_wage) AS median_wage,
-        o.new_employment_approved AS uscis_new_ok, o.new_employment_denied AS uscis_new_denied
-    FROM employer_role_year r
-    LEFT JOIN outcomes o ON o.employer_key = r.employer_key AND o.fiscal_year = r.fiscal_year
-    WHERE r.role_family IN {dash}
-      AND r.employer_key IN (
-          SELECT employer_key FROM employer_role_year WHERE role_family IN {dash}
-          GROUP BY employer_key HAVING sum(certified_applications) >= 3)
-),
-lfl AS (
-    SELECT s.fiscal_year, c.role_family,
-        count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year - 1) AS prior,
-        count(*) FILTER (WHERE c.fiscal_year = s.fiscal_year) AS current
-    FROM shared s CROSS JOIN UNNEST(s.months) AS u(m)
-    JOIN ch c ON month(c.decision_date) = u.m
-    WHERE c.role_family IN {trend}
-    GROUP BY s.fiscal_year, c.role_family
-),
-periods AS (
-    SELECT c.fiscal_year,
-        CASE WHEN c.is_complete THEN 'FY' || c.fiscal_year
-             ELSE 'FY' || c.fiscal_year || ' (' || strftime(c.first_decision, '%b') || '–'
-                  || strftime(c.last_decision, '%b') || ' only)' END AS coverage_label,
-        CASE WHEN s.months IS NULL THEN NULL
-             WHEN len(s.months) = 12 THEN 'FY' || c.fiscal_year || ' vs FY' || (c.fiscal_year - 1) || ' (full year)'
-             ELSE 'FY' || c.fiscal_year || ' vs FY' || (c.fiscal_year - 1) || ' (same ' || len(s.months)
-                  || ' months)' END AS comparison_label
-    FROM coverage c LEFT JOIN shared s USING (fiscal_year)
-),
-recent AS (SELECT * FROM ch WHERE fiscal_year >= (SELECT max(fiscal_year) FROM coverage) - 1),
-sector_counts AS (
-    SELECT employer_key, naics_sector, count(*) AS n FROM recent WHERE naics_sector IS NOT NULL GROUP BY ALL
-),
-sector_mode AS (
-    SELECT employer_key, naics_sector FROM (
-        SELECT *, row_number() OVER (PARTITION BY employer_key ORDER BY n DESC, naics_sector) AS rn
-        FROM sector_counts) WHERE rn = 1
-),
-activity AS (
-    SELECT r.employer_key, count(*) AS filings_all,
-        count(*) FILTER (WHERE role_family IN ('data_analyst', 'bi_analyst')) AS filings_analyst,
-        count(*) FILTER (WHERE role_family IN ('data_scientist', 'ml_engineer')) AS filings_data_science,
-        count(*) FILTER (WHERE role_family IN ('ai_engineer')) AS filings_ai,
-        count(*) FILTER (WHERE role_family IN ('data_engineer', 'analytics_engineer')) AS filings_data_engineering,
-        count(*) FILTER (WHERE role_family IN ('software_engineer')) AS filings_software,
-        count(DISTINCT date_trunc('month', decision_date)) AS active_months,
-        count(*) FILTER (WHERE is_new_employment AND fiscal_year = (SELECT max(fiscal_year) FROM recent))
-            AS new_hires_latest_fy,
-        ((2000 * count(*) FILTER (WHERE is_new_employment) + count(*)) // (2 * count(*))) / 1000.0
-            AS new_hire_share,
-        round(quantile_cont(annual_wage, 0.5) FILTER (WHERE is_data_role AND is_wage_valid)) AS median_wage_data,
-        max(decision_date) AS last_filing,
-        bool_or(is_willful_violator) AS willful_violator,
-        any_value(m.naics_sector) AS naics_sector,
-        string_agg(DISTINCT worksite_state, ',' ORDER BY worksite_state) AS worksite_states
-    FROM recent r LEFT JOIN sector_mode m ON m.employer_key IS NOT DISTINCT FROM r.employer_key
-    GROUP BY r.employer_key HAVING count(*) >= 3
-)""".replace("{dash}", _DASHBOARD).replace("{trend}", _TREND_ROLES)
-)
-
-_WITH_REPORTS = _PETITIONS + "," + _WAGE_CELLS + "," + _MONTHS + "," + _REPORTS
-
-
-def _report(select: str) -> str:
-    return _with(select, _WITH_REPORTS)
-
-
-_CAP_EXEMPT = "(universit|college|institute|hospital|medical cent|health system|research|foundation)"
-
-REPORT_SQL: dict[str, str] = {
-    "rank_states": _report("SELECT * FROM states"),
-    "top_states": _report("SELECT * FROM states WHERE rank_in_role <= 15"),
-    "top_sponsors": _report("SELECT * FROM sponsors WHERE rank_in_role <= 15"),
-    "state_feed": _report(f"""
-        SELECT fiscal_year, state, role_family, certified_applications AS apps, median_wage FROM state_role_year
-        WHERE role_family IN {_DASHBOARD} AND certified_applications >= 5"""),
-    "role_kpis": _report(f"""
-        SELECT t.fiscal_year, t.role_family, t.certified AS filings, t.employers,
-            round(w.p25_wage) AS p25, round(w.median_wage) AS p50, round(w.p75_wage) AS p75,
-            CASE WHEN g.prior > 0 THEN (g.current / g.prior - 1) * 100 END AS pct_change
-        FROM (SELECT fiscal_year, role_family, count(*) AS certified, count(DISTINCT employer_key) AS employers
-              FROM ch WHERE role_family IN {_DASHBOARD} GROUP BY ALL) t
-        LEFT JOIN wage_distribution w ON w.fiscal_year = t.fiscal_year AND w.role_family = t.role_family
-             AND w.wage_level = 'ALL' AND w.worksite_state = 'ALL' AND w.applications >= 10
-        LEFT JOIN lfl g ON g.fiscal_year = t.fiscal_year AND g.role_family = t.role_family"""),
-    "wage_ladder": _report("""
-        SELECT w.fiscal_year, l.role, l.role_group, w.wage_level, w.applications,
-            round(w.p10_wage) AS p10_wage, round(w.p25_wage) AS p25_wage, round(w.median_wage) AS median_wage,
-            round(w.p75_wage) AS p75_wage, round(w.p90_wage) AS p90_wage
-        FROM wage_distribution w JOIN labels l USING (role_family)
-        WHERE w.worksite_state = 'ALL' AND w.wage_level IN ('I', 'II', 'III', 'IV', 'ALL')"""),
-    "period_labels": _report("SELECT * FROM periods"),
-    "role_growth": _report("""
-        SELECT g.fiscal_year, p.comparison_label AS comparison, l.role, l.role_group, g.prior AS prior_year,
-            g.current AS this_year, CASE WHEN g.prior > 0 THEN g.current / g.prior - 1 END AS pct_change,
-            CASE WHEN g.prior > 0 AND g.current / g.prior - 1 >= 0 THEN 'Growing' ELSE 'Shrinking' END AS trend
-        FROM lfl g JOIN labels12 l USING (role_family) LEFT JOIN periods p USING (fiscal_year)"""),
-    "denial_rates": _report("""
-        SELECT employer_key, fy, role,
-            CASE WHEN uscis_new_ok IS NOT NULL THEN uscis_new_ok + coalesce(uscis_new_denied, 0) END AS decisions,
-            CASE WHEN uscis_new_ok + coalesce(uscis_new_denied, 0) >= 10
-                 THEN 100.0 * coalesce(uscis_new_denied, 0) / (uscis_new_ok + coalesce(uscis_new_denied, 0))
-            END AS denial_pct
-        FROM feed"""),
-    "search_sponsors": _report("""
-        SELECT CAST(row_number() OVER (ORDER BY apps DESC, name ASC NULLS FIRST, hq ASC NULLS FIRST) AS INTEGER)
-                AS position,
-            name, hq, apps, entry, new_hires, median_wage, uscis_new_ok, uscis_new_denied,
-            count(*) OVER () AS total_matched
-        FROM feed
-        WHERE fy = (SELECT default_fiscal_year FROM default_year) AND role = 'data_analyst'
-          AND contains(lower(name), lower(trim(' labs ')))
-        ORDER BY apps DESC, name ASC NULLS FIRST, hq ASC NULLS FIRST
-        LIMIT 25"""),
-    "recent_filings": _report("SELECT case_number, fiscal_year FROM recent"),
-    "sponsor_activity": _report("SELECT * FROM activity"),
-    "sponsor_scorecard": _report(f"""
-        SELECT a.employer_key, e.display_name AS employer, a.filings_all, a.filings_analyst, a.filings_data_science,
-            a.filings_ai, a.filings_data_engineering, a.filings_software, a.active_months, a.new_hires_latest_fy,
-            a.new_hire_share, a.median_wage_data, a.last_filing, a.naics_sector,
-            (SELECT count(DISTINCT date_trunc('month', decision_date)) FROM recent) AS months_covered,
-            CAST(coalesce(u.ok, 0) AS BIGINT) AS uscis_new_approved,
-            CAST(coalesce(u.denied, 0) AS BIGINT) AS uscis_new_denied,
-            regexp_matches(lower(e.display_name), '{_CAP_EXEMPT}') OR a.naics_sector = '61' AS possibly_cap_exempt
-        FROM activity a JOIN employers e USING (employer_key)
-        LEFT JOIN (SELECT employer_key, sum(new_employment_approved) AS ok, sum(new_employment_denied) AS denied
-                   FROM outcomes WHERE fiscal_year = (SELECT newest_complete_fiscal_year FROM default_year)
-                   GROUP BY employer_key) u USING (employer_key)
-        WHERE a.willful_violator = false"""),
-    "cap_exempt_flags": _report(f"""
-        SELECT employer_name, naics_sector,
-            regexp_matches(lower(employer_name), '{_CAP_EXEMPT}') OR naics_sector = '61' AS possibly_cap_exempt
-        FROM (SELECT DISTINCT employer_name, naics_sector FROM fact WHERE employer_name IS NOT NULL)"""),
-    "gold_employer_approvals": _report("""
-        SELECT e.display_name AS employer, e.hq_state, o.fiscal_year, o.match_type, o.new_employment_approved,
-            o.new_employment_denied, o.change_of_employer_approved, o.change_of_employer_denied,
-            o.continuation_approved, o.continuation_denied, o.total_approved, o.total_denied,
-            CASE WHEN o.new_employment_approved + o.new_employment_denied > 0
-                 THEN ((20000 * o.new_employment_denied + o.new_employment_approved + o.new_employment_denied)
-                       // (2 * (o.new_employment_approved + o.new_employment_denied))) / 10000.0
-            END AS new_employment_denial_rate,
-            CASE WHEN o.total_approved + o.total_denied > 0
-                 THEN ((20000 * o.total_denied + o.total_approved + o.total_denied)
-                       // (2 * (o.total_approved + o.total_denied))) / 10000.0
-            END AS total_denial_rate
-        FROM outcomes o JOIN employers e USING (employer_key)"""),
-    "big_sponsor_denials": _report(f"""
-        SELECT a.employer, a.applications, d.decisions,
-            ((2000 * d.denied + d.decisions) // (2 * d.decisions)) / 10.0 AS denial_pct
-        FROM (SELECT display_name AS employer, sum(certified_applications) AS applications
-              FROM employer_role_year
-              WHERE fiscal_year = (SELECT default_fiscal_year FROM default_year) AND role_family IN {_DASHBOARD}
-              GROUP BY 1 HAVING sum(certified_applications) >= 50) a
-        JOIN (SELECT e.display_name AS employer, sum(o.new_employment_denied) AS denied,
-                  CAST(sum(o.new_employment_approved) + sum(o.new_employment_denied) AS BIGINT) AS decisions
-              FROM outcomes o JOIN employers e USING (employer_key)
-              WHERE o.fiscal_year = (SELECT default_fiscal_year FROM default_year)
-              GROUP BY 1) d USING (employer)
-        WHERE d.decisions >= 20
-        ORDER BY denial_pct DESC, a.employer
-        LIMIT 25"""),
-    "sponsors_in_state": _report("""
-        SELECT CAST(row_number() OVER (ORDER BY certified_applications DESC, employer) AS INTEGER) AS position,
-            employer, certified_applications, median_wage
-        FROM esry
-        WHERE role_family = 'data_engineer' AND worksite_state = 'TX'
-          AND fiscal_year = (SELECT default_fiscal_year FROM default_year)
-        ORDER BY certified_applications DESC, employer
-        LIMIT 25"""),
-    "wage_lookup": _report("""
-        SELECT fiscal_year, role_family, wage_level, worksite_state, applications,
-            round(p10_wage) AS p10_wage, round(p25_wage) AS p25_wage, round(median_wage) AS median_wage,
-            round(p75_wage) AS p75_wage, round(p90_wage) AS p90_wage
-        FROM wage_distribution
-        WHERE role_family = 'data_engineer' AND wage_level = 'II' AND worksite_state = 'CA'
-          AND fiscal_year = (SELECT default_fiscal_year FROM default_year)"""),
-    "state_growth": _report("""
-        SELECT CAST(row_number() OVER (ORDER BY national DESC, pct_change DESC NULLS LAST, state) AS INTEGER)
-                AS position, state, prior, current, pct_change
-        FROM (
-            SELECT CASE WHEN national = 1 THEN 'ALL' ELSE worksite_state END AS state, national, prior, current,
-                sign(current - prior) * ((2000 * abs(current - prior) + prior) // (2 * prior)) / 10.0 AS pct_change
-            FROM (
-                SELECT worksite_state, grouping(worksite_state) AS national,
-                    count(*) FILTER (WHERE fiscal_year = y - 1) AS prior,
-                    count(*) FILTER (WHERE fiscal_year = y) AS current
-                FROM (SELECT c.*, (SELECT max(fiscal_year) FROM shared) AS y FROM ch c) c
-                WHERE role_family = 'data_analyst' AND fiscal_year BETWEEN y - 1 AND y
-                  AND list_contains((SELECT months FROM shared WHERE fiscal_year = y), month(decision_date))
-                GROUP BY GROUPING SETS ((worksite_state), ())
-            )
-            WHERE (national = 1 OR worksite_state IS NOT NULL) AND prior >= 20
-        )"""),
+    "upsert_latest_cases_stream": LATEST_RELEASE_SQL,
     "parse_measures": """
         SELECT measure_name,
             regexp_replace(lower(regexp_replace(regexp_replace(measure_name,
@@ -787,179 +227,3 @@ REPORT_SQL: dict[str, str] = {
                  WHEN ends_with(measure_name, ' Denial') THEN 'denial' END AS decision
         FROM (SELECT DISTINCT measure_name FROM uscis_petitions WHERE measure_name IS NOT NULL)""",
 }
-
-REFERENCE_SQL.update(REPORT_SQL)
-
-
-# ---------------------------------------------------------------- data checks
-
-_CHECK_TABLES = {
-    "bronze_filings": "lca_filings", "bronze_petitions": "uscis_petitions", "staged_petitions": "petitions",
-    "fact": "fact", "employers": "employers", "coverage": "coverage", "employer_role_year": "employer_role_year",
-    "role_wages": "wage_distribution", "outcomes": "outcomes", "rules": "role_rules",
-}
-
-
-def _q(values) -> str:
-    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
-
-
-def _not_null_parts(uses) -> list[str]:
-    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures "
-            f"FROM {_CHECK_TABLES[t]}" for t, c in uses]
-
-
-def _unique_parts(uses) -> list[str]:
-    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, (SELECT count(*) FROM (SELECT {c} FROM "
-            f"{_CHECK_TABLES[t]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
-            for t, c in uses]
-
-
-def _combination_parts(uses) -> list[str]:
-    return [f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS columns, (SELECT count(*) FROM (SELECT 1 FROM "
-            f"{_CHECK_TABLES[t]} GROUP BY {', '.join(cols)} HAVING count(*) > 1)) AS failures" for t, cols in uses]
-
-
-def _accepted_parts(uses) -> list[str]:
-    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
-            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_q(values)}) AS failures "
-            f"FROM {_CHECK_TABLES[t]}" for t, c, values in uses]
-
-
-_RELATIONSHIP_PARTS = [
-    "SELECT 'fact' AS table_name, 'role_family' AS column_name, count(*) AS failures FROM fact "
-    "WHERE role_family IS NOT NULL AND role_family <> 'other' "
-    "AND role_family NOT IN (SELECT role_family FROM role_rules WHERE role_family IS NOT NULL)",
-    "SELECT 'outcomes' AS table_name, 'employer_key' AS column_name, count(*) AS failures FROM outcomes "
-    "WHERE employer_key IS NOT NULL AND employer_key NOT IN (SELECT employer_key FROM employers)",
-]
-
-_SINGULAR = {
-    "check_invalid_wage_share": """
-        SELECT invalid_share FROM (
-            SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT is_wage_valid) / count(*) END
-                AS invalid_share FROM ch)
-        WHERE invalid_share > 0.01""",
-    "check_case_conservation": f"""
-        SELECT bronze_cases, fact_cases FROM (
-            SELECT (SELECT count(DISTINCT case_number) FROM lca_filings WHERE {_day('decision_date')} IS NOT NULL)
-                AS bronze_cases,
-                (SELECT count(*) FROM fact) AS fact_cases)
-        WHERE bronze_cases <> fact_cases""",
-    "check_match_rate": """
-        SELECT fiscal_year, approved, matched, matched / approved AS match_share FROM (
-            SELECT fiscal_year, CAST(sum(total_approved) AS BIGINT) AS approved,
-                CAST(sum(total_approved) FILTER (WHERE match_type = 'name_and_tax_id') AS BIGINT) AS matched
-            FROM matched GROUP BY fiscal_year)
-        WHERE approved >= 10000 AND matched / approved < 0.85""",
-}
-
-
-def _union(parts: list[str]) -> str:
-    return "\nUNION ALL\n".join(parts)
-
-
-def _with_check_tables(select: str) -> str:
-    return _with(select, _PETITIONS + "," + _WAGE_CELLS)
-
-
-def _build_check_sql() -> dict[str, str]:
-    from visaledger.operators import quality
-
-    suite = [
-        f"SELECT 'not_null:' || table_name || '.' || column_name AS check_name, failures FROM "
-        f"({_union(_not_null_parts(quality.NOT_NULL_USES))})",
-        f"SELECT 'unique:' || table_name || '.' || column_name, failures FROM "
-        f"({_union(_unique_parts(quality.UNIQUE_USES))})",
-        f"SELECT 'unique_combination:' || table_name, failures FROM "
-        f"({_union(_combination_parts(quality.UNIQUE_COMBINATION_USES))})",
-        f"SELECT 'accepted_values:' || table_name || '.' || column_name, failures FROM "
-        f"({_union(_accepted_parts(quality.ACCEPTED_VALUES_USES))})",
-        f"SELECT 'relationships:' || table_name || '.' || column_name, failures FROM "
-        f"({_union(_RELATIONSHIP_PARTS)})",
-    ] + [f"SELECT '{name}', count(*) FROM ({sql})" for name, sql in _SINGULAR.items()]
-    return {
-        "check_not_null": _with_check_tables(
-            f"SELECT * FROM ({_union(_not_null_parts(quality.NOT_NULL_USES))}) WHERE failures > 0"),
-        "check_unique": _with_check_tables(
-            f"SELECT * FROM ({_union(_unique_parts(quality.UNIQUE_USES))}) WHERE failures > 0"),
-        "check_unique_combination": _with_check_tables(
-            f"SELECT * FROM ({_union(_combination_parts(quality.UNIQUE_COMBINATION_USES))}) WHERE failures > 0"),
-        "check_accepted_values": _with_check_tables(
-            f"SELECT * FROM ({_union(_accepted_parts(quality.ACCEPTED_VALUES_USES))}) WHERE failures > 0"),
-        "check_relationships": _with_check_tables(f"SELECT * FROM ({_union(_RELATIONSHIP_PARTS)}) WHERE failures > 0"),
-        **{name: _with_check_tables(sql) for name, sql in _SINGULAR.items()},
-        "data_quality_suite": _with_check_tables(
-            f"SELECT check_name, failures FROM ({_union(suite)}) AS s(check_name, failures) WHERE failures > 0"),
-    }
-
-
-CHECK_SQL = _build_check_sql()
-
-# Row counts of the tables one build writes and of the six gold tables.
-BUILD_COUNTS_SQL = _with("""
-SELECT 'fact' AS table_name, (SELECT count(*) FROM fact) AS rows
-UNION ALL SELECT 'employers', (SELECT count(*) FROM employers)
-UNION ALL SELECT 'coverage', (SELECT count(*) FROM coverage)
-UNION ALL SELECT 'employer_role_year', (SELECT count(*) FROM employer_role_year)
-UNION ALL SELECT 'role_wages', (SELECT count(*) FROM wage_distribution)
-UNION ALL SELECT 'petitions_matched', (SELECT count(*) FROM matched)
-UNION ALL SELECT 'employer_outcomes', (SELECT count(*) FROM outcomes)""", _PETITIONS + "," + _WAGE_CELLS)
-
-GOLD_COUNTS_SQL = _report("""
-SELECT 'employer_role_year' AS table_name, (SELECT count(*) FROM employer_role_year) AS rows
-UNION ALL SELECT 'employer_state_role_year', (SELECT count(*) FROM esry)
-UNION ALL SELECT 'employer_approvals', (SELECT count(*) FROM outcomes JOIN employers USING (employer_key))
-UNION ALL SELECT 'role_wages', (SELECT count(*) FROM wage_distribution)
-UNION ALL SELECT 'state_role_year', (SELECT count(*) FROM state_role_year)
-UNION ALL SELECT 'coverage', (SELECT count(*) FROM coverage)""")
-
-REFERENCE_SQL.update(CHECK_SQL)
-REFERENCE_SQL["build_warehouse"] = BUILD_COUNTS_SQL
-REFERENCE_SQL["export_gold_tables"] = GOLD_COUNTS_SQL
-REFERENCE_SQL["upsert_latest_cases_stream"] = LATEST_RELEASE_SQL
-
-# Row counts of the web report feeds and of the workbook extracts.
-FEED_COUNTS_SQL = _report(f"""
-SELECT 'coverage' AS feed, (SELECT count(*) FROM coverage) AS rows
-UNION ALL SELECT 'totals', (SELECT count(*) FROM (SELECT DISTINCT fiscal_year, role_family FROM ch
-                                                  WHERE role_family IN {_DASHBOARD}))
-UNION ALL SELECT 'sources', (SELECT count(*) FROM ingest_manifest)
-UNION ALL SELECT 'trend', (SELECT count(*) FROM lfl)
-UNION ALL SELECT 'wages', (SELECT count(*) FROM wage_distribution
-                           WHERE role_family IN {_DASHBOARD} AND applications >= 10)
-UNION ALL SELECT 'employers', (SELECT count(*) FROM feed)
-UNION ALL SELECT 'states', (SELECT count(*) FROM state_role_year
-                            WHERE role_family IN {_DASHBOARD} AND certified_applications >= 5)""")
-
-EXTRACT_COUNTS_SQL = _report("""
-SELECT 'sponsors' AS extract, (SELECT count(*) FROM sponsors) AS rows
-UNION ALL SELECT 'wages', (SELECT count(*) FROM wage_distribution JOIN labels USING (role_family)
-                           WHERE worksite_state = 'ALL' AND wage_level IN ('I', 'II', 'III', 'IV', 'ALL'))
-UNION ALL SELECT 'states', (SELECT count(*) FROM states)
-UNION ALL SELECT 'growth', (SELECT count(*) FROM lfl JOIN labels12 USING (role_family))""")
-
-REFERENCE_SQL["export_report_feeds"] = FEED_COUNTS_SQL
-REFERENCE_SQL["export_workbook_extracts"] = EXTRACT_COUNTS_SQL
-
-# Added reports: the workbook's denial rates and the prevailing-wage premium.
-REFERENCE_SQL["workbook_denial_rates"] = _report("""
-SELECT employer_key, fiscal_year, role, rank_in_role,
-    CASE WHEN uscis_new_approved IS NOT NULL THEN uscis_new_approved + coalesce(uscis_new_denied, 0) END
-        AS decisions,
-    CASE WHEN uscis_new_approved + coalesce(uscis_new_denied, 0) >= 20
-         THEN 100.0 * coalesce(uscis_new_denied, 0) / (uscis_new_approved + coalesce(uscis_new_denied, 0))
-    END AS denial_pct
-FROM sponsors WHERE rank_in_role <= 25""")
-
-REFERENCE_SQL["prevailing_wage_premium"] = _report("""
-SELECT fiscal_year, role_family, wage_level, count(*) AS applications,
-    quantile_cont(annual_wage / annual_prevailing_wage - 1, 0.5) AS median_premium,
-    ((20000 * count(*) FILTER (WHERE annual_wage > annual_prevailing_wage) + count(*)) // (2 * count(*))) / 10000.0
-        AS above_prevailing_share
-FROM (SELECT fiscal_year, role_family, coalesce(wage_level, 'Unknown') AS wage_level, annual_wage,
-             annual_prevailing_wage
-      FROM pay WHERE annual_prevailing_wage > 0)
-GROUP BY GROUPING SETS ((fiscal_year, role_family, wage_level), (fiscal_year, role_family))
-""").replace("SELECT fiscal_year, role_family, wage_level, count(*) AS applications",
-             "SELECT fiscal_year, role_family, coalesce(wage_level, 'ALL') AS wage_level, count(*) AS applications")

@@ -14,6 +14,7 @@ import json
 import os
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,11 +92,11 @@ def require_query(sql: str) -> str:
     """Accept one SELECT / WITH / VALUES / TABLE statement (an optional trailing `;`), else raise.
 
     `spark.sql` runs commands such as DROP or INSERT as soon as it is called,
-    so a question is checked before it reaches Spark. This is a coarse
-    read-only gate for trusted callers, not a full SQL validator.
+    so a question must start like a query; `ask_gold` then runs it as a subquery,
+    where Spark's parser admits neither commands nor a second statement.
     """
     body = sql.strip().rstrip(";")
-    if ";" in body or not _QUERY_START.match(body):
+    if not _QUERY_START.match(body):
         raise ValueError("only a single read-only query (SELECT, WITH, VALUES or TABLE) is allowed")
     return body
 
@@ -109,7 +110,15 @@ def ask_gold(spark: SparkSession, sql: str, max_rows: int = ASK_MAX_ROWS,
     limit is pushed into the plan (max_rows + 1 rows are taken), so only a
     capped result ever reaches the driver.
     """
-    result = spark.sql(require_query(sql))
+    body = require_query(sql)
+    files = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")  # no reading of files by path
+    try:
+        result = spark.sql(f"SELECT * FROM (\n{body}\n) AS question")
+    except ParseException as error:
+        raise ValueError("only a single read-only query (SELECT, WITH, VALUES or TABLE) is allowed") from error
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", files)
     floats = {f.name for f in result.schema.fields if f.dataType.typeName() in ("double", "float")}
     shaped = result.select(*[F.round(F.col(c), places).alias(c) if c in floats else F.col(c) for c in result.columns])
     rows = shaped.limit(max_rows + 1).collect()

@@ -21,7 +21,7 @@ from visaledger.plans.ingest_jobs import IngestInterrupted, Lake
 from visaledger.schemas import MANIFEST_SCHEMA
 from visaledger.session import new_run_folder
 from visaledger.sources import petition_csv, releases, workbook
-from visaledger.sources.bronze import read_filings, read_petitions, read_table, spread
+from visaledger.sources.bronze import read_filings, read_petitions, read_table
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +99,8 @@ def adopt_current_lake(spark: SparkSession, tables_dir: str, filings: bool = Tru
     lake = Lake(new_run_folder(spark, "lake"))
     return ingest_jobs.seed_lake(
         spark, lake,
-        spread(read_filings(spark, tables_dir)) if filings else None,
-        spread(read_petitions(spark, tables_dir)) if petitions else None,
+        read_filings(spark, tables_dir) if filings else None,
+        read_petitions(spark, tables_dir) if petitions else None,
         _manifest(spark, tables_dir),
     )
 

@@ -63,10 +63,10 @@ class Warehouse:
     # ------------------------------------------------------------ lazy stages
 
     def staged_filings(self) -> DataFrame:
-        return staging.stage_filings(bronze.spread(self.bronze_filings()))
+        return staging.stage_filings(self.bronze_filings())
 
     def staged_petitions(self) -> DataFrame:
-        return staging.stage_petitions(bronze.spread(self.bronze_petitions()))
+        return staging.stage_petitions(self.bronze_petitions())
 
     # ------------------------------------------------------------ materialised
 
@@ -88,7 +88,7 @@ class Warehouse:
     def latest(self) -> DataFrame:
         """The newest staged row of every case (also those without a decision date), written once."""
         def build() -> DataFrame:
-            staged = staging.stage_filings(bronze.spread(self.bronze_filings(), "case_number"))
+            staged = staging.stage_filings(self.bronze_filings())
             return cases.latest_release(staged)
         return self._materialize("latest", build)
 

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from visaledger.schemas import FILING_COLUMNS, FILING_LINEAGE, PETITION_COLUMNS
 
-# Upper bound on the rule table; it is configuration that the driver folds into one expression.
-MAX_RULES = 1_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table in a folder (a file `<name>.parquet` or a directory)."""
@@ -40,31 +37,21 @@ def read_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame) -> list[tuple[int, str, str, bool]]:
-    """Bring the (small) rule table to the driver, ordered by priority, checking its size."""
-    rows = rules.orderBy("priority").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    """Bring the rule table, which is configuration, to the driver in order of priority."""
+    rows = rules.orderBy("priority").collect()
     return [(int(r["priority"]), r["role_family"], r["pattern"], bool(r["is_data_role"])) for r in rows]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the cluster's file system (any Hadoop scheme)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Rebalance a scan that yields fewer tasks than the session has cores.
-
-    A few large, unsplittable files (one Parquet row group each) would leave
-    most cores idle during the CPU-heavy staging. Real bronze folders hold
-    many files and row groups, so there the scan already has more tasks than
-    cores and this adds nothing. With keys, rows are hash-partitioned on them,
-    so a following window or aggregate on the same keys needs no new shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df

@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 
 from visaledger.schemas import PETITION_HEADERS
 
-# Upper bound on fields in one export header line (header lines are file metadata).
-MAX_HEADER_FIELDS = 200
-
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def _field_count(csv_headers: DataFrame) -> int:
     widest = csv_headers.select(F.max(F.size(F.split("header", ",")))).first()[0]
-    if widest is None:
-        return 1
-    if widest > MAX_HEADER_FIELDS:
-        raise ValueError(f"an export header has more than {MAX_HEADER_FIELDS} fields")
-    return int(widest)
+    return int(widest or 1)
 
 
 def _parse(line: Column, width: int) -> Column:

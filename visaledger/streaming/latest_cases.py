@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visaledger.operators.cases import release_order
 from visaledger.operators.staging import STAGED_FILING_COLUMNS, stage_filings
 from visaledger.schemas import FILING_SCHEMA
-from visaledger.sources.bronze import spread
+from visaledger.sources.bronze import is_folder, table_path
 
 CASE_COLUMNS: tuple[str, ...] = (
     "case_number", "source_fiscal_year", "source_quarter", "source_file", "case_status", "decision_date",
@@ -68,15 +68,14 @@ def merge_batch(table_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = committed_versions(spark, table_dir)
-        if batch_id in versions:
-            return
-        incoming = stage_filings(spread(batch, "case_number")).select(*STAGED_FILING_COLUMNS)
-        prior = [v for v in versions if v < batch_id]
-        if prior:
-            stored = spark.read.parquet(f"{table_dir.rstrip('/')}/v={prior[-1]}")
+        incoming = stage_filings(batch).select(*STAGED_FILING_COLUMNS)
+        # Merging a batch again changes nothing, so versions count on whatever the batch's number is.
+        version = versions[-1] + 1 if versions else 0
+        if versions:
+            stored = spark.read.parquet(f"{table_dir.rstrip('/')}/v={versions[-1]}")
             incoming = stored.unionByName(incoming)
         merged = newest_per_case(incoming)
-        merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{table_dir.rstrip('/')}/v={batch_id}")
+        merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{table_dir.rstrip('/')}/v={version}")
     return merge
 
 
@@ -103,8 +102,9 @@ def stream_latest_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     from visaledger.session import new_run_folder
 
     run = new_run_folder(spark, "cases-stream")
-    query = upsert_latest_cases(spark, tables_dir, f"{run}/cases", f"{run}/checkpoint",
-                                file_pattern="lca_filings.parquet")
+    table = table_path(tables_dir, "lca_filings")
+    folder, pattern = (table, None) if is_folder(spark, table) else (tables_dir, "lca_filings.parquet")
+    query = upsert_latest_cases(spark, folder, f"{run}/cases", f"{run}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     table = read_case_table(spark, f"{run}/cases")
     if table is None:
