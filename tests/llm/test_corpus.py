@@ -83,21 +83,43 @@ def test_components_of_a_chain(spark):
     assert found == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
 
 
-def test_repeated_passages_equal_byte_by_byte_search(spark, docs):
-    found = passages.cut_repeated_passages(docs.where("doc_id is not null"), keep=["doc_id"]).collect()
-    seen, wanted = set(), {}
-    for row in sorted(docs.where("doc_id is not null").distinct().collect(), key=lambda r: r.doc_id):
+def kept_by_search(rows) -> dict[int, bytes]:
+    """What stays of each text when every 100-byte string is looked up among all earlier ones."""
+    seen, kept = set(), {}
+    for row in sorted(rows, key=lambda r: r.doc_id):
         data = (row.text or "").encode()
         gone = [False] * len(data)
         for start in range(len(data) - 99):
             if data[start:start + 100] in seen:
                 gone[start:start + 100] = [True] * 100
             seen.add(data[start:start + 100])
-        wanted[row.doc_id] = bytes(b for b, g in zip(data, gone) if not g)
+        kept[row.doc_id] = bytes(b for b, g in zip(data, gone) if not g)
+    return kept
+
+
+def test_repeated_passages_equal_byte_by_byte_search(spark, docs):
+    found = passages.cut_repeated_passages(docs.where("doc_id is not null"), keep=["doc_id"]).collect()
+    wanted = kept_by_search(docs.where("doc_id is not null").distinct().collect())
     assert len(found) == 11
     assert all(bytes(r.kept) == wanted[r.doc_id] and r.n_removed == r.n_bytes - len(r.kept) for r in found)
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_passage_shared_by_most_texts_is_cut_everywhere_but_once(spark, partitions):
+    shared = [prose(100, 40), prose(101, 25)]
+    rows = [(i, prose(i, i % 9) + shared[i % 7 == 0][i % 3:] + prose(i % 50, 20), None, None, 0) for i in range(240)]
+    few = spark.createDataFrame(rows, SCHEMA).repartition(partitions, "doc_id")
+    found = passages.cut_repeated_passages(few, keep=["doc_id"]).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == kept_by_search(few.collect())
+
+
+def test_slices_send_few_rows_of_a_common_anchor():
+    kinds = np.arange(1000)
+    rows = (np.zeros(1000, dtype=np.int64), kinds // 2, kinds, np.ones(1000, dtype=np.int64))
+    sent = passages.settle_in_slice([rows]).to_pydict()
+    assert sent["open"].count(None) == 2 and sent["open"].count(True) == 498 and sent["open"].count(False) == 500
+
+
 def test_mix_takes_near_the_target(spark):
     rows = [(i, prose(i, 50 + i % 90), None, "abcd"[i % 4] if i % 7 else None, 0) for i in range(400)]
     found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32).toPandas()

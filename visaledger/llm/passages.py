@@ -9,6 +9,8 @@ Only a few positions need to be compared across documents. Of all 44-byte string
 neighbouring windows mostly share one. A stretch is the run of windows with one anchor; only stretches
 are shuffled. Buckets with one member end there. In the others, stretches that are equal as a whole
 are settled at once, and the windows of one stretch of each kind go on to the 100-byte buckets.
+What one slice of texts can settle alone is settled there, so a passage that millions of documents
+share sends at most two rows a slice to the task that holds its anchor.
 Identifiers have 64 bits; unequal strings share one with a chance of 2**-64.
 """
 
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -96,6 +99,35 @@ def own_places(data: bytes, places) -> tuple[np.ndarray, np.ndarray]:
     return places >> COUNT_BITS & (1 << START_BITS) - 1, places & (1 << COUNT_BITS) - 1
 
 
+def kinds_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rows (anchor, whole, doc, place) in that order: where each kind of stretch begins, whether its
+    anchor has a kind before it, and which rows repeat the first of their kind in another place.
+    """
+    new_anchor = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
+    new_kind = new_anchor | np.concatenate(([True], rows[1, 1:] != rows[1, :-1]))
+    kinds = np.flatnonzero(new_kind)
+    first = kinds[np.cumsum(new_kind) - 1]
+    return kinds, ~new_anchor[kinds], ~new_kind & (rows[2:] != rows[2:, first]).any(axis=0)
+
+
+def settle_in_slice(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Decide what one slice's stretches show by themselves; ``open`` is null for the others.
+
+    Repeats of a stretch in the slice are settled. Of an anchor with several kinds, the first two stay
+    undecided: they show every other slice that the anchor has several. Its further kinds are open.
+    """
+    rows = np.stack([np.concatenate(c) for c in zip(*found)])
+    rows = rows[:, np.lexsort(rows[::-1])]
+    kinds, another, settled = kinds_of(rows)
+    third = another & np.concatenate(([False], another[:-1]))
+    sent = np.concatenate((kinds[~third], kinds[third], np.flatnonzero(settled)))
+    undecided = np.arange(len(sent)) < len(kinds) - third.sum()
+    is_open = np.arange(len(sent)) < len(kinds)
+    anchor, whole = np.where(undecided, rows[:2, sent], 0)
+    return pa.RecordBatch.from_pydict({"anchor": anchor, "whole": whole, "doc": rows[2, sent], "place": rows[3, sent],
+                                       "open": pa.array(is_open, mask=undecided)})
+
+
 def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 2 << 20):
@@ -106,8 +138,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     rows += [(anchor, whole, np.full(len(first), doc), place_of(data, first, count))
                              for anchor, whole, first, count in stretches(np.frombuffer(data, dtype=np.uint8))]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 names=["anchor", "whole", "doc", "place"])
+                yield settle_in_slice(rows)
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +147,20 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A stretch equal to an earlier one is settled (``open`` false): all its windows are repeats. The
     first of each kind stays open when its anchor has several kinds. Other stretches are unique.
     Only the last kind seen is held between batches. A repeated row is the same text, not a repeat.
+    Stretches decided before pass through.
     """
     last = None  # the first stretch of the last kind seen, and whether it waits for a second kind
     waits = False
     for batch in batches:
+        undecided = pc.is_null(batch.column("open"))
+        yield batch.filter(pc.invert(undecided)).select(["doc", "place", "open"])
+        batch = batch.filter(undecided)
         if not batch.num_rows:
             continue
         rows = np.stack([batch.column(c).to_numpy() for c in ("anchor", "whole", "doc", "place")])
         if last is not None:
             rows = np.concatenate((last[:, None], rows), axis=1)
-        new_anchor = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
-        new_kind = new_anchor | np.concatenate(([True], rows[1, 1:] != rows[1, :-1]))
-        kinds = np.flatnonzero(new_kind)
-        first = kinds[np.cumsum(new_kind) - 1]
-        settled = ~new_kind & (rows[2:] != rows[2:, first]).any(axis=0)
-        another = ~new_anchor[kinds]
+        kinds, another, settled = kinds_of(rows)
         followed = np.concatenate((another[1:], [False]))
         is_open = another | followed
         if last is not None:  # the held stretch stands first again; if it does not wait, it was returned before
@@ -162,8 +192,7 @@ def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found.append((ids, ids, np.full(upto, doc), place_of(data, at[:upto], 1)))
                     at = at[upto:]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                                 names=["anchor", "whole", "doc", "place"])
+                yield settle_in_slice(found)
 
 
 def without_repeats(data: bytes, *places) -> tuple[bytes, int, int]:
@@ -203,10 +232,11 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str] | None = None, doc_id
     doc = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NULL_ID))
     texts = docs.select(*(F.col(f"`{c}`").alias(f"k_{i}") for i, c in enumerate(kept)),
                         doc.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    columns = "anchor bigint, whole bigint, doc bigint, place bigint"
+    columns = "anchor bigint, whole bigint, doc bigint, place bigint, open boolean"
+    task = F.when(F.col("open").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc", "place"))
 
     def settled(stretch: DataFrame) -> DataFrame:
-        return stretch.repartition("anchor").sortWithinPartitions("anchor", "whole", "doc", "place") \
+        return stretch.repartition(task).sortWithinPartitions("anchor", "whole", "doc", "place") \
             .mapInArrow(settle, "doc bigint, place bigint, open boolean")
 
     known = materialised(settled(texts.select("doc", "text").mapInArrow(find_stretches, columns)), "stretches")
