@@ -17,14 +17,14 @@ def _one(spark, expr, values, dtype="string"):
 
 def test_employer_key_examples(spark):
     names = [
-        "Smith & Co.", "Velquo Labs, L.L.C.", "Amazon.com Services LLC", "AMAZON.COM SERVICES LLC",
+        "Smith & Co.", "Velquo Labs, L.L.C.", "Zembari.com Services LLC", "ZEMBARI.COM SERVICES LLC",
         "Ernst & Young U.S. LLP", "ERNST AND YOUNG U S LLP", "Firm 7 & Sons, Inc.", "  Acme   Corp  ",
         "Straße GmbH", "Café Ltd", "LLC", "&", "", None, "Acme Inc Co Ltd.", "Beta P C", "Gamma Company Inc",
         "Delta Incorporated", "Coco Corp",
     ]
     keys = _one(spark, text.employer_key, names)
     assert keys == [
-        "SMITH AND", "VELQUO LABS", "AMAZON COM SERVICES", "AMAZON COM SERVICES",
+        "SMITH AND", "VELQUO LABS", "ZEMBARI COM SERVICES", "ZEMBARI COM SERVICES",
         "ERNST AND YOUNG U S", "ERNST AND YOUNG U S", "FIRM 7 AND SONS", "ACME",
         "STRA E GMBH", "CAF", "LLC", "AND", None, None, "ACME", "BETA", "GAMMA", "DELTA", "COCO",
     ]
@@ -83,6 +83,13 @@ def test_canonical_numbers(spark):
     assert got == ["85000", "120000", "88753.6", "0.1", "129250.00000000001", "0", "12345678.5", "N/A", None]
 
 
+def test_canonical_numbers_read_back_as_the_same_double(spark):
+    texts = ["1e-19", "0.0012345678901234567", "-2.5e-7", "0.00025", "1e20", "123456789012345678", "98765432.125"]
+    got = _one(spark, numbers.canonical_number_text, texts)
+    assert [float(g) for g in got] == [float(t) for t in texts] and not any("E" in g for g in got)
+    assert got[0] == "0.0000000000000000001" and got[4] == "100000000000000000000" and got[6] == "98765432.125"
+
+
 def test_annualize_and_validity(spark):
     df = spark.createDataFrame(
         [("100", "Year"), ("50", "Hour"), ("1000", "Month"), ("2000", "Bi-Weekly"), ("300", "Week"), ("100000", "year"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from visaledger.operators import marts, quality, reports
-from visaledger.plans.warehouse import Warehouse
+from visaledger.plans.warehouse import Warehouse, open_warehouse
 from visaledger.schemas import FILING_COLUMNS, FILING_SCHEMA, PETITION_COLUMNS, PETITION_SCHEMA
 
 
@@ -36,9 +36,9 @@ FILINGS = [
     # republished: the Q2 row wins
     filing("C-1", 2025, 1), filing("C-1", 2025, 2, case_status="Certified - Withdrawn"),
     # two spellings of one employer
-    filing("C-2", 2025, 2, employer_name="Amazon.com Services LLC", employer_fein="91-0000002"),
-    filing("C-3", 2025, 2, employer_name="AMAZON.COM SERVICES LLC", employer_fein="91-0000002"),
-    filing("C-3", 2025, 2, employer_name="AMAZON.COM SERVICES LLC", employer_fein="91-0000002"),  # exact repeat
+    filing("C-2", 2025, 2, employer_name="Zembari.com Services LLC", employer_fein="91-0000002"),
+    filing("C-3", 2025, 2, employer_name="ZEMBARI.COM SERVICES LLC", employer_fein="91-0000002"),
+    filing("C-3", 2025, 2, employer_name="ZEMBARI.COM SERVICES LLC", employer_fein="91-0000002"),  # exact repeat
     # wage typo is kept but flagged; hourly wage annualised
     filing("C-4", 2025, 2, wage_rate_of_pay_from="1111111111"),
     filing("C-5", 2025, 2, wage_rate_of_pay_from="50", wage_unit_of_pay="Hour"),
@@ -59,7 +59,7 @@ PETITIONS = [
     petition("ACME ANALYTICS, LLC", 2025, "New Employment Approval", "1204"),
     petition("ACME ANALYTICS, LLC", 2025, "New Employment Denial", "6"),
     petition("ERNST AND YOUNG U S LLP", 2025, "New Employment Approval", "10", tax="0123"),
-    petition("AMAZON COM SERVICES LLC", 2025, "Continuation Approval", "7", tax="9999"),
+    petition("ZEMBARI COM SERVICES LLC", 2025, "Continuation Approval", "7", tax="9999"),
     petition("UNLISTED CORP", 2025, "New Employment Approval", "3", tax="4444"),
     petition("ACME ANALYTICS, LLC", 2025, "New Employment approval", "N/A"),
 ]
@@ -90,8 +90,8 @@ def test_newest_release_wins_and_lost_dates_drop(wh):
 
 def test_name_variants_merge(wh):
     employers = _by(wh.employers(), "employer_key")
-    amazon = employers["AMAZON COM SERVICES"]
-    assert amazon["name_variants"] == 2 and amazon["total_applications"] == 2
+    zembari = employers["ZEMBARI COM SERVICES"]
+    assert zembari["name_variants"] == 2 and zembari["total_applications"] == 2
 
 
 def test_wages_flagged_not_dropped(wh):
@@ -104,14 +104,14 @@ def test_match_tiers_and_rates(wh):
     matched = {(r["employer_key"], r["tax_id_last4"]): r["match_type"] for r in wh.matched().collect()}
     assert matched[("ACME ANALYTICS", "0001")] == "name_and_tax_id"
     assert matched[("ERNST AND YOUNG U S", "0123")] == "name_and_tax_id"
-    assert matched[("AMAZON COM SERVICES", "9999")] == "name_only"
+    assert matched[("ZEMBARI COM SERVICES", "9999")] == "name_only"
     assert matched[("UNLISTED", "4444")] == "unmatched"
     outcomes = _by(wh.outcomes(), "employer_key")
     assert "UNLISTED" not in outcomes
     assert outcomes["ACME ANALYTICS"]["new_employment_denial_rate"] == pytest.approx(6 / 1210)
     # approvals without any denial row give a NULL rate
     assert outcomes["ERNST AND YOUNG U S"]["new_employment_denial_rate"] is None
-    assert outcomes["AMAZON COM SERVICES"]["new_employment_approved"] is None
+    assert outcomes["ZEMBARI COM SERVICES"]["new_employment_approved"] is None
 
 
 def test_wage_cells_and_rollups(wh):
@@ -159,3 +159,17 @@ def test_checks_catch_planted_faults(wh):
     broken = {**quality.build_tables(wh)}
     broken["fact"] = broken["fact"].unionByName(broken["fact"].limit(1))
     assert quality.check_unique(spark, broken).where(F.col("table_name") == "fact").first()["failures"] == 1
+
+
+def test_a_changed_release_inside_a_folder_opens_a_new_build(spark, tmp_path):
+    for name in ("uscis_petitions", "role_rules"):
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    filings = spark.read.parquet(f"{tables('sf0.001')}/lca_filings.parquet")
+    release = lambda year: f"{tmp_path}/lca_filings.parquet/source_fiscal_year={year}"
+    for year in (2024, 2025):
+        filings.where(F.col("source_fiscal_year") == year).drop("source_fiscal_year").write.parquet(release(year))
+    first = open_warehouse(spark, str(tmp_path))
+    before = first.latest().count()
+    assert open_warehouse(spark, str(tmp_path)) is first
+    filings.where("source_fiscal_year = 2026").drop("source_fiscal_year").write.mode("append").parquet(release(2025))
+    assert open_warehouse(spark, str(tmp_path)).latest().count() > before

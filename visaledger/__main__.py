@@ -1,9 +1,9 @@
 """Command line: run the jobs on demand or from a scheduler (cron, an orchestrator, spark-submit).
 
-    python -m visaledger build    --bronze DIR [--out DIR] [--landing DIR --only-if-changed]
+    python -m visaledger build    --bronze DIR [--lake DIR] [--out DIR] [--only-if-changed]
     python -m visaledger ingest   --landing DIR --lake DIR [--source lca|uscis|all] [--force]
-    python -m visaledger export   {gold,feeds,extracts,scorecard} --bronze DIR --out DIR
-    python -m visaledger discover --landing DIR --seen-out DIR
+    python -m visaledger export   {gold,feeds,extracts,scorecard} (--build DIR | --bronze DIR) --out DIR
+    python -m visaledger discover --landing DIR --seen-out DIR [--new-out DIR]
     python -m visaledger stream   --source DIR --table DIR --checkpoint DIR
 
 Folders may be any path Spark can read (local, HDFS, object stores). The
@@ -25,10 +25,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("build", help="build fact, dimension and marts, then run the data checks")
-    b.add_argument("--bronze", required=True)
-    b.add_argument("--out")
-    b.add_argument("--landing", help="folder with raw_files and ingest_manifest, for --only-if-changed")
-    b.add_argument("--only-if-changed", action="store_true")
+    b.add_argument("--bronze", required=True, help="folder with the bronze tables and the title rules")
+    b.add_argument("--lake", help="take filings and petitions from this ingested lake")
+    b.add_argument("--out", help="folder of the build, for exports to open")
+    b.add_argument("--only-if-changed", action="store_true",
+                   help="skip when the build in --out has used just the releases that --lake holds")
 
     i = sub.add_parser("ingest", help="ingest new or replaced releases into a bronze lake")
     i.add_argument("--landing", required=True)
@@ -38,12 +39,15 @@ def _parser() -> argparse.ArgumentParser:
 
     e = sub.add_parser("export", help="write gold tables, report feeds, workbook extracts or the scorecard")
     e.add_argument("what", choices=("gold", "feeds", "extracts", "scorecard"))
-    e.add_argument("--bronze", required=True)
+    source = e.add_mutually_exclusive_group(required=True)
+    source.add_argument("--build", help="finished build to read")
+    source.add_argument("--bronze", help="bronze folder, built anew for this export")
     e.add_argument("--out", required=True)
 
     d = sub.add_parser("discover", help="find release links not announced before")
     d.add_argument("--landing", required=True)
     d.add_argument("--seen-out", required=True)
+    d.add_argument("--new-out", help="also write the newly found release files as a table")
 
     s = sub.add_parser("stream", help="upsert the newest row per case from arriving release files")
     s.add_argument("--source", required=True)
@@ -58,19 +62,17 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     out: dict = {}
     if args.command == "build":
-        from visaledger.plans.warehouse import build_warehouse
-        from visaledger.sources import releases
-        from visaledger.sources.bronze import read_table
+        from visaledger.plans.ingest_jobs import Lake
+        from visaledger.plans.warehouse import build_warehouse, is_current
 
+        lake = Lake(args.lake) if args.lake else None
         if args.only_if_changed:
-            if not args.landing:
-                raise SystemExit("--only-if-changed needs --landing")
-            changes = releases.changed_sources(read_table(spark, args.landing, "raw_files"),
-                                               read_table(spark, args.landing, "ingest_manifest"))
-            if not releases.needs_rebuild(changes):
+            if not (lake and args.out):
+                raise SystemExit("--only-if-changed needs --lake and --out")
+            if is_current(spark, lake, args.out):
                 print(json.dumps({"rebuilt": False}))
                 return 0
-        tables, failures = build_warehouse(spark, args.bronze, args.out)
+        tables, failures = build_warehouse(spark, args.bronze, args.out, lake)
         out = {"tables": {r["table_name"]: r["rows"] for r in tables.collect()},
                "failing_checks": {r["check_name"]: r["failures"] for r in failures.collect()}}
     elif args.command == "ingest":
@@ -90,9 +92,9 @@ def main(argv: list[str] | None = None) -> int:
             out["uscis"] = {"processed": report.processed, "errors": report.errors}
     elif args.command == "export":
         from visaledger.plans import exports
-        from visaledger.plans.warehouse import open_warehouse
+        from visaledger.plans.warehouse import open_build, open_warehouse
 
-        wh = open_warehouse(spark, args.bronze)
+        wh = open_build(spark, args.build) if args.build else open_warehouse(spark, args.bronze)
         job = {"gold": exports.export_gold, "feeds": exports.export_feeds, "extracts": exports.export_extracts,
                "scorecard": exports.export_scorecard}[args.what]
         result = job(wh, args.out)
@@ -104,7 +106,9 @@ def main(argv: list[str] | None = None) -> int:
         seen = read_table(spark, args.landing, "seen_releases")
         fresh = releases.discover_releases(read_table(spark, args.landing, "release_pages"), seen)
         releases.announce_releases(fresh, seen, args.seen_out)
-        out = {"new": [r["file_name"] for r in fresh.orderBy("file_name").limit(1000).collect()]}
+        if args.new_out:
+            fresh.write.mode("overwrite").parquet(args.new_out)
+        out = {"new": fresh.count()}
     elif args.command == "stream":
         from visaledger.streaming import latest_cases
 

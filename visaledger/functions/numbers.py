@@ -43,11 +43,19 @@ def canonical_number_text(text: Column) -> Column:
     x = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     whole = (x == F.floor(x)) & (F.abs(x) < 1e15)
     integer_text = x.cast("long").cast("string")
-    # Double -> decimal keeps the shortest round-trip digits; strip the zero padding.
-    positional = x.try_cast("decimal(38,18)").cast("string")
-    positional = F.regexp_replace(positional, r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
-    other = F.coalesce(positional, x.cast("string"))
-    return F.when(x.isNull(), text).when(whole, integer_text).otherwise(other)
+    other = F.concat(F.when(x < 0, "-").otherwise(""), _positional(F.abs(x).cast("string")))
+    return F.when(x.isNull() | (F.abs(x) == float("inf")), text).when(whole, integer_text).otherwise(other)
+
+
+def _positional(shown: Column) -> Column:
+    """Text of a positive double such as `1.25E-7`, written without an exponent and with the same digits."""
+    digits = F.regexp_replace(F.substring_index(shown, "E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(shown, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    before = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    after = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(before, F.when(after != "", F.concat(F.lit("."), after)).otherwise(""))
+    return F.when(exponent.isNull(), shown).when(exponent < 0, small).otherwise(large)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int, scale: int = 1) -> Column:
@@ -60,7 +68,7 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int, scale: in
     unit = 10 ** places * scale
     num = numerator.cast("long")
     den = denominator.cast("long")
-    magnitude = F.floor((F.abs(num) * (2 * unit) + den) / (den * 2))
+    magnitude = F.call_function("div", F.abs(num) * (2 * unit) + den, den * 2)
     signed = F.when(num < 0, -magnitude).otherwise(magnitude)
     return F.when(den > 0, signed / F.lit(float(10 ** places)))
 

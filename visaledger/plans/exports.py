@@ -138,7 +138,7 @@ def report_feeds(wh: Warehouse, manifest: DataFrame | None) -> dict[str, tuple[D
     return {
         "coverage": (wh.coverage(), ["fiscal_year"]),
         "totals": (marts.role_totals(fact), ["fiscal_year", "role_family"]),
-        "sources": (ingest_jobs.source_lineage(manifest, wh.bronze_filings()), ["source_file"]),
+        "sources": (wh.sources() if manifest is None else ingest_jobs.source_lineage(manifest), ["source_file"]),
         "trend": (lfl, ["fiscal_year", "role_family"]),
         "wages": (wages, ["fiscal_year", "role_family", "wage_level", "worksite_state"]),
         "employers": (reports.employer_feed(wh.employer_role_year(), wh.outcomes()), ["employer_key", "fy", "role"]),

@@ -286,7 +286,7 @@ def ingest_petitions(spark: SparkSession, lake: Lake, raw_files: DataFrame, line
     return report
 
 
-def source_lineage(manifest: DataFrame | None, filings: DataFrame) -> DataFrame:
+def source_lineage(manifest: DataFrame | None, filings: DataFrame | None = None) -> DataFrame:
     """Releases a build used: manifest records, or bronze row counts when there is no manifest."""
     if manifest is not None:
         return manifest.select("source_file", "sha256", F.col("rows").cast("long"))

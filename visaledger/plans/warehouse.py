@@ -5,6 +5,10 @@ fact, the employer dimension, the petition linkage and the main marts) are
 written once as Parquet under the session's shared work folder and read back,
 so every report reads the same materialised fact and lineage stays short.
 Everything else is lazy DataFrame code that Catalyst plans on demand.
+
+A finished build can be opened again with :func:`open_build`; exports then read
+its tables and write none. Filings and petitions come from the bronze tables of
+a folder, or from the lake that the ingest jobs keep.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from visaledger.operators import cases, marts, petitions, staging
+from visaledger.plans import ingest_jobs
+from visaledger.schemas import MANIFEST_SCHEMA
 from visaledger.session import new_run_folder
 from visaledger.sources import bronze
 
@@ -29,12 +35,20 @@ BUILD_TABLES: tuple[str, ...] = (
     "employer_outcomes",
 )
 
+# Tables that only exports read.
+EXPORT_TABLES: tuple[str, ...] = ("state_role_year", "sources")
+
+# Manifest records of the releases that a build from a lake has used, written when it is finished.
+BUILT_FROM = "built_from"
+
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     bronze_dir: str
     out_dir: str | None = None
+    lake: ingest_jobs.Lake | None = None
+    finished: bool = False
     _tables: dict[str, DataFrame] = field(default_factory=dict)
     _rules: list | None = None
     _lock: threading.RLock = field(default_factory=threading.RLock)
@@ -46,9 +60,13 @@ class Warehouse:
     # ------------------------------------------------------------ inputs
 
     def bronze_filings(self) -> DataFrame:
+        if self.lake:
+            return ingest_jobs.read_lake_filings(self.spark, self.lake)
         return bronze.read_filings(self.spark, self.bronze_dir)
 
     def bronze_petitions(self) -> DataFrame:
+        if self.lake:
+            return ingest_jobs.read_lake_petitions(self.spark, self.lake)
         return bronze.read_petitions(self.spark, self.bronze_dir)
 
     def rules_table(self) -> DataFrame:
@@ -75,6 +93,8 @@ class Warehouse:
 
     def _materialize(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         with self._lock:
+            if name not in self._tables and self.finished:
+                self._tables[name] = self.spark.read.parquet(self._path(name))
             if name not in self._tables:
                 df = build()
                 writer = df.write.mode("overwrite").option("compression", "zstd")
@@ -123,12 +143,19 @@ class Warehouse:
     def state_role_year(self) -> DataFrame:
         return self._materialize("state_role_year", lambda: marts.state_role_year(self.fact()))
 
+    def sources(self) -> DataFrame:
+        """The releases this build used, with checksums when an ingest recorded them."""
+        def build() -> DataFrame:
+            manifest = ingest_jobs.read_manifest(self.spark, self.lake) if self.lake else None
+            return ingest_jobs.source_lineage(manifest, self.bronze_filings())
+        return self._materialize("sources", build)
+
     def table(self, name: str) -> DataFrame:
         builders = {
             "latest": self.latest, "fact": self.fact, "employers": self.employers, "coverage": self.coverage,
             "employer_role_year": self.employer_role_year, "role_wages": self.wage_distribution,
             "petitions_matched": self.matched, "employer_outcomes": self.outcomes,
-            "state_role_year": self.state_role_year,
+            "state_role_year": self.state_role_year, "sources": self.sources,
         }
         return builders[name]()
 
@@ -141,23 +168,16 @@ _OPEN: dict[tuple, Warehouse] = {}
 _OPEN_LOCK = threading.Lock()
 
 
-def _fingerprint(folder: str) -> tuple:
-    """Sizes and modification times of the bronze inputs, so a changed input opens a new build."""
-    parts = []
-    for name in ("lca_filings", "uscis_petitions", "role_rules"):
-        path = bronze.table_path(folder, name)
-        try:
-            st = os.stat(path)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((name, None, None))
-    return tuple(parts)
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """State of every file of the bronze inputs, so a changed input opens a new build."""
+    paths = [bronze.table_path(folder, name) for name in ("lca_filings", "uscis_petitions", "role_rules")]
+    return bronze.files_state(spark, [p for p in paths if bronze.path_exists(spark, p)])
 
 
 def open_warehouse(spark: SparkSession, bronze_dir: str) -> Warehouse:
     """The build of this session over a bronze folder, shared by every report of the session."""
     key = (spark.sparkContext.applicationId, os.path.abspath(bronze_dir) if "://" not in bronze_dir else bronze_dir,
-           _fingerprint(bronze_dir))
+           _fingerprint(spark, bronze_dir))
     with _OPEN_LOCK:
         wh = _OPEN.get(key)
         if wh is None or wh.spark is not spark:
@@ -166,22 +186,48 @@ def open_warehouse(spark: SparkSession, bronze_dir: str) -> Warehouse:
         return wh
 
 
-def build_warehouse(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def open_build(spark: SparkSession, build_dir: str) -> Warehouse:
+    """A finished build, to read from: its tables are never written, and a missing one is an error."""
+    return Warehouse(spark, bronze_dir=build_dir, out_dir=build_dir, finished=True)
+
+
+def is_current(spark: SparkSession, lake: ingest_jobs.Lake, build_dir: str) -> bool:
+    """Whether a finished build in the folder has used exactly the releases that the lake holds now."""
+    path = f"{build_dir.rstrip('/')}/{BUILT_FROM}"
+    if not bronze.path_exists(spark, path):
+        return False
+    used = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    held = ingest_jobs.read_manifest(spark, lake)
+    return not used.isEmpty() and used.exceptAll(held).isEmpty() and held.exceptAll(used).isEmpty()
+
+
+def build_warehouse(spark: SparkSession, bronze_dir: str, out_dir: str | None = None,
+                    lake: ingest_jobs.Lake | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the whole build from bronze and then every data check.
 
     Returns (tables, failures): the row count of each written table and the
     failing data checks. Every check runs even when an earlier one fails; the
-    failures are also logged.
+    failures are also logged. With a lake, filings and petitions come from there
+    and only the title rules from the bronze folder; the releases used are recorded
+    last, so a build that stops half-way never counts as current.
     """
     from visaledger.operators.quality import data_quality_suite
 
-    wh = Warehouse(spark, bronze_dir, out_dir)
+    wh = Warehouse(spark, bronze_dir, out_dir, lake)
+    if lake:
+        used = spark.createDataFrame(ingest_jobs.read_manifest(spark, lake).collect(), MANIFEST_SCHEMA)
+        used.limit(0).write.mode("overwrite").parquet(wh._path(BUILT_FROM))
     built = wh.build()
+    if out_dir:
+        for name in EXPORT_TABLES:
+            wh.table(name)
     counts = [(name, built[name].count()) for name in BUILD_TABLES]
     failures = data_quality_suite(wh)
     failing = failures.collect()
     for row in failing:
         log.warning("data check failed: %s (%s)", row["check_name"], row["failures"])
     tables = spark.createDataFrame(counts, "table_name string, rows bigint")
+    if lake:
+        used.write.mode("overwrite").parquet(wh._path(BUILT_FROM))
     failures_df = spark.createDataFrame(failing, "check_name string, failures bigint")
     return tables, failures_df

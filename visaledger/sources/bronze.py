@@ -42,6 +42,17 @@ def collect_rules(rules: DataFrame) -> list[tuple[int, str, str, bool]]:
     return [(int(r["priority"]), r["role_family"], r["pattern"], bool(r["is_data_role"])) for r in rows]
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> tuple[int, str]:
+    """Number of files under the paths, and a digest of every file's path, size and time of change.
+
+    Spark lists the files, at any depth and on any file system; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return found[0], str(found[1])
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on the cluster's file system (any Hadoop scheme)."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
