@@ -42,7 +42,7 @@ class Profiler:
     def __init__(self) -> None:
         self.letters = letter_table()
         self.keys = np.empty(0, dtype=np.int64)
-        self.vectors = np.empty((0, DIMENSIONS), dtype=np.float32)
+        self.vectors = np.empty((0, DIMENSIONS), dtype=np.int8)
 
     def grams(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams of a text's lower-cased words, with their counts.
@@ -67,18 +67,18 @@ class Profiler:
         if len(new):
             if len(self.keys) + len(new) > KNOWN_GRAMS:
                 self.keys, self.vectors, new = self.keys[:0], self.vectors[:0], keys
-            made = np.ones((len(new), DIMENSIONS), dtype=np.float32)
+            made = np.ones((len(new), DIMENSIONS), dtype=np.int8)
             for place in range(GRAM):
                 points = new >> 21 * (GRAM - 1 - place) & 0x1FFFFF
                 distinct, where = np.unique(points, return_inverse=True)
                 signs = np.stack([np.roll(np.random.default_rng(int(p)).integers(0, 2, DIMENSIONS) * 2 - 1, place)
-                                  for p in distinct])
+                                  for p in distinct]).astype(np.int8)
                 made *= signs[where]
             self.keys, self.vectors = np.append(self.keys, new), np.concatenate((self.vectors, made))
             order = np.argsort(self.keys)
             self.keys, self.vectors = self.keys[order], self.vectors[order]
             at = np.searchsorted(self.keys, keys)
-        return self.vectors[at]
+        return self.vectors[at].astype(np.float32)
 
     def profiles(self, texts: list[str], rows: np.ndarray | None = None) -> np.ndarray:
         """One bundle for each text, or for all texts given the same row; zeros where no text has letters."""
