@@ -187,3 +187,11 @@ def test_stages_keep_clean_documents_and_take_empty_tables(spark, docs):
     for stage in (stages.keep_identified_languages, stages.keep_one_of_near_duplicates, stages.cut_repeated_passages,
                   stages.mix_sources, stages.encode_tokens):
         assert stage(spark, empty, "").count() == 0
+
+
+def test_mixing_stage_takes_documents_without_words(spark):
+    texts = [None, "", "  \n", "\n", prose(1, 400), prose(2, 400)]
+    rows = [(i, t, None, "a", 0) for i, t in enumerate(texts)]
+    found = stages.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id for r in found} == {4, 5}
+    assert stages.mix_sources(spark, spark.createDataFrame(rows[:4], SCHEMA), "").count() == 0
