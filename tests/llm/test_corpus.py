@@ -189,6 +189,14 @@ def test_stages_keep_clean_documents_and_take_empty_tables(spark, docs):
         assert stage(spark, empty, "").count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays_whatever_its_id(spark):
+    a, b, c, d, e = (prose(i, 80) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, c), (2, e), (3, e), (3, d), (None, d)]
+    table = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    kept = stages.keep_one_of_near_duplicates(spark, table, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (1, c), (1, d), (2, e)])
+
+
 def test_mixing_stage_takes_documents_without_words(spark):
     texts = [None, "", "  \n", "\n", prose(1, 400), prose(2, 400)]
     rows = [(i, t, None, "a", 0) for i, t in enumerate(texts)]

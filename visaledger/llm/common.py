@@ -38,6 +38,11 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """64 bits that only equal rows share (but for a chance of 2**-64): a hash of all columns, nulls told apart."""
+    return F.xxhash64(*(x for c in docs.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())))
+
+
 def without(columns: list[str], dropped: list[str]) -> list[str]:
     """Column names left when columns of those names (in any case) give way to new ones."""
     lowered = {c.lower() for c in dropped}

@@ -162,22 +162,25 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, doc_id: str = "doc_id",
-                          text: str = "text") -> DataFrame:
-    """One row for each document: doc_id, simhash and component_id.
+                          text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row for each document: doc_id, columns ``keep`` (none by default), simhash, root and component_id.
 
-    Documents link when their fingerprints differ in at most ``radius`` bits; component_id is
-    the smallest doc_id that links reach, itself included. Equal fingerprints are one node, so a
+    Documents link when their fingerprints differ in at most ``radius`` bits; root is the smallest
+    fingerprint that links reach, which no other group has, and component_id the smallest doc_id,
+    the document's own included. Equal fingerprints are one node, so a
     group of copies of any size costs one comparison. Null and blank texts have fingerprint zero
     and link like any other. Repeated rows all stay; a null doc_id never names a component unless
     all of its members are null.
     """
-    prints = materialised(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                       ["doc_id"], shingle_words), "simhash")
+    keep = keep or []
+    prints = materialised(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), *keep, F.col(text).alias("text")),
+                                       ["doc_id", *keep], shingle_words), "simhash")
     nodes = materialised(prints.groupBy("simhash").agg(F.min("doc_id").alias("least")), "simhash-nodes")
     joined = label_components(links(nodes.select("simhash"), radius))
     member = joined.select(F.col("node").alias("simhash"), "root")
     reached = nodes.join(member, "simhash").groupBy("root").agg(F.min("least").alias("component_id"))
-    named = member.join(reached, "root").select("simhash", "component_id")
+    named = member.join(reached, "root").select("simhash", "root", "component_id")
     return prints.join(nodes.join(named, "simhash", "left")
-                       .select("simhash", F.coalesce("component_id", "least").alias("component_id")), "simhash") \
-        .select("doc_id", "simhash", "component_id")
+                       .select("simhash", F.coalesce("root", "simhash").alias("root"),
+                               F.coalesce("component_id", "least").alias("component_id")), "simhash") \
+        .select("doc_id", *keep, "simhash", "root", "component_id")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visaledger.llm import bpe, language, mixing, passages, simhash
-from visaledger.llm.common import held_out
+from visaledger.llm.common import held_out, row_hash
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -21,18 +21,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints lie within 2 bits.
+    """Keep one document of each group whose fingerprints lie within 2 bits: the one with the smallest id.
 
-    Where several rows have that id, the first text in order stays. A null id stands for itself.
+    Null ids come last. Where several rows of a group have that id, one of them stays.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("kept_id"), F.col("simhash").alias("kept_print")).distinct()
-    first = Window.partitionBy("kept_id").orderBy("kept_print")
-    kept = kept.withColumn("place", F.row_number().over(first)).where("place = 1").select("kept_id")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    same_id = Window.partitionBy("kept_id").orderBy("text", "source", "lang")
-    return rows.withColumn("place", F.row_number().over(same_id)).where("place = 1").select(docs.columns)
+    rows = docs.withColumn("row", row_hash(docs))
+    groups = simhash.near_duplicate_groups(rows, shingle_words=3, radius=2, keep=["row"])
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")) \
+        .select(F.col("first.row").alias("row"))
+    return rows.join(kept, "row").dropDuplicates(["row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
