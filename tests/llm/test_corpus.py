@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from visaledger.llm import bpe, components, language, minhash, mixing, passages, simhash, stages, vectors, warc
@@ -113,9 +114,23 @@ def test_passage_shared_by_most_texts_is_cut_everywhere_but_once(spark, partitio
     assert {r.doc_id: bytes(r.kept) for r in found} == kept_by_search(few.collect())
 
 
+def test_texts_without_id_lose_only_their_own_repeats(spark):
+    """Among thousands of texts, two agree in the first 23 bits of a hash; each must keep its own bytes."""
+    seen = {}
+    for i in range(100_000):
+        twice, once = (prose(i, 20) + " ") * 2, prose(i + 200_000, 40)
+        seen[xxhash.xxh64_intdigest(twice.encode()) >> 41] = twice
+        if other := seen.get(xxhash.xxh64_intdigest(once.encode()) >> 41):
+            break
+    table = spark.createDataFrame([(None, t, None, None, 0) for t in (other, once, once)], SCHEMA)
+    found = {r.n_bytes: r for r in passages.cut_repeated_passages(table, keep=["doc_id"]).collect()}
+    assert bytes(found[len(once)].kept).decode() == once
+    assert bytes(found[len(other)].kept).decode() == other[:len(other) // 2]
+
+
 def test_slices_send_few_rows_of_a_common_anchor():
     kinds = np.arange(1000)
-    rows = (np.zeros(1000, dtype=np.int64), kinds // 2, kinds, np.ones(1000, dtype=np.int64))
+    rows = (np.zeros(1000, dtype=np.int64), kinds // 2, kinds, kinds, np.ones(1000, dtype=np.int64))
     sent = passages.settle_in_slice([rows]).to_pydict()
     assert sent["open"].count(None) == 2 and sent["open"].count(True) == 498 and sent["open"].count(False) == 500
 

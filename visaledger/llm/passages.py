@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -37,10 +36,8 @@ ANCHOR = 44
 STEP = 1 << 17
 PLACE_BITS = 18
 
-#: Layout of a place: bits of a hash of its text, byte position, number of windows.
+#: Layout of a place: its byte position, then the number of windows in this many bits.
 COUNT_BITS = 7
-START_BITS = 33
-TEXT_BITS = 23
 
 #: Stands for a null document id while documents are compared; it comes before all others.
 NULL_ID = -(1 << 63)
@@ -83,24 +80,18 @@ def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield anchors[place[first]].view(np.int64), whole.view(np.int64), begin + first, count
 
 
-def text_bits(data: bytes) -> int:
-    """A few bits that tell texts with one id apart."""
-    return xxhash.xxh64_intdigest(data) >> 64 - TEXT_BITS
+def place_of(start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    return start.astype(np.int64) << COUNT_BITS | count
 
 
-def place_of(data: bytes, start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
-    return text_bits(data) << START_BITS + COUNT_BITS | start.astype(np.int64) << COUNT_BITS | count
-
-
-def own_places(data: bytes, places) -> tuple[np.ndarray, np.ndarray]:
-    """First windows and window counts of the places that belong to this text."""
+def windows_of(places) -> tuple[np.ndarray, np.ndarray]:
+    """First windows and window counts of places."""
     places = np.asarray(places, dtype=np.int64)
-    places = places[places >> START_BITS + COUNT_BITS == text_bits(data)]
-    return places >> COUNT_BITS & (1 << START_BITS) - 1, places & (1 << COUNT_BITS) - 1
+    return places >> COUNT_BITS, places & (1 << COUNT_BITS) - 1
 
 
 def kinds_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of rows (anchor, whole, doc, place) in that order: where each kind of stretch begins, whether its
+    """Of rows (anchor, whole, doc, hash, place) in that order: where each kind of stretch begins, whether its
     anchor has a kind before it, and which rows repeat the first of their kind in another place.
     """
     new_anchor = np.concatenate(([True], rows[0, 1:] != rows[0, :-1]))
@@ -124,25 +115,25 @@ def settle_in_slice(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     undecided = np.arange(len(sent)) < len(kinds) - third.sum()
     is_open = np.arange(len(sent)) < len(kinds)
     anchor, whole = np.where(undecided, rows[:2, sent], 0)
-    return pa.RecordBatch.from_pydict({"anchor": anchor, "whole": whole, "doc": rows[2, sent], "place": rows[3, sent],
-                                       "open": pa.array(is_open, mask=undecided)})
+    return pa.RecordBatch.from_pydict({"anchor": anchor, "whole": whole, "doc": rows[2, sent], "hash": rows[3, sent],
+                                       "place": rows[4, sent], "open": pa.array(is_open, mask=undecided)})
 
 
 def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 2 << 20):
             rows: list[tuple[np.ndarray, ...]] = []
-            for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist()):
+            for doc, own, text in zip(*(part.column(c).to_pylist() for c in ("doc", "hash", "text"))):
                 data = text.encode("utf-8")
                 if len(data) >= LENGTH:
-                    rows += [(anchor, whole, np.full(len(first), doc), place_of(data, first, count))
+                    rows += [(anchor, whole, np.full(len(first), doc), np.full(len(first), own), place_of(first, count))
                              for anchor, whole, first, count in stretches(np.frombuffer(data, dtype=np.uint8))]
             if rows:
                 yield settle_in_slice(rows)
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of stretches sorted by anchor, whole bucket, document and place: those settled and those to refine.
+    """Of stretches sorted by anchor, whole bucket, document, text hash and place: those settled and those to refine.
 
     A stretch equal to an earlier one is settled (``open`` false): all its windows are repeats. The
     first of each kind stays open when its anchor has several kinds. Other stretches are unique.
@@ -153,11 +144,11 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waits = False
     for batch in batches:
         undecided = pc.is_null(batch.column("open"))
-        yield batch.filter(pc.invert(undecided)).select(["doc", "place", "open"])
+        yield batch.filter(pc.invert(undecided)).select(["doc", "hash", "place", "open"])
         batch = batch.filter(undecided)
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(c).to_numpy() for c in ("anchor", "whole", "doc", "place")])
+        rows = np.stack([batch.column(c).to_numpy() for c in ("anchor", "whole", "doc", "hash", "place")])
         if last is not None:
             rows = np.concatenate((last[:, None], rows), axis=1)
         kinds, another, settled = kinds_of(rows)
@@ -169,7 +160,7 @@ def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waits = not another[-1]
         last = rows[:, kinds[-1]].copy()
         found = np.concatenate((np.flatnonzero(settled), kinds[is_open]))
-        yield pa.RecordBatch.from_pydict({"doc": rows[2, found], "place": rows[3, found],
+        yield pa.RecordBatch.from_pydict({"doc": rows[2, found], "hash": rows[3, found], "place": rows[4, found],
                                           "open": np.arange(len(found)) >= settled.sum()})
 
 
@@ -178,18 +169,17 @@ def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 2 << 20):
             found = []
-            for doc, text, places in zip(*(part.column(c).to_pylist() for c in ("doc", "text", "open"))):
+            for doc, own, text, places in zip(*(part.column(c).to_pylist() for c in ("doc", "hash", "text", "open"))):
                 if not places:
                     continue
-                data = text.encode("utf-8")
-                start, count = own_places(data, places)
+                start, count = windows_of(places)
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                values = np.frombuffer(data, dtype=np.uint8)
+                values = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
                 at.sort()
                 while len(at):
                     upto = int(np.searchsorted(at, at[0] + STEP))
                     ids = buckets(values[at[0]:at[upto - 1] + LENGTH])[1][at[:upto] - at[0]].view(np.int64)
-                    found.append((ids, ids, np.full(upto, doc), place_of(data, at[:upto], 1)))
+                    found.append((ids, ids, np.full(upto, doc), np.full(upto, own), place_of(at[:upto], 1)))
                     at = at[upto:]
             if found:
                 yield settle_in_slice(found)
@@ -200,7 +190,7 @@ def without_repeats(data: bytes, *places) -> tuple[bytes, int, int]:
     change = np.zeros(len(data) + 1, dtype=np.int32)
     for some in places:
         if some is not None and len(some):
-            start, count = own_places(data, some)
+            start, count = windows_of(some)
             np.add.at(change, start, 1)
             np.add.at(change, start + count + LENGTH - 1, -1)
     gone = np.cumsum(change[:-1]) > 0
@@ -231,21 +221,24 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str] | None = None, doc_id
     kept = without(without(docs.columns, [text]) if keep is None else keep, new)
     doc = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NULL_ID))
     texts = docs.select(*(F.col(f"`{c}`").alias(f"k_{i}") for i, c in enumerate(kept)),
-                        doc.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    columns = "anchor bigint, whole bigint, doc bigint, place bigint, open boolean"
-    task = F.when(F.col("open").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc", "place"))
+                        doc.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
+        .withColumn("hash", F.xxhash64("text"))
+    columns = "anchor bigint, whole bigint, doc bigint, hash bigint, place bigint, open boolean"
+    task = F.when(F.col("open").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc", "hash", "place"))
+    one_text = ["doc", "hash"]  # ids may be null or repeated, so an id alone can stand for any number of texts
 
     def settled(stretch: DataFrame) -> DataFrame:
-        return stretch.repartition(task).sortWithinPartitions("anchor", "whole", "doc", "place") \
-            .mapInArrow(settle, "doc bigint, place bigint, open boolean")
+        return stretch.repartition(task).sortWithinPartitions("anchor", "whole", "doc", "hash", "place") \
+            .mapInArrow(settle, "doc bigint, hash bigint, place bigint, open boolean")
 
-    known = materialised(settled(texts.select("doc", "text").mapInArrow(find_stretches, columns)), "stretches")
-    places = known.groupBy("doc").agg(F.collect_list(F.when(~F.col("open"), F.col("place"))).alias("settled"),
-                                      F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open"))
+    known = materialised(settled(texts.select("doc", "hash", "text").mapInArrow(find_stretches, columns)), "stretches")
+    # Rows that repeat send the same places, hence sets.
+    places = known.groupBy(one_text).agg(F.collect_set(F.when(~F.col("open"), F.col("place"))).alias("settled"),
+                                         F.collect_set(F.when(F.col("open"), F.col("place"))).alias("open"))
     # Both uses of this join read the same columns, so the texts are shuffled once.
-    joined = texts.join(places, "doc", "left")
+    joined = texts.join(places, one_text, "left")
     again = settled(joined.mapInArrow(open_windows, columns)) \
-        .groupBy("doc").agg(F.collect_list("place").alias("windows"))
+        .groupBy(one_text).agg(F.collect_set("place").alias("windows"))
     schema = StructType([StructField(c, docs.schema[c].dataType) for c in kept]
                         + StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields)
     arrow = to_arrow_schema(schema)
@@ -263,4 +256,4 @@ def cut_repeated_passages(docs: DataFrame, keep: list[str] | None = None, doc_id
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f"k_{i}").cast(arrow.field(c).type) for i, c in enumerate(kept)] + made, schema=arrow)
 
-    return joined.join(again, "doc", "left").mapInArrow(cut, schema)
+    return joined.join(again, one_text, "left").mapInArrow(cut, schema)
