@@ -137,13 +137,33 @@ def test_slices_send_few_rows_of_a_common_anchor():
 
 def test_mix_takes_near_the_target(spark):
     rows = [(i, prose(i, 50 + i % 90), None, "abcd"[i % 4] if i % 7 else None, 0) for i in range(400)]
-    found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32).toPandas()
+    found = mixing.words_taken(*mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32)).toPandas()
     assert len(found) == 400 and (found.taken <= 2 * found["size"]).all()
     by = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "max"))
     assert (abs(by.taken - by.target) < 0.05 * by.target).all()
     assert abs(by.target.sum() - 1.5 * found["size"].sum()) < 1
 
 
+def test_mix_deals_whole_blocks_in_slot_order(spark):
+    rows = [(i % 90 or None, prose(i, 20 + i % 50), None, "ab"[i % 2] if i % 7 else None, 0) for i in range(200)]
+    mix, placed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32)
+    sizes = {r.source: r.source_size for r in placed.collect()}
+    slots = {}
+    for r in sorted(mix.collect(), key=lambda r: (r.slot, r.offset)):
+        slots.setdefault(r.slot, []).append(r)
+    turns = dict.fromkeys(sizes, 0)
+    for parts in slots.values():
+        source = parts[0].source
+        begin = turns[source] % -(-sizes[source] // 32) * 32
+        at = begin
+        for r in parts:
+            assert (r.source, r.start + r.first_word, r.offset) == (source, at, at - begin)
+            at += r.words
+        assert at == min(begin + 32, sizes[source])
+        turns[source] += 1
+    assert list(slots) == list(range(len(slots))) and len({p[0].source for p in list(slots.values())[:8]}) > 1
+
+
 def test_fingerprint_likeness_is_near_the_true_overlap(spark, docs):
     text = prose(5, 600)
     cut = " ".join(text.split()[:400]) + " " + prose(6, 200)

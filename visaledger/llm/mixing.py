@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from visaledger.llm.common import materialised
+from visaledger.llm.common import materialised, row_hash
 
 #: Words that separate at ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: frac(n * phi), in steps of 2**-32, is n * GOLDEN modulo 2**32.
 GOLDEN = 2654435769
 
+#: Words in a block.
+BLOCK_WORDS = 128
+
 #: Slots, or documents of one source, that are ranked together.
 CHUNK = 1 << 14
 
@@ -93,18 +96,23 @@ def dealt_slots(targets: DataFrame, total: float, slots: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
-                block_words: int = 128, doc_id: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """One row for each document: doc_id, source, size, source_size, target and ``taken``.
-
-    ``size`` counts the document's words, ``target`` is its source's share of the mix in words and
-    ``taken`` the words that the mix takes from it, repeats counted: at most ``most`` times its
-    size. A null source is a source; null and blank texts have size 0 and give nothing. Documents
-    are shuffled by a hash of id and size, so reruns agree, and repeated rows each have their own
-    place in the stream.
+                block_words: int = BLOCK_WORDS, doc_id: str = "doc_id", text: str = "text",
+                source: str = "source") -> tuple[DataFrame, DataFrame]:
+    """The mix, and the documents it is made of.
+
+    The mix has one row for each piece of a document in a slot: slot, offset (words of the slot before
+    the piece), source, doc_id, row, start, first_word and words (the piece's range in the document).
+    Ordered by slot and offset, the pieces are the mix. A source gives at most ``most`` times its words;
+    slots beyond that stay empty.
+
+    Each document has one row: doc_id, source, row, size, start, source_size and target. ``size``
+    counts its words, ``start`` the words before it in its source's stream, ``target`` is its source's
+    share of the mix in words, and ``row`` the hash of its row in ``docs``. A null source is a source;
+    null and blank texts have size 0, no start and no piece. Documents are shuffled by a hash of id and
+    size, so reruns agree, and repeated rows each have their own place in the stream.
     """
     sizes = materialised(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                                     word_count(F.col(text)).alias("size")), "mix-sizes")
+                                     row_hash(docs).alias("row"), word_count(F.col(text)).alias("size")), "mix-sizes")
     targets = materialised(source_targets(sizes, weights, share, most), "mix-targets")
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     chunk_bits = (sizes.count() // CHUNK).bit_length()
@@ -114,27 +122,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     streams = running_total(
         sizes.where("size > 0").withColumn("order", order)
         .withColumn("chunk", F.shiftrightunsigned("order", 64 - chunk_bits) if chunk_bits else F.lit(0).cast("long")),
-        ["source"], "chunk", [F.col("order"), F.col("doc_id"), F.col("size")], "size", "start")
+        ["source"], "chunk", [F.col("order"), F.col("doc_id"), F.col("size"), F.col("row")], "size", "start") \
+        .select("doc_id", "source", "row", "size", "start") \
+        .unionByName(sizes.where("size = 0").withColumn("start", F.lit(None).cast("long")))
+    of = targets.select(F.col("source").alias("of"), "source_size", "target")
+    placed = materialised(streams.join(of, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-streams")
 
-    # How often the mix takes each block of a source.
+    # The block that each slot takes.
     slots = dealt_slots(targets, total or 1.0, round(total / block_words) or int(total > 0)) \
         .withColumn("chunk", F.floor(F.col("slot") / CHUNK)).withColumn("one", F.lit(1).cast("long"))
     blocks = F.ceil(F.col("source_size") / block_words)
-    used = running_total(slots, ["source"], "chunk", [F.col("slot")], "one", "turn") \
+    dealt = running_total(slots, ["source"], "chunk", [F.col("slot")], "one", "turn") \
         .where(F.col("turn") < blocks * most) \
-        .groupBy(F.col("source").alias("from"), (F.col("turn") % blocks).alias("taken_block")) \
-        .agg(F.count("*").alias("times"))
+        .select("slot", F.col("source").alias("from"), (F.col("turn") % blocks).alias("taken_block"))
 
     end = F.col("start") + F.col("size")
-    pieces = streams.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
-    overlap = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = pieces.join(used, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("taken_block")),
-                        "left") \
-        .groupBy("source", "start", "doc_id", "size") \
-        .agg(F.sum(overlap * F.coalesce("times", F.lit(0))).alias("taken")) \
-        .select("doc_id", "source", "size", "taken") \
-        .unionByName(sizes.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
-    of = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return taken.join(of, F.col("source").eqNullSafe(F.col("of"))) \
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+    begin = F.col("block") * block_words
+    pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(
+        F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))) \
+        .withColumn("from_word", F.greatest("start", begin)) \
+        .select("source", "doc_id", "row", "start", "block", (F.col("from_word") - begin).alias("offset"),
+                (F.col("from_word") - F.col("start")).alias("first_word"),
+                (F.least(end, begin + block_words) - F.col("from_word")).alias("words"))
+    mix = pieces.join(dealt, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("taken_block"))) \
+        .select("slot", "offset", "source", "doc_id", "row", "start", "first_word", "words")
+    return mix, placed
+
+
+def words_taken(mix: DataFrame, placed: DataFrame) -> DataFrame:
+    """One row for each document: doc_id, source, size, source_size, target and ``taken``.
+
+    ``taken`` counts the words that the mix takes from the document, repeats included.
+    """
+    taken = mix.groupBy(F.col("source").alias("from"), F.col("start").alias("at")).agg(F.sum("words").alias("taken"))
+    return placed.join(taken, F.col("source").eqNullSafe(F.col("from")) & (F.col("start") == F.col("at")), "left") \
+        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

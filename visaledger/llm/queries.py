@@ -51,7 +51,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
-    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixing.words_taken(*mixing.mix_sources(read_table(spark, tables_dir, "documents")))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

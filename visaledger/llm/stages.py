@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     A document stays as many times as the mix takes its words, rounded: not at all, once or twice.
     A document without words has nothing to give to the mix.
     """
-    taken = mixing.mix_sources(docs).groupBy("doc_id") \
+    taken = mixing.words_taken(*mixing.mix_sources(docs)).groupBy("doc_id") \
         .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")) \
         .where("copies > 0").withColumnRenamed("doc_id", "taken_id")
     return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))) \
