@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: identify language, drop duplicates, mix sources, make tokens.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the columns of
-``documents``; the last returns token ids. A stage works on everything its predecessor kept.
+``documents``; mixing cuts them into pieces and adds their place in the mix, and the last returns
+token ids. A stage works on everything its predecessor kept.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of the documents that pass all stages; every stage's result is written as Parquet."""
+    """Token ids of the mix of documents that pass all stages, to be read by slot and offset; every stage's result is written as Parquet."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = materialised(stage(spark, docs, tables_dir), name)

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from visaledger.llm import bpe, components, language, minhash, mixing, passages, simhash, stages, vectors, warc
+from visaledger.llm import bpe, common, components, language, minhash, mixing, passages, simhash, stages, vectors, warc
 
 WORDS = "river stone paper lamp green walks under seven cloud table north quick".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -164,6 +164,31 @@ def test_mix_deals_whole_blocks_in_slot_order(spark):
     assert list(slots) == list(range(len(slots))) and len({p[0].source for p in list(slots.values())[:8]}) > 1
 
 
+def test_mixed_texts_are_the_words_of_their_ranges(spark):
+    texts = ["\n " + prose(i, 5 + i * 7).replace("r", "r \t", 9) + " \n" * (i % 3) for i in range(40)]
+    rows = [(i % 9 or None, t, None, "ab"[i % 2], 0) for i, t in enumerate([*texts, texts[3], None, " "])]
+    rows.append(rows[5])
+    table = spark.createDataFrame(rows, SCHEMA)
+    mix, _ = mixing.mix_sources(table, share=2.0, weights=(1,), block_words=16)
+    found = {(r.slot, r.offset): r for r in mixing.mixed_texts(table, mix, block_words=16).collect()}
+    ranges = mix.join(table.withColumn("row", common.row_hash(table)).select("row", "text").distinct(), "row").collect()
+    assert len(found) == len(ranges) == mix.count()
+    whole = {}
+    for r in ranges:
+        piece = found[r.slot, r.offset]
+        assert piece.text.split() == r.text.split()[r.first_word:r.first_word + r.words] and piece.doc_id == r.doc_id
+        whole.setdefault((r.source, r.start, r.text), {})[r.first_word] = piece.text
+    assert len(whole) == 42 and all("".join(p[i] for i in sorted(p)) == text for (_, _, text), p in whole.items())
+
+
+def test_mixing_stage_takes_the_share_of_a_single_long_document(spark):
+    rows = [(1, prose(1, 20_000), None, "a", 0), (2, prose(2, 20_000), None, "b", 0), (3, prose(3, 60_000), None, "c", 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    wanted = {r.source: r.target for r in mixing.words_taken(*mixing.mix_sources(table)).collect()}
+    found = stages.mix_sources(spark, table, "").groupBy("source").agg(F.sum(mixing.word_count("text")).alias("words"))
+    assert all(abs(r.words - wanted[r.source]) < 0.03 * wanted[r.source] for r in found.collect())
+
+
 def test_fingerprint_likeness_is_near_the_true_overlap(spark, docs):
     text = prose(5, 600)
     cut = " ".join(text.split()[:400]) + " " + prose(6, 200)

@@ -16,6 +16,9 @@ from visaledger.llm.common import materialised, row_hash
 #: Words that separate at ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: One word with the white space before it, for patterns that never step back.
+SPACED_WORD = r"(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++)"
+
 #: frac(n * phi), in steps of 2**-32, is n * GOLDEN modulo 2**32.
 GOLDEN = 2654435769
 
@@ -157,3 +160,25 @@ def words_taken(mix: DataFrame, placed: DataFrame) -> DataFrame:
     taken = mix.groupBy(F.col("source").alias("from"), F.col("start").alias("at")).agg(F.sum("words").alias("taken"))
     return placed.join(taken, F.col("source").eqNullSafe(F.col("from")) & (F.col("start") == F.col("at")), "left") \
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, mix: DataFrame, block_words: int = BLOCK_WORDS, text: str = "text") -> DataFrame:
+    """The pieces of the mix as rows of ``docs`` whose text is the piece, with their slot and offset.
+
+    ``mix`` was made of ``docs`` with blocks of ``block_words``. White space stays with the word behind
+    it, or at a document's end with the last word, so a document's pieces together are its whole text.
+    """
+    # A document is cut once, into all its pieces; the first one is what its first block has room for.
+    room = F.lit(block_words) - F.col("start") % block_words
+    piece = F.floor((F.col("start") + F.col("first_word")) / block_words) - F.floor(F.col("start") / block_words)
+    taken = mix.select("row", room.alias("room"), F.struct("slot", "offset", piece.cast("int").alias("piece")).alias("part")) \
+        .groupBy("row", "room").agg(F.collect_list("part").alias("parts"))
+    pattern = F.concat(F.lit(rf"(?:\A{SPACED_WORD}{{1,"), F.col("room").cast("string"),
+                       F.lit(rf"}}+|{SPACED_WORD}{{1,{block_words}}}+)(?:[\x20\x09-\x0D]++\z)?+"))
+    cut = docs.withColumn("row", row_hash(docs)).dropDuplicates(["row"]).join(taken, "row") \
+        .withColumn("pieces", F.regexp_extract_all(F.col(text), pattern, F.lit(0)))
+    parts = F.transform("parts", lambda p: F.struct(p.slot, p.offset, F.get("pieces", p.piece).alias("piece")))
+    others = [c for c in docs.columns if c != text]
+    return cut.select(*others, F.explode(parts).alias("part")) \
+        .select(*(F.col("part.piece").alias(c) if c == text else F.col(c) for c in docs.columns),
+                "part.slot", "part.offset")

@@ -42,18 +42,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that sources come near their share of the mix.
+    """The mix of all sources, in pieces of documents; ordered by the added columns slot and offset.
 
-    A document stays as many times as the mix takes its words, rounded: not at all, once or twice.
-    A document without words has nothing to give to the mix.
+    A source gives its share to the word, however long its documents are. A document without words has
+    nothing to give to the mix.
     """
-    taken = mixing.words_taken(*mixing.mix_sources(docs)).groupBy("doc_id") \
-        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")) \
-        .where("copies > 0").withColumnRenamed("doc_id", "taken_id")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mix, _ = mixing.mix_sources(docs)
+    return mixing.mixed_texts(docs, mix).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs, bpe.read_definition(), keep=["doc_id", "source"])
+    """Token ids of every document, or of every piece of a mix with its place there."""
+    place = [c for c in ("slot", "offset") if c in docs.columns]
+    return bpe.encode_documents(docs, bpe.read_definition(), keep=["doc_id", "source", *place])
