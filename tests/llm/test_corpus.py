@@ -239,6 +239,21 @@ def test_nearest_vectors_reach_nine_tenths(spark):
     assert len(by_query) == 30 and hits >= 0.9 * 600
 
 
+def test_trees_are_fitted_on_the_index_without_surplus_copies(spark, monkeypatch):
+    samples, fit = [], vectors.fit_tree
+
+    def spied(sample, leaf, rng):
+        samples.append((len(sample), leaf))
+        return fit(sample, leaf, rng)
+
+    monkeypatch.setattr(vectors, "fit_tree", spied)
+    monkeypatch.setattr(vectors, "LEAF", 0.5)
+    data = [*np.random.default_rng(3).normal(size=(40, 4)).tolist(), *[[1.0, 2.0, 3.0, 4.0]] * 100]
+    table = spark.createDataFrame(list(enumerate(data)), "vec_id bigint, embedding array<double>")
+    vectors.nearest(table, F.col("vec_id") == 0, k=5)
+    assert set(samples) == {(46, 1.0)}
+
+
 def test_stages_keep_clean_documents_and_take_empty_tables(spark, docs):
     rows = stages.keep_one_of_near_duplicates(spark, docs, "").collect()
     kept = [r.doc_id for r in rows]

@@ -116,8 +116,14 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
     if not facts.n:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
-    # A sample by hash of the id: all vectors when they are few.
-    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / facts.n)))
+    # More copies of one vector than a query can return, itself aside, change nothing.
+    copies = Window.partitionBy("v").orderBy("vec_id")
+    index = materialised(vectors.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k + 1}")
+                         .select("vec_id", "v"), "vector-index")
+    held = index.count()
+
+    # A sample by hash of the id: the whole index when it is small.
+    drawn = index.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / held)))
     sample = np.array([r.v for r in drawn.select("v").orderBy("v").limit(2 * SAMPLE).collect()] or [[0.0] * facts.d])
 
     def lifted(v: np.ndarray) -> np.ndarray:
@@ -126,7 +132,7 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
 
     rng = np.random.default_rng(7)
     forest = spark.sparkContext.broadcast(
-        [fit_tree(lifted(sample), LEAF * len(sample) / facts.n, rng) for _ in range(TREES)])
+        [fit_tree(lifted(sample), max(1.0, LEAF * len(sample) / held), rng) for _ in range(TREES)])
     blocks = -(-facts.queries // QUERY_BLOCK) or 1
 
     def store(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,9 +168,6 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
             out.append(pd.DataFrame({"query_id": own[start + row], "vec_id": ids[col], "score": exact}))
         return pd.concat(out)
 
-    # More copies of one vector than a query can return, itself aside, change nothing.
-    copies = Window.partitionBy("v").orderBy("vec_id")
-    index = vectors.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k + 1}").select("vec_id", "v")
     schema = "leaf bigint, vec_id bigint, v array<double>"
     stored = index.mapInPandas(store, schema).groupBy("leaf")
     asked = vectors.where(is_query).repartition("vec_id").mapInPandas(ask, schema).groupBy("leaf")
