@@ -11,7 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from visaledger.llm import bpe, common, components, language, minhash, mixing, passages, simhash, stages, vectors, warc
+from visaledger.llm import bpe, common, components, language, minhash, mixing, passages, simhash, stages, toxicity, vectors, \
+    warc
 
 WORDS = "river stone paper lamp green walks under seven cloud table north quick".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -254,6 +255,14 @@ def test_trees_are_fitted_on_the_index_without_surplus_copies(spark, monkeypatch
     assert set(samples) == {(46, 1.0)}
 
 
+def test_toxicity_of_long_texts_does_not_depend_on_steps(monkeypatch):
+    network = toxicity.WordNetwork()
+    texts = [prose(i, i % 13) for i in range(100)]
+    whole = [network.score(t, 0.3) for t in texts]
+    monkeypatch.setattr(toxicity, "STEP", 4)
+    assert [network.score(t, 0.3) for t in texts] == pytest.approx(whole, abs=1e-6)
+
+
 def test_stages_keep_clean_documents_and_take_empty_tables(spark, docs):
     rows = stages.keep_one_of_near_duplicates(spark, docs, "").collect()
     kept = [r.doc_id for r in rows]

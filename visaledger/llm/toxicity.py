@@ -183,7 +183,7 @@ class WordNetwork:
             found = self.responses[numbers] if part else np.zeros((1, TAPS * FILTERS + len(lang)), np.float32)
             lang += found[:STEP, TAPS * FILTERS:].sum(axis=0)
             taps = found[:, :TAPS * FILTERS]
-            if start + STEP >= len(words):
+            if len(part) < STEP + WIDTHS[-1] - 1:  # the text ends here, or with the first word of the next step
                 taps = np.concatenate((taps, np.zeros((WIDTHS[-1] - 1, taps.shape[1]), np.float32)))
             best = np.maximum(best, self.convolve(taps).max(axis=0))
         return float(rescaled(self.pool(best[None]), self.thresholds[lang.argmax()], toxic_from))
