@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from visaledger.llm import bpe, language, minhash, mixing, passages, quality, simhash, toxicity, vectors, warc
+from visaledger.llm import bpe, context_trees, language, minhash, mixing, passages, quality, simhash, toxicity, vectors, warc
 from visaledger.llm.common import held_out, read_table
 
 
@@ -83,3 +83,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = quality.score_quality(read_table(spark, tables_dir, "documents"),
                                   read_table(spark, tables_dir, "labels"), good_from=0.7, keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a byte model and a word model of nine tenths of them."""
+    held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    return context_trees.log_scores(read_table(spark, tables_dir, "documents"), ~held, keep=["doc_id"]) \
+        .select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
