@@ -24,11 +24,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def materialised(df: DataFrame, label: str) -> DataFrame:
+def materialised(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write to the shared work folder and read back: later steps do not repeat the work before it."""
     spark = df.sparkSession
     path = new_run_folder(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

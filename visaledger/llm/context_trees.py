@@ -7,8 +7,8 @@ estimate per context length, and the lengths are mixed: a context's own estimate
 explained the corpus better than its longer contexts did. The mixed probability of every
 byte behind its context, summed over a text as a logarithm, is the text's code length.
 
-The corpus is counted in blocks. A block asks for each word and each five bytes it holds once,
-and the answers meet its texts again, so neither a text nor the model is held whole anywhere.
+The corpus is counted in blocks. A few blocks together ask once for each word and byte string they hold,
+and the answers meet their texts again, so the model is held whole nowhere.
 """
 
 from __future__ import annotations
@@ -36,6 +36,12 @@ SHARED = 3
 #: Text of one block, in bytes; a longer single text is a block of its own.
 BLOCK_BYTES = 32 << 20
 
+#: Blocks that ask together: fewer questions, but more answers held at once.
+BLOCKS_TOGETHER = 4
+
+#: Text handled in one step, in bytes.
+STEP_BYTES = 2 << 20
+
 #: Closes a text. No word holds it, so it also marks the keys of byte strings among those of words.
 END = b"\n"
 
@@ -181,8 +187,8 @@ def looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.nda
 class Block:
     """What one block of texts holds: words and byte strings, with their counts in the texts to learn from."""
 
-    def __init__(self, number: int):
-        self.number, self.size = number, 0
+    def __init__(self, group: int):
+        self.group, self.size = group, 0
         self.words: Counter[bytes] = Counter()
         self.strings: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -204,30 +210,29 @@ class Block:
         keys, counts = summed(*map(np.concatenate, zip(*self.strings)))
         for column, n in ((pa.array(self.words.keys(), pa.binary()), pa.array(self.words.values(), pa.int64())),
                           (as_binary(keys), pa.array(counts))):
-            rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(n), self.number)), column, n,
+            rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(n), self.group)), column, n,
                                                pa.nulls(len(n), pa.binary())], schema=schema)
             yield from (rows.slice(i, 1 << 16) for i in range(0, len(n), 1 << 16))
 
 
 def counted_blocks(docs: DataFrame, learn: Column, keep: list[str], text: str) -> DataFrame:
-    """The blocks of all texts: rows (block, key, n) of what they hold, and rows (block, pack) of the texts."""
-    schema = to_arrow_schema(StructType.fromDDL("block bigint, key binary, n bigint, pack binary"))
+    """The blocks of all texts: rows (asker, key, n) of what they hold, and rows (asker, pack) of the texts."""
+    schema = to_arrow_schema(StructType.fromDDL("asker bigint, key binary, n bigint, pack binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        block = Block(task)
-        for part in chain.from_iterable(slices(batch, "__text") for batch in batches):
+        block = Block(TaskContext.get().partitionId() // BLOCKS_TOGETHER << 32)
+        for part in chain.from_iterable(slices(batch, "__text", STEP_BYTES) for batch in batches):
             texts = [b" ".join(t.lower().split()) for t in part.column("__text").to_pylist()]
             if block.size and block.size + sum(map(len, texts)) > BLOCK_BYTES:
                 yield from block.rows(schema)
-                block = Block(block.number + 1)
+                block = Block(block.group + 1)
             block.add(texts, part.column("__learn").to_pylist())
             kept = pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(texts, pa.large_binary())],
                                               names=[*map(str, range(len(keep))), "text"])
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
                 out.write_batch(kept)
-            yield pa.RecordBatch.from_arrays([pa.array([block.number]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array([block.group]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
                                               pa.array([sink.getvalue().to_pybytes()], pa.binary())], schema=schema)
         if block.strings:
             yield from block.rows(schema)
@@ -235,7 +240,7 @@ def counted_blocks(docs: DataFrame, learn: Column, keep: list[str], text: str) -
 
     inputs = [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(keep)]
     return docs.select(*inputs, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("__text"),
-                       F.coalesce(learn, F.lit(False)).alias("__learn")).mapInArrow(run, "block bigint, key binary, n bigint, pack binary")
+                       F.coalesce(learn, F.lit(False)).alias("__learn")).mapInArrow(run, "asker bigint, key binary, n bigint, pack binary")
 
 
 def whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -307,9 +312,9 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
     spark = docs.sparkSession
     new = StructType.fromDDL(NEW_FIELDS)
     keep = without(docs.columns if keep is None else keep, new.names)
-    blocks = materialised(counted_blocks(docs, learn, keep, text), "text-blocks")
-    asked = blocks.where("key is not null")
-    counts = materialised(asked.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
+    blocks = materialised(counted_blocks(docs, learn, keep, text), "text-blocks", "zstd")
+    asked = materialised(blocks.where("key is not null").groupBy("asker", "key").agg(F.sum("n").alias("n")), "questions", "zstd")
+    counts = materialised(asked.groupBy("key").agg(F.sum("n").alias("n")), "key-counts", "zstd")
     is_string = F.startswith("key", F.lit(END))
     facts = counts.where(~is_string).agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     learnt, distinct = facts.n or 0, facts.distinct
@@ -319,9 +324,10 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
         .groupBy("node").agg(F.sum("ones"), F.sum("total"), F.sum("longer")).orderBy("node").toPandas()  # 2**24 rows at most
     short = spark.sparkContext.broadcast(short_levels(*(nodes.iloc[:, i].to_numpy() for i in range(4))))
 
+    # Code lengths keep 24 bits, which makes the answers compress to half their size.
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in whole_contexts(batches):
-            yield pa.RecordBatch.from_arrays([as_binary(keys), pa.array(code_lengths(keys, n, short.value))],
+            yield pa.RecordBatch.from_arrays([as_binary(keys), pa.array(np.float32(code_lengths(keys, n, short.value)).astype(float))],
                                              names=["key", "value"])
 
     answers = strings.mapInArrow(answer, "key binary, value double") \
@@ -348,8 +354,9 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
                         [*(rows.column(i).cast(arrow.field(i).type) for i in range(len(keep))), *map(pa.array, made)], schema=arrow)
         pa.default_memory_pool().release_unused()
 
-    # A block's answers come first, then its texts. The sort keeps a block's rows together.
-    return asked.select("block", "key").join(answers, "key").select("block", "key", "value", F.lit(None).cast("binary").alias("pack")) \
-        .unionByName(blocks.where("pack is not null").select("block", "key", F.lit(None).cast("double").alias("value"), "pack")) \
-        .repartition("block").sortWithinPartitions("block", F.col("pack").isNotNull()) \
+    # The answers come first, then the texts they are for. The sort keeps them together.
+    packs = blocks.where("pack is not null").select("asker", F.lit(None).cast("binary").alias("key"),
+                                                    F.lit(None).cast("double").alias("value"), "pack")
+    return asked.join(answers, "key").select("asker", "key", "value", F.lit(None).cast("binary").alias("pack")) \
+        .unionByName(packs).repartition("asker").sortWithinPartitions("asker", F.col("pack").isNotNull()) \
         .select("key", "value", "pack").mapInArrow(score, schema)
