@@ -96,7 +96,8 @@ def as_numbers(values: pa.Array) -> np.ndarray:
     """The reverse of :func:`as_binary`."""
     if not len(values):
         return np.empty(0, dtype=np.int64)
-    data = np.frombuffer(b"".join(values.to_pylist()), dtype=np.uint8).reshape(-1, DEPTH + 2)
+    width = DEPTH + 2
+    data = np.frombuffer(values.buffers()[2], dtype=np.uint8)[values.offset * width:][:len(values) * width].reshape(-1, width)
     found = np.zeros((len(data), 8), dtype=np.uint8)
     found[:, 7 - DEPTH:] = data[:, 1:]
     return found.view(">i8").ravel().astype(np.int64)
@@ -191,6 +192,7 @@ class Block:
         self.group, self.size = group, 0
         self.words: Counter[bytes] = Counter()
         self.strings: list[tuple[np.ndarray, np.ndarray]] = []
+        self.pending = 0
 
     def add(self, texts: list[bytes], learn: list[bool]) -> None:
         self.size += sum(map(len, texts))
@@ -199,6 +201,7 @@ class Block:
             if chosen:
                 keys, found = summed(byte_strings(chosen)[0])
                 self.strings.append((keys, found * counts))
+                self.pending += len(keys)
                 words = (t.split() for t in chosen)
                 if counts:
                     self.words.update(chain.from_iterable(words))
@@ -206,8 +209,15 @@ class Block:
                 else:
                     self.words.update(dict.fromkeys(chain([b""], chain.from_iterable(words)), 0))
 
+        if self.pending > 1 << 20:
+            self.merge()
+
+    def merge(self) -> None:
+        self.strings, self.pending = [summed(*map(np.concatenate, zip(*self.strings)))], 0
+
     def rows(self, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        keys, counts = summed(*map(np.concatenate, zip(*self.strings)))
+        self.merge()
+        keys, counts = self.strings[0]
         for column, n in ((pa.array(self.words.keys(), pa.binary()), pa.array(self.words.values(), pa.int64())),
                           (as_binary(keys), pa.array(counts))):
             rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(n), self.group)), column, n,
@@ -277,10 +287,10 @@ class Answers:
         table = pa.Table.from_batches(rows).combine_chunks()
         keys, values = table.column("key").combine_chunks(), table.column("value").to_numpy()
         is_string = pc.starts_with(keys, END)
-        self.words = dict(zip(keys.filter(pc.invert(is_string)).to_pylist(), values[~is_string.to_numpy(zero_copy_only=False)]))
-        strings = as_numbers(keys.filter(is_string))
+        strings, chosen = as_numbers(keys.filter(is_string)), is_string.to_numpy(zero_copy_only=False)
         order = np.argsort(strings)
-        self.strings, self.lengths = strings[order], values[is_string.to_numpy(zero_copy_only=False)][order]
+        self.strings, self.lengths = strings[order], values[chosen][order]
+        self.words = dict(zip(keys.filter(pc.invert(is_string)).to_pylist(), values[~chosen].astype(np.int64).tolist()))
 
     def scores(self, texts: list[bytes], learnt: int, distinct: int) -> tuple[np.ndarray, ...]:
         """The new columns for texts of this block."""
@@ -346,7 +356,9 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
                         held, answered = [], None
                     held.append(batch.slice(start, stop - start))
                     continue
-                answered = answered or Answers(held)
+                if not answered:
+                    answered = Answers(held)
+                    held = []
                 for pack in batch.column("pack").slice(start, stop - start):
                     rows = pa.ipc.open_stream(pack.as_buffer()).read_next_batch()
                     made = answered.scores(rows.column("text").to_pylist(), learnt, distinct)
