@@ -283,14 +283,22 @@ def explained_by_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 class Answers:
     """What the corpus says about the words and byte strings of one block."""
 
-    def __init__(self, rows: list[pa.RecordBatch]):
-        table = pa.Table.from_batches(rows).combine_chunks()
-        keys, values = table.column("key").combine_chunks(), table.column("value").to_numpy()
+    def __init__(self):
+        self.words: dict[bytes, int] = {}
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: pa.Array, values: np.ndarray) -> None:
         is_string = pc.starts_with(keys, END)
-        strings, chosen = as_numbers(keys.filter(is_string)), is_string.to_numpy(zero_copy_only=False)
-        order = np.argsort(strings)
-        self.strings, self.lengths = strings[order], values[chosen][order]
-        self.words = dict(zip(keys.filter(pc.invert(is_string)).to_pylist(), values[~chosen].astype(np.int64).tolist()))
+        chosen = is_string.to_numpy(zero_copy_only=False)
+        self.waiting.append((as_numbers(keys.filter(is_string)), values[chosen]))
+        self.words.update(zip(keys.filter(pc.invert(is_string)).to_pylist(), values[~chosen].astype(np.int64).tolist()))
+
+    def ready(self) -> None:
+        """Put the byte strings in order, when all have come."""
+        if self.waiting:
+            strings, lengths = map(np.concatenate, zip(*self.waiting))
+            order = np.argsort(strings)
+            self.strings, self.lengths, self.waiting = strings[order], lengths[order], []
 
     def scores(self, texts: list[bytes], learnt: int, distinct: int) -> tuple[np.ndarray, ...]:
         """The new columns for texts of this block."""
@@ -340,28 +348,26 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
             yield pa.RecordBatch.from_arrays([as_binary(keys), pa.array(np.float32(code_lengths(keys, n, short.value)).astype(float))],
                                              names=["key", "value"])
 
-    answers = strings.mapInArrow(answer, "key binary, value double") \
+    replies = strings.mapInArrow(answer, "key binary, value double") \
         .unionByName(counts.where(~is_string).select("key", F.col("n").cast("double").alias("value")))
     schema = StructType([docs.schema[c] for c in keep] + new.fields)
     arrow = to_arrow_schema(schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        answered = None
+        answers, complete = Answers(), False
         for batch in batches:
             is_pack = batch.column("pack").is_valid().to_numpy(zero_copy_only=False)
             for start, stop in runs(is_pack):
                 if not is_pack[start]:
-                    if answered:
-                        held, answered = [], None
-                    held.append(batch.slice(start, stop - start))
+                    if complete:
+                        answers, complete = Answers(), False
+                    answers.add(batch.column("key").slice(start, stop - start), batch.column("value").to_numpy(zero_copy_only=False)[start:stop])
                     continue
-                if not answered:
-                    answered = Answers(held)
-                    held = []
+                answers.ready()
+                complete = True
                 for pack in batch.column("pack").slice(start, stop - start):
                     rows = pa.ipc.open_stream(pack.as_buffer()).read_next_batch()
-                    made = answered.scores(rows.column("text").to_pylist(), learnt, distinct)
+                    made = answers.scores(rows.column("text").to_pylist(), learnt, distinct)
                     yield pa.RecordBatch.from_arrays(
                         [*(rows.column(i).cast(arrow.field(i).type) for i in range(len(keep))), *map(pa.array, made)], schema=arrow)
         pa.default_memory_pool().release_unused()
@@ -369,6 +375,6 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
     # The answers come first, then the texts they are for. The sort keeps them together.
     packs = blocks.where("pack is not null").select("asker", F.lit(None).cast("binary").alias("key"),
                                                     F.lit(None).cast("double").alias("value"), "pack")
-    return asked.join(answers, "key").select("asker", "key", "value", F.lit(None).cast("binary").alias("pack")) \
+    return asked.join(replies, "key").select("asker", "key", "value", F.lit(None).cast("binary").alias("pack")) \
         .unionByName(packs).repartition("asker").sortWithinPartitions("asker", F.col("pack").isNotNull()) \
         .select("key", "value", "pack").mapInArrow(score, schema)
