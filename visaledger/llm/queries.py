@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from visaledger.llm import bpe, context_trees, language, minhash, mixing, passages, quality, simhash, toxicity, vectors, warc
+from visaledger.llm import bpe, context_trees, language, minhash, mixing, passages, quality, simhash, \
+    token_pairs, toxicity, vectors, warc
 from visaledger.llm.common import held_out, read_table
 
 
@@ -90,3 +91,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     return context_trees.log_scores(read_table(spark, tables_dir, "documents"), ~held, keep=["doc_id"]) \
         .select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, and how usual its token pairs are."""
+    return token_pairs.align_tokenizers(read_table(spark, tables_dir, "documents"), bpe.read_definition(), token_pairs.read_pieces(),
+                                        keep=["doc_id"])[0]
