@@ -37,7 +37,7 @@ SHARED = 3
 BLOCK_BYTES = 32 << 20
 
 #: Blocks that ask together: fewer questions, but more answers held at once.
-BLOCKS_TOGETHER = 4
+BLOCKS_TOGETHER = 3
 
 #: Text handled in one step, in bytes.
 STEP_BYTES = 2 << 20
@@ -280,32 +280,41 @@ def explained_by_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                          names=["node", "ones", "total", "longer"])
 
 
+def hashes(words: Iterable[bytes], count: int) -> np.ndarray:
+    return np.fromiter(map(hash, words), dtype=np.int64, count=count)
+
+
 class Answers:
-    """What the corpus says about the words and byte strings of one block."""
+    """What the corpus says about the words and byte strings of a few blocks.
+
+    Words are held as their 64-bit hashes in this process, which takes a tenth of a dictionary's memory.
+    """
 
     def __init__(self):
-        self.words: dict[bytes, int] = {}
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting: list[tuple[np.ndarray, ...]] = []
 
     def add(self, keys: pa.Array, values: np.ndarray) -> None:
         is_string = pc.starts_with(keys, END)
         chosen = is_string.to_numpy(zero_copy_only=False)
-        self.waiting.append((as_numbers(keys.filter(is_string)), values[chosen]))
-        self.words.update(zip(keys.filter(pc.invert(is_string)).to_pylist(), values[~chosen].astype(np.int64).tolist()))
+        words = keys.filter(pc.invert(is_string)).to_pylist()
+        self.waiting.append((as_numbers(keys.filter(is_string)), values[chosen], hashes(words, len(words)), values[~chosen]))
 
     def ready(self) -> None:
-        """Put the byte strings in order, when all have come."""
+        """Put the answers in order, when all have come."""
         if self.waiting:
-            strings, lengths = map(np.concatenate, zip(*self.waiting))
+            strings, lengths, words, counts = map(np.concatenate, zip(*self.waiting))
+            self.waiting = []
             order = np.argsort(strings)
-            self.strings, self.lengths, self.waiting = strings[order], lengths[order], []
+            self.strings, self.lengths = strings[order], lengths[order]
+            order = np.argsort(words)
+            self.words, self.counts = words[order], counts[order]
 
     def scores(self, texts: list[bytes], learnt: int, distinct: int) -> tuple[np.ndarray, ...]:
         """The new columns for texts of this block."""
         tokens = [[*t.split(), b""] for t in texts]
         sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
         first = np.cumsum(sizes) - sizes
-        n = np.fromiter(map(self.words.__getitem__, chain.from_iterable(tokens)), dtype=float, count=sizes.sum())
+        n = self.counts[np.searchsorted(self.words, hashes(chain.from_iterable(tokens), sizes.sum()))]
         base = np.log10((n + 0.1) / (learnt + 0.1 * (distinct + 1)))
         keys, starts = byte_strings(texts)
         return (sizes, np.add.reduceat((n > 0).astype(np.int64), first), np.full(len(texts), learnt),
