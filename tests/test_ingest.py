@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from visaledger.plans import ingest_jobs
-from visaledger.plans.ingest_jobs import IngestInterrupted, Lake
+from visaledger.plans.ingest_jobs import IngestInterrupted
 from visaledger.schemas import FILING_COLUMNS, FILING_SCHEMA, MANIFEST_SCHEMA, PETITION_SCHEMA
 from visaledger.sources import petition_csv, releases, workbook
+from visaledger.sources.bronze import partition_values
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 RAW = "path string, source string, file_name string, bytes bigint, modified_at timestamp, etag string"
@@ -162,7 +163,9 @@ def lake(spark):
         ("LCA_Disclosure_Data_FY2026_Q3.xlsx", "e3", 2026, 3, "duckdb-xlsx-1"),
     ])
     pets = spark.createDataFrame([], PETITION_SCHEMA)
-    return ingest_jobs.seed_lake(spark, Lake(root), bronze, pets, prior)
+    bronze.write.parquet(os.path.join(root, "given", "lca_filings.parquet"))
+    pets.write.parquet(os.path.join(root, "given", "uscis_petitions.parquet"))
+    return ingest_jobs.adopt_bronze(spark, os.path.join(root, "lake"), os.path.join(root, "given"), prior)
 
 
 LANDING = [("lca", "LCA_Disclosure_Data_FY2026_Q2.xlsx", "e2"), ("lca", "LCA_Disclosure_Data_FY2026_Q3.xlsx", "e3-b"),
@@ -198,6 +201,8 @@ def test_ingest_replaces_whole_releases(spark, lake):
     record = {r["source_file"]: r for r in ingest_jobs.read_manifest(spark, lake).collect()}
     assert record["LCA_Disclosure_Data_FY2026_Q4.xlsx"]["rows"] == 2
     assert record["LCA_Disclosure_Data_FY2026_Q3.xlsx"]["source_etag"] == "e3-b"
+    # releases that did not arrive are read where they were, and only the two that did were written
+    assert partition_values(spark, lake.filings, 2) == [("2026", "3"), ("2026", "4")]
     # a run after success finds nothing to do
     again = ingest_jobs.ingest_filings(spark, lake, raw_files(spark, LANDING), rows, headers)
     assert again.processed == []

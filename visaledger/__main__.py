@@ -2,6 +2,7 @@
 
     python -m visaledger build    --bronze DIR [--lake DIR] [--out DIR] [--only-if-changed]
     python -m visaledger ingest   --landing DIR --lake DIR [--source lca|uscis|all] [--force]
+    python -m visaledger refresh  --landing DIR --lake DIR --build DIR --out DIR [--adopt DIR]
     python -m visaledger export   {gold,feeds,extracts,scorecard} (--build DIR | --bronze DIR) --out DIR
     python -m visaledger discover --landing DIR --seen-out DIR [--new-out DIR]
     python -m visaledger stream   --source DIR --table DIR --checkpoint DIR
@@ -37,6 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--source", choices=("lca", "uscis", "all"), default="all")
     i.add_argument("--force", action="store_true")
 
+    r = sub.add_parser("refresh", help="ingest, rebuild, check and publish whatever has changed")
+    r.add_argument("--landing", required=True, help="folder with the landing-zone tables and the title rules")
+    r.add_argument("--lake", required=True)
+    r.add_argument("--build", required=True)
+    r.add_argument("--out", required=True, help="folder of the published feeds and gold tables")
+    r.add_argument("--adopt", help="bronze tables whose releases count until the lake holds newer ones")
+
     e = sub.add_parser("export", help="write gold tables, report feeds, workbook extracts or the scorecard")
     e.add_argument("what", choices=("gold", "feeds", "extracts", "scorecard"))
     source = e.add_mutually_exclusive_group(required=True)
@@ -90,6 +98,13 @@ def main(argv: list[str] | None = None) -> int:
                                                   read_table(spark, args.landing, "petition_csv_lines"),
                                                   read_table(spark, args.landing, "csv_headers"), force=args.force)
             out["uscis"] = {"processed": report.processed, "errors": report.errors}
+    elif args.command == "refresh":
+        from dataclasses import asdict
+
+        from visaledger.plans.ingest_jobs import Lake
+        from visaledger.plans.refresh import refresh
+
+        out = asdict(refresh(spark, args.landing, Lake(args.lake, args.adopt), args.build, args.out))
     elif args.command == "export":
         from visaledger.plans import exports
         from visaledger.plans.warehouse import open_build, open_warehouse

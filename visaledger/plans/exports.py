@@ -119,12 +119,13 @@ def ask_gold(spark: SparkSession, sql: str, max_rows: int = ASK_MAX_ROWS,
         raise ValueError("only a single read-only query (SELECT, WITH, VALUES or TABLE) is allowed") from error
     finally:
         spark.conf.set("spark.sql.runSQLOnFiles", files)
-    floats = {f.name for f in result.schema.fields if f.dataType.typeName() in ("double", "float")}
-    shaped = result.select(*[F.round(F.col(c), places).alias(c) if c in floats else F.col(c) for c in result.columns])
+    # Unnamed expressions give names that hold dots or repeat, so columns go by position until the end.
+    placed = result.toDF(*(f"c{i}" for i in range(len(result.columns))))
+    floats = {f.name for f in placed.schema.fields if f.dataType.typeName() in ("double", "float")}
+    shaped = placed.select(*(F.round(c, places).alias(c) if c in floats else c for c in placed.columns))
     rows = shaped.limit(max_rows + 1).collect()
-    truncated = len(rows) > max_rows
-    page = spark.createDataFrame(rows[:max_rows], shaped.schema) if rows else spark.createDataFrame([], shaped.schema)
-    return page.withColumn("truncated", F.lit(truncated))
+    page = spark.createDataFrame([tuple(r) for r in rows[:max_rows]], shaped.schema)
+    return page.withColumn("truncated", F.lit(len(rows) > max_rows)).toDF(*result.columns, "truncated")
 
 
 # ---------------------------------------------------------------- web feeds
@@ -214,6 +215,14 @@ def scorecard_export(spark: SparkSession, tables_dir: str, min_filings: int = 3)
 # ---------------------------------------------------------------- named queries
 
 
+def scorecard_extract(spark: SparkSession, tables_dir: str, min_filings: int = 3) -> DataFrame:
+    """Number of sponsors in the scorecard written as a headered CSV extract under a new run folder."""
+    out = new_run_folder(spark, "scorecard")
+    schema = export_scorecard(open_warehouse(spark, tables_dir), out, min_filings).schema
+    written = spark.read.schema(schema).option("header", "true").option("escape", '"').csv(_join(out, "sponsors"))
+    return written.agg(F.lit("sponsor_scorecard").alias("extract"), F.count(F.lit(1)).alias("rows"))
+
+
 def gold_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the six gold tables written for ad-hoc questions."""
     return export_gold(open_warehouse(spark, tables_dir), new_run_folder(spark, "gold"))

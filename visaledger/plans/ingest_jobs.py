@@ -32,7 +32,7 @@ from visaledger.schemas import (
     FILING_COLUMNS, FILING_SCHEMA, MANIFEST_SCHEMA, PETITION_COLUMNS, PETITION_SCHEMA, READER_VERSIONS,
 )
 from visaledger.sources import petition_csv, releases, workbook
-from visaledger.sources.bronze import path_exists
+from visaledger.sources.bronze import partition_values, path_exists, read_filings, read_petitions
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,12 @@ class IngestInterrupted(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
+    """The lake's folder and, optionally, a folder of bronze tables that it adopts.
+
+    Adopted releases are read where they are. An ingested release takes the place of its adopted rows.
+    """
     root: str
+    adopted: str | None = None
 
     def _join(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -83,17 +88,28 @@ def _write_zstd(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_lake_filings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The bronze filing table of a lake: every release, columns in bronze order."""
-    if not path_exists(spark, lake.filings):
-        return spark.createDataFrame([], FILING_SCHEMA)
-    df = spark.read.schema(FILING_SCHEMA).option("basePath", lake.filings).parquet(lake.filings)
-    return df.select(*FILING_SCHEMA.fieldNames())
+    own = spark.createDataFrame([], FILING_SCHEMA)
+    if path_exists(spark, lake.filings):
+        own = spark.read.schema(FILING_SCHEMA).option("basePath", lake.filings).parquet(lake.filings).select(*FILING_SCHEMA.fieldNames())
+    if not lake.adopted:
+        return own
+    replaced = partition_values(spark, lake.filings, 2)
+    keep = F.lit(True)
+    for year, quarter in replaced:
+        keep &= ~(F.col("source_fiscal_year").eqNullSafe(int(year)) & F.col("source_quarter").eqNullSafe(int(quarter)))
+    return read_filings(spark, lake.adopted).where(keep).unionByName(own)
 
 
 def read_lake_petitions(spark: SparkSession, lake: Lake) -> DataFrame:
     """The bronze petition table of a lake: every fiscal year, columns in bronze order."""
-    if not path_exists(spark, lake.petitions):
-        return spark.createDataFrame([], PETITION_SCHEMA)
-    return spark.read.option("basePath", lake.petitions).parquet(lake.petitions).select(*PETITION_COLUMNS)
+    own = spark.createDataFrame([], PETITION_SCHEMA)
+    if path_exists(spark, lake.petitions):
+        own = spark.read.schema(PETITION_SCHEMA).option("basePath", lake.petitions).parquet(lake.petitions).select(*PETITION_COLUMNS)
+    if not lake.adopted:
+        return own
+    replaced = [int(year) for year, in partition_values(spark, lake.petitions, 1)]
+    year, _ = releases.release_period(F.lit("uscis"), F.col("source_file"))
+    return read_petitions(spark, lake.adopted).where(~F.coalesce(year.isin(*replaced), F.lit(False))).unionByName(own)
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -108,19 +124,10 @@ def _write_manifest_records(records: DataFrame, lake: Lake) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(lake.manifest))
 
 
-def seed_lake(spark: SparkSession, lake: Lake, filings: DataFrame | None = None, petitions: DataFrame | None = None,
-              manifest: DataFrame | None = None) -> Lake:
-    """Adopt existing bronze tables and a manifest into the lake layout (one write each)."""
-    if filings is not None:
-        (filings.select(*FILING_SCHEMA.fieldNames()).write.mode("overwrite").option("compression", "zstd")
-         .partitionBy("source_fiscal_year", "source_quarter").parquet(lake.filings))
-    if petitions is not None:
-        fy, _ = releases.release_period(F.lit("uscis"), F.col("source_file"))
-        (petitions.select(*PETITION_COLUMNS).withColumn("release_fiscal_year", fy)
-         .write.mode("overwrite").option("compression", "zstd").partitionBy("release_fiscal_year")
-         .parquet(lake.petitions))
-    if manifest is not None:
-        _write_manifest_records(manifest, lake)
+def adopt_bronze(spark: SparkSession, root: str, folder: str, manifest: DataFrame) -> Lake:
+    """A lake over existing bronze tables and the manifest of their files; only the manifest is written."""
+    lake = Lake(root, folder)
+    _write_manifest_records(manifest, lake)
     return lake
 
 

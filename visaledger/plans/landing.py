@@ -4,9 +4,9 @@
 the listing (`raw_files`), the last manifest (`ingest_manifest`), decoded
 workbook rows (`sheet_rows`, `sheet_headers`), raw export lines
 (`petition_csv_lines`, `csv_headers`), stored release pages and the set of
-announced releases. Ingest queries adopt the current bronze into a fresh lake
-folder under the session's work folder, run the ingest there and return the
-resulting tables, so the inputs stay untouched.
+announced releases. Ingest queries run in a fresh lake folder that adopts the
+current bronze where it is, so the inputs stay untouched and only arrived
+releases are written.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from visaledger.plans.ingest_jobs import IngestInterrupted, Lake
 from visaledger.schemas import MANIFEST_SCHEMA
 from visaledger.session import new_run_folder
 from visaledger.sources import petition_csv, releases, workbook
-from visaledger.sources.bronze import read_filings, read_petitions, read_table
+from visaledger.sources.bronze import read_filings, read_table
 
 log = logging.getLogger(__name__)
 
@@ -94,15 +94,9 @@ def petition_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest runs
 
 
-def adopt_current_lake(spark: SparkSession, tables_dir: str, filings: bool = True, petitions: bool = True) -> Lake:
-    """A fresh lake folder holding the current bronze tables (those asked for) and the manifest."""
-    lake = Lake(new_run_folder(spark, "lake"))
-    return ingest_jobs.seed_lake(
-        spark, lake,
-        read_filings(spark, tables_dir) if filings else None,
-        read_petitions(spark, tables_dir) if petitions else None,
-        _manifest(spark, tables_dir),
-    )
+def adopt_current_lake(spark: SparkSession, tables_dir: str) -> Lake:
+    """A fresh lake over the current bronze tables, which stay where they are, and the manifest."""
+    return ingest_jobs.adopt_bronze(spark, new_run_folder(spark, "lake"), tables_dir, _manifest(spark, tables_dir))
 
 
 def run_filing_ingest(spark: SparkSession, tables_dir: str, lake: Lake, force: bool = False, on_data_written=None):
@@ -121,14 +115,14 @@ def run_petition_ingest(spark: SparkSession, tables_dir: str, lake: Lake, force:
 
 def ingested_filings(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The bronze filing table after ingesting newly arrived or replaced workbooks."""
-    lake = adopt_current_lake(spark, tables_dir, petitions=False)
+    lake = adopt_current_lake(spark, tables_dir)
     run_filing_ingest(spark, tables_dir, lake, force)
     return ingest_jobs.read_lake_filings(spark, lake)
 
 
 def ingested_petitions(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """The bronze petition table after ingesting newly arrived or re-read exports."""
-    lake = adopt_current_lake(spark, tables_dir, filings=False)
+    lake = adopt_current_lake(spark, tables_dir)
     run_petition_ingest(spark, tables_dir, lake, force)
     return ingest_jobs.read_lake_petitions(spark, lake)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visaledger.operators import cases, marts, petitions, quality, reports, staging
+from visaledger.operators import cases, marts, petitions, quality, reports, reviews, staging
 from visaledger.operators.staging import STAGED_FILING_COLUMNS
 from visaledger.plans.warehouse import Warehouse, open_warehouse
 
@@ -364,6 +364,63 @@ def wage_lookup(spark: SparkSession, tables_dir: str, role: str = "data_engineer
     return reports.wage_lookup(gold_role_wages(spark, tables_dir), year, role, wage_level, state)
 
 
+# ---------------------------------------------------------------- reviews
+
+
+def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each filing release revised cases that were published before."""
+    return reviews.release_revisions(_wh(spark, tables_dir).bronze_filings())
+
+
+def unmatched_petitioners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Petition employers that match no filing employer, with those that share their tax digits."""
+    wh = _wh(spark, tables_dir)
+    return reviews.unmatched_petitioners(wh.matched(), wh.bronze_filings())
+
+
+def role_rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each job-title rule decides, and where only the order of the rules does."""
+    wh = _wh(spark, tables_dir)
+    return reviews.rule_overlaps(wh.latest(), wh.rules())
+
+
+def filing_fates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every received filing row as counted, or as left out for a reason."""
+    wh = _wh(spark, tables_dir)
+    return reviews.filing_fates(wh.bronze_filings(), wh.latest())
+
+
+def role_totals_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly role totals as they stood after every release."""
+    wh = _wh(spark, tables_dir)
+    return reviews.role_totals_by_release(wh.staged_filings(), wh.rules())
+
+
+def national_denial_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Denial rate of all petitions per fiscal year and petition type."""
+    return reviews.national_denial_rates(_wh(spark, tables_dir).staged_petitions())
+
+
+def sponsor_job_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The titles under which each listed sponsor files each role."""
+    wh = _wh(spark, tables_dir)
+    return reviews.sponsor_job_titles(wh.fact(), reports.eligible_employers(wh.employer_role_year()), wh.employers())
+
+
+def state_growth_all_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-month growth of every dashboard role by worksite state."""
+    return reviews.state_growth_all_roles(_wh(spark, tables_dir).fact())
+
+
+def matched_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sponsors behind the company names that petitions are filed under."""
+    wh = _wh(spark, tables_dir)
+    recent = reports.recent_filings(wh.fact(), wh.coverage())
+    card = reports.sponsor_scorecard(recent, wh.employers(), wh.outcomes(), wh.coverage(), 3)
+    names = wh.bronze_petitions().select(F.col("employer_name").alias("company")).where("company is not null").distinct()
+    return reviews.match_companies(names, card)
+
+
 # ---------------------------------------------------------------- data checks
 
 

@@ -66,3 +66,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def partition_values(spark: SparkSession, root: str, depth: int) -> list[tuple[str, ...]]:
+    """Values of the partition folders (`column=value`) under a table's folder, from its listing alone."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), *["*=*"] * depth]))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    parts = [str(f.getPath().toString()).split("/")[-depth:] for f in found or ()]
+    return [tuple(p.split("=", 1)[1] for p in each) for each in parts]
