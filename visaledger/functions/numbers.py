@@ -32,19 +32,30 @@ def is_wage_valid(annual: Column, low: float = MIN_ANNUAL_WAGE,
     return F.coalesce(annual.between(low, high), F.lit(False))
 
 
-def canonical_number_text(text: Column) -> Column:
-    """One canonical text per number so that re-reading a release gives identical bronze.
+def canonical_number_texts(texts: Column) -> Column:
+    """One canonical text per number of an array, so that re-reading a release gives identical bronze.
 
     Whole values below 1e15 in magnitude print as integer digits (`85000.0` and
     `1.2e5` give `85000` and `120000`); other numbers print as the shortest
     decimal text that reads back as the same double (`88753.600000000006` gives
     `88753.6`), in positional notation. Non-numeric text is unchanged.
+
+    Each step names its value for the next, which keeps many columns within one generated stage.
     """
-    x = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    whole = (x == F.floor(x)) & (F.abs(x) < 1e15)
-    integer_text = x.cast("long").cast("string")
-    other = F.concat(F.when(x < 0, "-").otherwise(""), _positional(F.abs(x).cast("string")))
-    return F.when(x.isNull() | (F.abs(x) == float("inf")), text).when(whole, integer_text).otherwise(other)
+    read = F.transform(texts, lambda t: F.struct(t.alias("text"), F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).alias("x")))
+    shown = F.transform(read, lambda r: F.struct(r.text.alias("text"), r.x.alias("x"), F.abs(r.x).cast("string").alias("shown")))
+
+    def canonical(r: Column) -> Column:
+        other = F.concat(F.when(r.x < 0, "-").otherwise(""), _positional(r.shown))
+        return F.when(r.x.isNull() | (F.abs(r.x) == float("inf")), r.text) \
+            .when((r.x == F.floor(r.x)) & (F.abs(r.x) < 1e15), r.x.cast("long").cast("string")).otherwise(other)
+
+    return F.transform(shown, canonical)
+
+
+def canonical_number_text(text: Column) -> Column:
+    """The canonical text of a single number."""
+    return F.get(canonical_number_texts(F.array(text)), F.lit(0))
 
 
 def _positional(shown: Column) -> Column:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visaledger.functions.dates import serial_to_date_text
-from visaledger.functions.numbers import canonical_number_text
+from visaledger.functions.numbers import canonical_number_texts
 from visaledger.schemas import DATE_COLUMNS, FILING_COLUMNS, NUMBER_COLUMNS
 
 
@@ -42,21 +42,20 @@ def serial_dates_to_text(projected: DataFrame) -> DataFrame:
     )
 
 
+def _with_numbers(projected: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with their canonical numbers in one array, and where each number column is found in it."""
+    rows = projected.withColumn("_numbers", canonical_number_texts(F.array(*NUMBER_COLUMNS)))
+    return rows, {c: F.get("_numbers", F.lit(i)) for i, c in enumerate(NUMBER_COLUMNS)}
+
+
 def canonical_numbers(projected: DataFrame) -> DataFrame:
     """The eleven number columns in canonical number text."""
-    return projected.select(
-        "source_file", "row_number", *[canonical_number_text(F.col(c)).alias(c) for c in NUMBER_COLUMNS]
-    )
+    rows, numbers = _with_numbers(projected)
+    return rows.select("source_file", "row_number", *(number.alias(c) for c, number in numbers.items()))
 
 
 def bronze_payload(projected: DataFrame) -> DataFrame:
     """Allow-listed rows with canonical dates and numbers, keeping source_file and row_number."""
-    exprs = []
-    for name in FILING_COLUMNS:
-        col = F.col(name)
-        if name in DATE_COLUMNS:
-            col = serial_to_date_text(col)
-        elif name in NUMBER_COLUMNS:
-            col = canonical_number_text(col)
-        exprs.append(col.alias(name))
-    return projected.select("source_file", "row_number", *exprs)
+    rows, made = _with_numbers(projected)
+    made |= {c: serial_to_date_text(F.col(c)) for c in DATE_COLUMNS}
+    return rows.select("source_file", "row_number", *(made.get(c, F.col(c)).alias(c) for c in FILING_COLUMNS))
