@@ -241,18 +241,32 @@ def test_nearest_vectors_reach_nine_tenths(spark):
 
 
 def test_trees_are_fitted_on_the_index_without_surplus_copies(spark, monkeypatch):
-    samples, fit = [], vectors.fit_tree
-
-    def spied(sample, leaf, rng):
-        samples.append((len(sample), leaf))
-        return fit(sample, leaf, rng)
-
-    monkeypatch.setattr(vectors, "fit_tree", spied)
     monkeypatch.setattr(vectors, "LEAF", 0.5)
     data = [*np.random.default_rng(3).normal(size=(40, 4)).tolist(), *[[1.0, 2.0, 3.0, 4.0]] * 100]
-    table = spark.createDataFrame(list(enumerate(data)), "vec_id bigint, embedding array<double>")
-    vectors.nearest(table, F.col("vec_id") == 0, k=5)
-    assert set(samples) == {(46, 1.0)}
+    index = vectors.without_surplus_copies(spark.createDataFrame(list(enumerate(data)), "vec_id bigint, v array<double>"), k=5)
+    assert index.count() == 46
+    forest = vectors.fit_forest(index, 46, lambda rows: rows)
+    leaves = [sorted(round(46 * node[0]) for node in tree if len(node) == 1) for tree in forest]
+    assert leaves == [[1] * 40 + [6]] * vectors.TREES
+
+
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_nearest_vectors_rank_ties_by_id_and_score_in_double_precision(spark, element):
+    """Against every product, in one leaf: copies, opposite and unequally long vectors, repeated ids, and hardly any candidates."""
+    data = np.random.default_rng(4).integers(-3, 4, size=(90, 3)) / np.float32(7)
+    data = data[(data != 0).any(axis=1)].astype(np.float32 if element == "float" else float)
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    schema = f"vec_id bigint, embedding array<{element}>"
+    found = vectors.nearest(spark.createDataFrame([*rows, rows[3], (None, [1.0] * 3), (900, [None] * 3)], schema), F.col("vec_id") % 20 == 0)
+    exact = data.astype(float)
+    expected = []
+    for q in range(0, len(data), 20):
+        scores = [(-sum(a * b for a, b in zip(exact[q], exact[i])), i) for i in range(len(data)) if i != q]
+        expected += [(q, rank, i, pytest.approx(-s, abs=1e-15)) for rank, (s, i) in enumerate(sorted(scores)[:20], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+    few = vectors.nearest(spark.createDataFrame(rows[:3], schema), F.col("vec_id") == 0)
+    assert [r["rank"] for r in few.collect()] == [1, 2]
+    assert not vectors.nearest(spark.createDataFrame([], schema), F.col("vec_id") == 0).collect()
 
 
 def test_toxicity_of_long_texts_does_not_depend_on_steps(monkeypatch):

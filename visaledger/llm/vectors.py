@@ -1,6 +1,6 @@
 """Approximate nearest neighbours with a forest of random-projection trees.
 
-Trees are fitted on a bounded sample: each node projects its vectors on the line between two of them
+Each tree is fitted by one task on a bounded sample of its own: each node projects its vectors on the line between two of them
 and splits them in half. Every vector is then stored in one leaf of each tree. A query walks
 all trees at once through one priority queue, which always opens the node that lies least far
 beyond the splits passed so far, until the leaves it has reached hold the wanted share of the
@@ -10,7 +10,8 @@ index. The vectors in those leaves are compared with the query exactly.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from visaledger.llm.common import materialised
 
 #: Trees, and vectors in a leaf.
-TREES = 20
+TREES = 8
 LEAF = 1024
 
-#: Vectors that trees are fitted on at most.
-SAMPLE = 50_000
+#: Vectors that one tree is fitted on at most, but for the chance of a draw by hash.
+SAMPLE = 5_000
 
 #: Share of the index that a query is compared with. Vectors without any clusters need about half
 #: of it for nine in ten of the true neighbours; clustered ones do with much less.
@@ -94,13 +95,38 @@ def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     Null and zero vectors, and those with null or non-finite components, take no part, nor do
     vectors of another length than most. Of several vectors with one id the first in order stays.
     """
+    element = "float" if rows.schema[vector].dataType.elementType.typeName() == "float" else "double"
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    found = rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("v")) \
+    found = rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast(f"array<{element}>").alias("v")) \
         .where(F.col("vec_id").isNotNull() & F.forall("v", finite) & F.exists("v", lambda x: x != 0))
     common = found.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     return found.where(F.size("v") == (common.n if common else 0)).groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
+def without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """More copies of one vector than a query can return, itself aside, change nothing."""
+    copies = Window.partitionBy("v").orderBy("vec_id")
+    return vectors.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k + 1}").select("vec_id", "v")
+
+
+def stacked(column: pd.Series) -> np.ndarray:
+    return np.stack(column).astype(float)
+
+
+def fit_forest(index: DataFrame, held: int, prepare: Callable[[np.ndarray], np.ndarray]) -> list[list[tuple]]:
+    """Trees for an index of ``held`` vectors, each fitted in a task of its own; only the planes of their nodes come back."""
+    leaf = LEAF / held
+
+    def fit(drawn: pd.DataFrame) -> pd.DataFrame:
+        rows = prepare(stacked(drawn.sort_values("vec_id").v))
+        tree = fit_tree(rows, max(1.0, leaf * len(rows)), np.random.default_rng(int(drawn.tree.iloc[0])))
+        return pd.DataFrame({"nodes": [pickle.dumps(tree)]})
+
+    drawn = index.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))) \
+        .where(F.pmod(F.xxhash64("vec_id", "tree"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / held)))
+    return [pickle.loads(r.nodes) for r in drawn.groupBy("tree").applyInPandas(fit, "nodes binary").collect()]
+
+
 def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` vectors of largest inner product for each query: query_id, rank, vec_id, score.
 
@@ -109,35 +135,26 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
     """
     vectors = materialised(usable_vectors(rows, vec_id, vector), "vectors")
     spark = vectors.sparkSession
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     facts = vectors.agg(F.count("*").alias("n"), F.max(length).alias("longest"),
                         F.count(F.when(is_query, 1)).alias("queries"), F.max(F.size("v")).alias("d")).first()
     result = "query_id bigint, vec_id bigint, score double"
     if not facts.n:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
-    # More copies of one vector than a query can return, itself aside, change nothing.
-    copies = Window.partitionBy("v").orderBy("vec_id")
-    index = materialised(vectors.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k + 1}")
-                         .select("vec_id", "v"), "vector-index")
+    index = materialised(without_surplus_copies(vectors, k), "vector-index")
     held = index.count()
 
-    # A sample by hash of the id: the whole index when it is small.
-    drawn = index.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / held)))
-    sample = np.array([r.v for r in drawn.select("v").orderBy("v").limit(2 * SAMPLE).collect()] or [[0.0] * facts.d])
-
     def lifted(v: np.ndarray) -> np.ndarray:
         """One more component makes all stored vectors equally long, so nearest means largest product."""
         return np.column_stack((v, np.sqrt(np.maximum(facts.longest ** 2 - (v * v).sum(axis=1), 0))))
 
-    rng = np.random.default_rng(7)
-    forest = spark.sparkContext.broadcast(
-        [fit_tree(lifted(sample), max(1.0, LEAF * len(sample) / held), rng) for _ in range(TREES)])
+    forest = spark.sparkContext.broadcast(fit_forest(index, held, lifted))
     blocks = -(-facts.queries // QUERY_BLOCK) or 1
 
     def store(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            matrix = lifted(np.stack(frame.v)) if len(frame) else np.empty((0, facts.d + 1))
+            matrix = lifted(stacked(frame.v)) if len(frame) else np.empty((0, facts.d + 1))
             for t, tree in enumerate(forest.value):
                 leaf = leaves_of(tree, matrix)
                 for block in range(blocks):
@@ -146,13 +163,13 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [((at * TREES + t) * blocks + q // 20 % blocks, q, v) for q, v in zip(frame.vec_id, frame.v)
-                    for t, at in leaves_for(forest.value, np.append(v, 0.0), SHARE)]
+                    for t, at in leaves_for(forest.value, np.append(v, 0.0).astype(float), SHARE)]
             yield pd.DataFrame(rows, columns=["leaf", "vec_id", "v"])
 
     def compare(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or stored.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q, c = np.stack(asked.v), np.stack(stored.v)
+        q, c = stacked(asked.v), stacked(stored.v)
         ids, own = stored.vec_id.to_numpy(), asked.vec_id.to_numpy()
         out = []
         for start in range(0, len(q), 1024):
@@ -168,7 +185,7 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
             out.append(pd.DataFrame({"query_id": own[start + row], "vec_id": ids[col], "score": exact}))
         return pd.concat(out)
 
-    schema = "leaf bigint, vec_id bigint, v array<double>"
+    schema = f"leaf bigint, vec_id bigint, v {index.schema['v'].dataType.simpleString()}"
     stored = index.mapInPandas(store, schema).groupBy("leaf")
     asked = vectors.where(is_query).repartition("vec_id").mapInPandas(ask, schema).groupBy("leaf")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
