@@ -44,7 +44,7 @@ def test_tokens_equal_the_library_and_decode_back(tokenizer):
     draw = random.Random(4)
     texts = ["", " ", "a" * 9000, "<|endoftext|> a<|endoftext|>", "it's 12  \x1cfine\n\n  ", "漢字🙂 é" * 50] + [
         "".join(draw.choice(letters) for _ in range(4000)) for letters in ("ab", "-= ", "th ein", "\n \t x", "aé漢 ")]
-    for text, ids in zip(texts, tokenizer.encode_all(texts)):
+    for text, ids in zip(texts, map(tokenizer.encode, texts)):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         assert tokenizer.decode(ids) == text
 

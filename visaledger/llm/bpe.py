@@ -13,8 +13,9 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,11 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Text is worked off in blocks of about this many characters, or of so many tokens.
 BLOCK_CHARS = 1 << 16
 
-#: Words whose ids one worker remembers: about this many new ones, and as many before them.
-KNOWN_WORDS = 120_000
+#: Words and pieces whose ids one worker remembers: about this many new ones, and as many before them.
+KNOWN_PIECES = 500_000
 
-#: Longer pieces go through the window-wise encoder one by one.
-SHORT_CHARS = 32
+#: Longer pieces hardly ever return and are not remembered, in characters.
+KEPT_CHARS = 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -77,10 +78,8 @@ class ByteBPE:
         vocab = spec["model"]["vocab"]
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = np.append(keys[order], np.iinfo(np.int64).max), np.append(order, -1)
-        self.made = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
+        self.made = [vocab[a + b] for a, b in pairs]
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocab[letter]
@@ -98,51 +97,27 @@ class ByteBPE:
         self.pattern = regex.compile(PATTERN)
         self.cut = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
         self.word = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each pair; the number of merges where there is none."""
-        keys = left << 32 | right
-        at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.made))
-
-    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
-        """Merge many short pieces side by side: each round makes the best merge of every piece.
-
-        Returns the ids of each piece as 32-bit numbers in bytes.
-        """
-        out = [b""] * len(pieces)
-        lengths = np.array([len(p) for p in pieces])
-        for size in np.unique(lengths):
-            rows = np.flatnonzero(lengths == size)
-            ids = np.frombuffer(b"".join(pieces[r] for r in rows), dtype=np.uint8).reshape(-1, size)
-            ids = np.array(self.byte_ids, dtype=np.int64)[ids]
-            ranks = self.rank_of(ids[:, :-1], ids[:, 1:])
-            while len(rows):
-                done = ranks.min(axis=1, initial=len(self.made)) == len(self.made)
-                found, step = ids[done].astype(np.int32).tobytes(), 4 * ids.shape[1]
-                for i, r in enumerate(rows[done].tolist()):
-                    out[r] = found[i * step:(i + 1) * step]
-                rows, ids, ranks = rows[~done], ids[~done], ranks[~done]
-                if not len(rows):
-                    break
-                each, width = np.arange(len(rows)), ids.shape[1]
-                at = ranks.argmin(axis=1)
-                ids[each, at] = self.made[ranks[each, at]]
-                stays = np.ones(ids.shape, dtype=bool)
-                stays[each, at + 1] = False
-                ids = ids[stays].reshape(len(rows), width - 1)
-                stays = np.ones(ranks.shape, dtype=bool)
-                stays[each, at] = False
-                ranks = ranks[stays].reshape(len(rows), width - 2)
-                for near, pick in ((at - 1, at > 0), (at, at < width - 2)):
-                    r, c = each[pick], near[pick]
-                    ranks[r, c] = self.rank_of(ids[r, c], ids[r, c + 1])
-        return out
+        self.known = KnownPieces(self)
+
+    def merge_few(self, piece: bytes) -> list[int]:
+        """The same as :meth:`merge`, by going over all ranks each time; faster for a few dozen bytes."""
+        ids = list(map(self.byte_ids.__getitem__, piece))
+        rank, made, none = self.ranks.get, self.made, len(self.made)
+        ranks = list(map(rank, zip(ids, ids[1:]), repeat(none)))
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i] = token = made[best]
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], token), none)
+            if i < len(ranks):
+                ranks[i] = rank((token, ids[i + 1]), none)
+        return ids
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one window: lowest rank first, leftmost first among equals."""
+        if len(piece) < 48:
+            return self.merge_few(piece)
         ids = [self.byte_ids[b] for b in piece]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -177,7 +152,7 @@ class ByteBPE:
                     break
                 yield token
             start += end
-        yield from self.merge(piece[start:])
+        yield from self.merge(piece[start:] if start else piece)
 
     def blocks(self, text: str) -> Iterator[str]:
         """The text in parts; each but the last ends before white space that follows other text."""
@@ -190,62 +165,19 @@ class ByteBPE:
             start = found.start()
         yield text[start:] if start else text
 
-    def learn(self, words: set[str]) -> None:
-        """Put the ids of words in memory."""
-        if len(self.words) > KNOWN_WORDS:
-            self.older, self.words = self.words, {}
-        new = {w for w in words if w not in self.words}
-        if self.older and new:
-            again = {w: self.older[w] for w in new if w in self.older}
-            self.words |= again
-            new = new.difference(again)
-        if new:
-            self.words |= self.encode_words(new)
-
-    def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of each word as 32-bit numbers in bytes."""
-        split = {w: self.pattern.findall(w) for w in words
-                 if not (w[1:].isalpha() and (w[0] == " " or w[0].isalpha()))}
-        pieces = {w for w in words if w not in split}.union(*split.values())
-        short = [p for p in pieces if len(p) <= SHORT_CHARS]
-        found = dict(zip(short, self.merge_all([p.encode("utf-8") for p in short])))
-        for p in pieces.difference(found):
-            found[p] = np.fromiter(self.stream(p.encode("utf-8")), dtype=np.int32).tobytes()
-        return found | {w: b"".join([found[p] for p in parts]) for w, parts in split.items()}
-
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; strings of added tokens become those tokens."""
-        return self.encode_all([text])[0]
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. New words of all texts are merged together, which is faster."""
-        split = [self.word.findall(text) if len(text) <= BLOCK_CHARS and not (self.specials and self.specials.search(text))
-                 else None for text in texts]
-        self.learn({word for words in split if words for word in words})
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) if words is not None
-                else self._in_parts(text) for words, text in zip(split, texts)]
-
-    def _in_parts(self, text: str) -> np.ndarray:
-        """Token ids of a long text, or of one that holds added tokens, worked off block by block."""
         parts, start = [], 0
         for found in self.specials.finditer(text) if self.specials else ():
-            parts += [*self._blockwise(text[start:found.start()]),
-                      np.array([self.added[found.group()]], dtype=np.int32)]
+            parts += [*self._blockwise(text[start:found.start()]), np.int32(self.added[found.group()]).tobytes()]
             start = found.end()
         parts += self._blockwise(text[start:] if start else text)
-        return np.concatenate(parts)
+        return np.frombuffer(b"".join(parts), dtype=np.int32)
 
-    def _blockwise(self, text: str) -> Iterator[np.ndarray]:
+    def _blockwise(self, text: str) -> Iterator[bytes]:
         for block in self.blocks(text):
-            words = self.word.findall(block)
-            new = {word for word in words if word not in self.words}
-            if new:
-                made = self.encode_words(new)
-                look_up = lambda word: made.get(word) or self.words[word]
-            else:
-                look_up = self.words.__getitem__
-            yield np.frombuffer(b"".join(map(look_up, words)), dtype=np.int32)
+            self.known.make_room()
+            yield b"".join(map(self.known.__getitem__, self.word.findall(block)))
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of token ids; a character split between tokens is held until its last byte arrives."""
@@ -256,6 +188,33 @@ class ByteBPE:
         return "".join(out) + machine.decode(b"", final=True)
 
 
+class KnownPieces(dict):
+    """Ids of words, and of the pieces that the split pattern cuts them into, as 32-bit numbers in bytes.
+
+    Every piece not held yet goes through the streaming encoder.
+    """
+
+    def __init__(self, bpe: ByteBPE):
+        super().__init__()
+        self.bpe, self.older = bpe, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if not ids:
+            one = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+            parts = [piece] if one else self.bpe.pattern.findall(piece)
+            ids = b"".join(map(self.__getitem__, parts)) if len(parts) > 1 \
+                else array("i", self.bpe.stream(piece.encode("utf-8"))).tobytes()
+        if len(piece) <= KEPT_CHARS:
+            self[piece] = ids
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > KNOWN_PIECES:
+            self.older = dict(self)
+            self.clear()
+
+
 _LOADED: dict[str, ByteBPE] = {}
 
 
@@ -283,7 +242,7 @@ def encode_documents(docs: DataFrame, definition: str, keep: list[str] | None =
 
     def make():
         bpe = tokenizer(shared.value)
-        return lambda texts: [bpe.encode_all(texts)]
+        return lambda texts: [[bpe.encode(text) for text in texts]]
 
     return map_texts(docs, docs.columns if keep is None else keep, "token_ids array<int>", make, at_once=2 << 20)
 
