@@ -242,6 +242,7 @@ def test_nearest_vectors_reach_nine_tenths(spark):
 
 def test_trees_are_fitted_on_the_index_without_surplus_copies(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF", 0.5)
+    monkeypatch.setattr(vectors, "LEAF_SHARE", 0.0)
     data = [*np.random.default_rng(3).normal(size=(40, 4)).tolist(), *[[1.0, 2.0, 3.0, 4.0]] * 100]
     index = vectors.without_surplus_copies(spark.createDataFrame(list(enumerate(data)), "vec_id bigint, v array<double>"), k=5)
     assert index.count() == 46

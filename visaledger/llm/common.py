@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -63,6 +64,14 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     yield batch.slice(start)
 
 
+def give_memory_back() -> None:
+    """Return freed memory to the system at a task's end: Python workers live on and wait through other steps."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, keep: list[str], fields: str,
               make: Callable[[], Callable[[list[str]], list]], text: str = "text",
               at_once: int = SLICE_BYTES) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visaledger.llm.common import materialised, slices, without
+from visaledger.llm.common import give_memory_back, materialised, slices, without
 
 #: Bytes of the longest context.
 DEPTH = 5
@@ -246,7 +246,8 @@ def counted_blocks(docs: DataFrame, learn: Column, keep: list[str], text: str) -
                                               pa.array([sink.getvalue().to_pybytes()], pa.binary())], schema=schema)
         if block.strings:
             yield from block.rows(schema)
-        pa.default_memory_pool().release_unused()
+        del block
+        give_memory_back()
 
     inputs = [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(keep)]
     return docs.select(*inputs, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("__text"),
@@ -261,7 +262,7 @@ def whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
     for batch in batches:
         waiting.append((as_numbers(batch.column("key")), batch.column("n").to_numpy()))
         held += batch.num_rows
-        if held > 200_000:
+        if held > 50_000:
             keys, counts = map(np.concatenate, zip(*waiting))
             cut = np.searchsorted(keys, keys[-1] >> 8 * (DEPTH + 1 - SHARED) << 8 * (DEPTH + 1 - SHARED))
             if cut:
@@ -278,6 +279,7 @@ def explained_by_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for keys, counts in whole_contexts(batches):
         yield pa.RecordBatch.from_arrays(list(map(pa.array, long_levels(keys, counts)[-1].shorter())),
                                          names=["node", "ones", "total", "longer"])
+    give_memory_back()
 
 
 def hashes(words: Iterable[bytes], count: int) -> np.ndarray:
@@ -356,6 +358,7 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
         for keys, n in whole_contexts(batches):
             yield pa.RecordBatch.from_arrays([as_binary(keys), pa.array(np.float32(code_lengths(keys, n, short.value)).astype(float))],
                                              names=["key", "value"])
+        give_memory_back()
 
     replies = strings.mapInArrow(answer, "key binary, value double") \
         .unionByName(counts.where(~is_string).select("key", F.col("n").cast("double").alias("value")))
@@ -379,7 +382,8 @@ def log_scores(docs: DataFrame, learn: Column, keep: list[str] | None = None, te
                     made = answers.scores(rows.column("text").to_pylist(), learnt, distinct)
                     yield pa.RecordBatch.from_arrays(
                         [*(rows.column(i).cast(arrow.field(i).type) for i in range(len(keep))), *map(pa.array, made)], schema=arrow)
-        pa.default_memory_pool().release_unused()
+        del answers
+        give_memory_back()
 
     # The answers come first, then the texts they are for. The sort keeps them together.
     packs = blocks.where("pack is not null").select("asker", F.lit(None).cast("binary").alias("key"),

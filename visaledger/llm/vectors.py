@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from visaledger.llm.common import materialised
 
-#: Trees, and vectors in a leaf.
+#: Number of trees.
 TREES = 8
-LEAF = 1024
+
+#: A leaf holds a tenth of the index, which limits the leaves that a query visits and so its partial results,
+#: but at least and at most so many vectors. The upper bound is what one task holds.
+LEAF_SHARE = 0.1
+LEAF, LARGEST_LEAF = 1024, 50_000
 
 #: Vectors that one tree is fitted on at most, but for the chance of a draw by hash.
 SAMPLE = 5_000
@@ -115,7 +119,7 @@ def stacked(column: pd.Series) -> np.ndarray:
 
 def fit_forest(index: DataFrame, held: int, prepare: Callable[[np.ndarray], np.ndarray]) -> list[list[tuple]]:
     """Trees for an index of ``held`` vectors, each fitted in a task of its own; only the planes of their nodes come back."""
-    leaf = LEAF / held
+    leaf = min(max(LEAF, LEAF_SHARE * held), LARGEST_LEAF) / held
 
     def fit(drawn: pd.DataFrame) -> pd.DataFrame:
         rows = prepare(stacked(drawn.sort_values("vec_id").v))
@@ -172,10 +176,11 @@ def nearest(rows: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vect
         q, c = stacked(asked.v), stacked(stored.v)
         ids, own = stored.vec_id.to_numpy(), asked.vec_id.to_numpy()
         out = []
-        for start in range(0, len(q), 1024):
-            part = q[start:start + 1024]
+        step = max(1, (4 << 20) // len(c))
+        for start in range(0, len(q), step):
+            part = q[start:start + step]
             scores = part @ c.T
-            scores[own[start:start + 1024, None] == ids] = -np.inf
+            scores[own[start:start + step, None] == ids] = -np.inf
             least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.finfo(float).max)
             # Matrix products round by position, so near ties stay and the kept pairs are summed in order.
             row, col = np.nonzero((scores >= (least - 1e-9 * np.abs(least))[:, None]) & (scores > -np.inf))
