@@ -36,7 +36,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 BLOCK_CHARS = 1 << 16
 
 #: Words and pieces whose ids one worker remembers: about this many new ones, and as many before them.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 120_000
 
 #: Longer pieces hardly ever return and are not remembered, in characters.
 KEPT_CHARS = 64

@@ -94,7 +94,7 @@ def map_texts(docs: DataFrame, keep: list[str], fields: str,
                 arrays += [pa.array(values, type=arrow.field(name).type)
                            for name, values in zip(new.names, made)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
-        pa.default_memory_pool().release_unused()  # the worker lives on and may wait through other steps
+        give_memory_back()
 
     inputs = [F.col(f"`{c}`") for c in keep] + [F.coalesce(F.col(text), F.lit("")).alias("__text")]
     return docs.select(*inputs).mapInArrow(run, schema)
