@@ -17,11 +17,19 @@ from visaledger.session import new_run_folder
 #: Text handled at once by one Python step, in bytes; a single longer text still goes whole.
 SLICE_BYTES = 8 << 20
 
+#: Rows that pass between Spark and Python at once hold about this many bytes; both sides keep such a batch in memory.
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of the folder. Also lets Python workers import this package from any working directory."""
+    """A table of the folder.
+
+    Also prepares the session: Python workers can import this package from any working directory, and
+    long texts reach them in small batches.
+    """
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
