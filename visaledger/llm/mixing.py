@@ -3,15 +3,16 @@
 Each source's documents are shuffled into one stream of words, which is cut into blocks of
 equal length. The mix is a row of slots: slot n goes to the source into whose share of the
 cumulative targets the golden-ratio point frac(n * phi) falls, and the slots of a source take
-its blocks in order, starting over when they run out. Any stretch of the mix therefore holds the
-sources in nearly their target proportions, and no random draw is involved.
+its blocks in order, starting over when they run out. Its last slot ends with its target, and the few slots
+that a source has too many go to sources that have too few, so each gives its target to the word. Any stretch of
+the mix holds the sources in nearly their target proportions, and no random draw is involved.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from visaledger.llm.common import materialised, row_hash
+from visaledger.llm.common import materialised, row_hash, without
 
 #: Words that separate at ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,22 +81,50 @@ def running_total(rows: DataFrame, keys: list[str], chunk: str, order: list[Colu
         *(f"r.{c}" for c in rows.columns), (F.col(f"r.{name}") + F.col("s.start")).alias(name))
 
 
-def dealt_slots(targets: DataFrame, total: float, slots: int) -> DataFrame:
-    """The mix in order: one row (slot, source, source_size) for each of ``slots`` slots."""
+def turns_due(targets: DataFrame, block_words: int) -> DataFrame:
+    """Add each source's ``blocks``, the slots it needs (``turns``) and the words of its last round (``rest``)."""
+    due = F.round("target").cast("long")
+    return targets.withColumn("blocks", F.ceil(F.col("source_size") / block_words)) \
+        .withColumn("rest", F.when(F.col("source_size") > 0, due % F.col("source_size")).otherwise(0)) \
+        .withColumn("turns", F.coalesce(F.try_divide(due - F.col("rest"), "source_size").cast("long"), F.lit(0)) * F.col("blocks")
+                    + F.ceil(F.col("rest") / block_words))
+
+
+def golden_slots(needs: DataFrame, slots: int) -> DataFrame:
+    """One row (slot, source, turns) for each of ``slots`` slots: the source into whose share its point falls."""
     upto = Window.partitionBy(F.lit(1)).orderBy(F.col("source").asc_nulls_last())
-    scale = 2.0 ** 32 / total
+    scale = 2.0 ** 32 / max(slots, 1)
     shift = 32 - CELL_BITS
-    shares = targets.where("target > 0").withColumn("upto", F.sum("target").over(upto) * scale) \
+    shares = needs.where("turns > 0").withColumn("upto", F.sum("turns").over(upto) * scale) \
         .withColumn("above", F.coalesce(F.lag("upto").over(upto), F.lit(0.0))) \
         .withColumn("upto", F.when(F.lead("upto").over(upto).isNull(), F.lit(2.0 ** 32)).otherwise(F.col("upto"))) \
         .withColumn("cell", F.explode(F.sequence(
             F.shiftright(F.floor("above"), shift),
             F.shiftright(F.least(F.floor("upto"), F.lit((1 << 32) - 1)), shift)))) \
-        .select("source", "source_size", "above", "upto", "cell")
-    points = targets.sparkSession.range(slots).select(
+        .select("source", "turns", "above", "upto", "cell")
+    points = needs.sparkSession.range(slots).select(
         F.col("id").alias("slot"), (F.col("id") % (1 << 31) * GOLDEN % (1 << 32)).alias("point"))
     return points.withColumn("cell", F.shiftright("point", shift)).join(shares, "cell") \
-        .where("point >= above and point < upto").select("slot", "source", "source_size")
+        .where("point >= above and point < upto").select("slot", "source", "turns")
+
+
+def dealt_slots(needs: DataFrame) -> DataFrame:
+    """The mix in order: one row (slot, source, turn) for each slot, where turn n is its source's n-th slot.
+
+    The points give a source a few slots more or fewer than it needs. Surplus slots, at most a few for each source, go to the
+    turns that are still missing.
+    """
+    slots = golden_slots(needs, needs.agg(F.sum("turns")).first()[0] or 0) \
+        .withColumn("chunk", F.floor(F.col("slot") / CHUNK)).withColumn("one", F.lit(1).cast("long"))
+    dealt = materialised(running_total(slots, ["source"], "chunk", [F.col("slot")], "one", "turn"), "mix-slots")
+    surplus = dealt.where("turn >= turns").select("slot", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("slot")).alias("n"))
+    given = dealt.groupBy(F.col("source").alias("from")).agg(F.count("*").alias("given"))
+    missing = needs.join(given, F.col("source").eqNullSafe(F.col("from")), "left") \
+        .withColumn("given", F.coalesce("given", F.lit(0))).where("given < turns") \
+        .select("source", F.explode(F.sequence(F.col("given"), F.col("turns") - 1)).alias("turn")) \
+        .withColumn("n", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("turn", F.col("source").asc_nulls_last())))
+    return dealt.where("turn < turns").select("slot", "source", "turn") \
+        .unionByName(missing.join(surplus, "n").select("slot", "source", "turn"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
@@ -104,9 +133,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     """The mix, and the documents it is made of.
 
     The mix has one row for each piece of a document in a slot: slot, offset (words of the slot before
-    the piece), source, doc_id, row, start, first_word and words (the piece's range in the document).
-    Ordered by slot and offset, the pieces are the mix. A source gives at most ``most`` times its words;
-    slots beyond that stay empty.
+    the piece), source, doc_id, row, start, first_word and words (the piece's range in the document), and
+    whether the source's target ends within the block's part of the document (``ends``).
+    Ordered by slot and offset, the pieces are the mix. A source gives its target, rounded to a word, which is
+    at most ``most`` times its words.
 
     Each document has one row: doc_id, source, row, size, start, source_size and target. ``size``
     counts its words, ``start`` the words before it in its source's stream, ``target`` is its source's
@@ -117,7 +147,6 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sizes = materialised(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                      row_hash(docs).alias("row"), word_count(F.col(text)).alias("size")), "mix-sizes")
     targets = materialised(source_targets(sizes, weights, share, most), "mix-targets")
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
     chunk_bits = (sizes.count() // CHUNK).bit_length()
 
     # The place of each document in its source's stream of words.
@@ -131,13 +160,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     of = targets.select(F.col("source").alias("of"), "source_size", "target")
     placed = materialised(streams.join(of, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-streams")
 
-    # The block that each slot takes.
-    slots = dealt_slots(targets, total or 1.0, round(total / block_words) or int(total > 0)) \
-        .withColumn("chunk", F.floor(F.col("slot") / CHUNK)).withColumn("one", F.lit(1).cast("long"))
-    blocks = F.ceil(F.col("source_size") / block_words)
-    dealt = running_total(slots, ["source"], "chunk", [F.col("slot")], "one", "turn") \
-        .where(F.col("turn") < blocks * most) \
-        .select("slot", F.col("source").alias("from"), (F.col("turn") % blocks).alias("taken_block"))
+    # The block that each slot takes, and how many of its words.
+    needs = turns_due(targets, block_words)
+    room = F.when((F.col("turn") == F.col("turns") - 1) & (F.col("rest") > 0), F.col("rest") - F.col("taken_block") * block_words)
+    dealt = dealt_slots(needs).join(needs.select(F.col("source").alias("from"), "blocks", "turns", "rest"),
+                                    F.col("source").eqNullSafe(F.col("from"))) \
+        .withColumn("taken_block", F.col("turn") % F.col("blocks")) \
+        .select("slot", "from", "taken_block", F.coalesce(room, F.lit(block_words)).alias("room"))
 
     end = F.col("start") + F.col("size")
     begin = F.col("block") * block_words
@@ -148,7 +177,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
                 (F.col("from_word") - F.col("start")).alias("first_word"),
                 (F.least(end, begin + block_words) - F.col("from_word")).alias("words"))
     mix = pieces.join(dealt, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("taken_block"))) \
-        .select("slot", "offset", "source", "doc_id", "row", "start", "first_word", "words")
+        .where("offset < room").withColumn("left", F.col("room") - F.col("offset")) \
+        .select("slot", "offset", "source", "doc_id", "row", "start", "first_word", F.least("words", "left").alias("words"),
+                (F.col("words") > F.col("left")).alias("ends"))
     return mix, placed
 
 
@@ -167,18 +198,28 @@ def mixed_texts(docs: DataFrame, mix: DataFrame, block_words: int = BLOCK_WORDS,
 
     ``mix`` was made of ``docs`` with blocks of ``block_words``. White space stays with the word behind
     it, or at a document's end with the last word, so a document's pieces together are its whole text.
+    Columns of ``docs`` named slot or offset give way to the place in the mix.
     """
     # A document is cut once, into all its pieces; the first one is what its first block has room for.
     room = F.lit(block_words) - F.col("start") % block_words
     piece = F.floor((F.col("start") + F.col("first_word")) / block_words) - F.floor(F.col("start") / block_words)
-    taken = mix.select("row", room.alias("room"), F.struct("slot", "offset", piece.cast("int").alias("piece")).alias("part")) \
+    last = F.when(F.col("ends"), F.col("words"))
+    taken = mix.select("row", room.alias("room"), F.struct("slot", "offset", piece.cast("int").alias("piece"), last.alias("last")).alias("part")) \
         .groupBy("row", "room").agg(F.collect_list("part").alias("parts"))
     pattern = F.concat(F.lit(rf"(?:\A{SPACED_WORD}{{1,"), F.col("room").cast("string"),
                        F.lit(rf"}}+|{SPACED_WORD}{{1,{block_words}}}+)(?:[\x20\x09-\x0D]++\z)?+"))
-    cut = docs.withColumn("row", row_hash(docs)).dropDuplicates(["row"]).join(taken, "row") \
-        .withColumn("pieces", F.regexp_extract_all(F.col(text), pattern, F.lit(0)))
-    parts = F.transform("parts", lambda p: F.struct(p.slot, p.offset, F.get("pieces", p.piece).alias("piece")))
-    others = [c for c in docs.columns if c != text]
-    return cut.select(*others, F.explode(parts).alias("part")) \
-        .select(*(F.col("part.piece").alias(c) if c == text else F.col(c) for c in docs.columns),
-                "part.slot", "part.offset")
+    # The document stays in one column, so that its own columns can have any name.
+    cut = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row_hash(docs).alias("row")) \
+        .dropDuplicates(["row"]).join(taken, "row") \
+        .withColumn("pieces", F.regexp_extract_all(F.col("doc").getField(text), pattern, F.lit(0)))
+
+    def words_of(part: Column) -> Column:
+        whole = F.get("pieces", part.piece)
+        first = F.concat(F.lit(rf"\A{SPACED_WORD}{{1,"), part["last"].cast("string"), F.lit("}+"))
+        return F.when(part["last"].isNull(), whole).otherwise(F.regexp_substr(whole, first))
+
+    others = [c for c in without(docs.columns, ["slot", "offset"]) if c != text]
+    parts = F.transform("parts", lambda p: F.struct(p.slot.alias("slot"), p.offset.alias("offset"), words_of(p).alias("piece")))
+    return cut.select(F.struct(*(F.col("doc").getField(c).alias(c) for c in others)).alias("doc"), F.explode(parts).alias("part")) \
+        .select(*(F.col("part.piece").alias(c) if c == text else F.col("doc").getField(c).alias(c)
+                  for c in without(docs.columns, ["slot", "offset"])), "part.slot", "part.offset")
