@@ -11,8 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from visaledger.llm import bpe, common, components, language, minhash, mixing, passages, simhash, stages, toxicity, vectors, \
-    warc
+from visaledger.llm import bpe, common, components, language, learning, minhash, mixing, passages, quality, simhash, stages, \
+    toxicity, vectors, warc
 
 WORDS = "river stone paper lamp green walks under seven cloud table north quick".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -141,14 +141,40 @@ def test_mix_takes_near_the_target(spark):
     found = mixing.words_taken(*mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32)).toPandas()
     assert len(found) == 400 and (found.taken <= 2 * found["size"]).all()
     by = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "max"))
-    assert (abs(by.taken - by.target) < 0.05 * by.target).all()
+    assert (abs(by.taken - by.target) <= 0.5).all()
     assert abs(by.target.sum() - 1.5 * found["size"].sum()) < 1
 
 
+def targets_by_rounds(sizes: dict[str, int]) -> dict[str, float]:
+    """Share 150 % of all words by weight, again and again, until no source is above twice its words."""
+    weight = dict(zip(sorted(sizes), [5, 2, 1] * len(sizes)))
+    left, open_, found = 1.5 * sum(sizes.values()), set(sizes), {}
+    while open_:
+        each = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if each * weight[s] > 2 * sizes[s]}
+        if not full:
+            return found | {s: each * weight[s] for s in open_}
+        found |= {s: 2.0 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_ -= full
+    return found
+
+
+@pytest.mark.parametrize("words", [lambda i: 120, lambda i: 1 + i * i % 700])
+def test_every_small_source_gives_its_target(spark, words):
+    rows = [(i, prose(i, words(i)), None, f"s{i:02}", 0) for i in range(30)]
+    found = mixing.words_taken(*mixing.mix_sources(spark.createDataFrame(rows, SCHEMA))).collect()
+    wanted = targets_by_rounds({f"s{i:02}": words(i) for i in range(30)})
+    assert len(found) == 30
+    for r in found:
+        assert r.target == pytest.approx(wanted[r.source]) and abs(r.taken - r.target) <= 0.5 and r.taken <= 2 * r.size
+
+
 def test_mix_deals_whole_blocks_in_slot_order(spark):
     rows = [(i % 90 or None, prose(i, 20 + i % 50), None, "ab"[i % 2] if i % 7 else None, 0) for i in range(200)]
     mix, placed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=32)
     sizes = {r.source: r.source_size for r in placed.collect()}
+    due = {r.source: round(r.target) for r in placed.collect()}
     slots = {}
     for r in sorted(mix.collect(), key=lambda r: (r.slot, r.offset)):
         slots.setdefault(r.slot, []).append(r)
@@ -160,8 +186,10 @@ def test_mix_deals_whole_blocks_in_slot_order(spark):
         for r in parts:
             assert (r.source, r.start + r.first_word, r.offset) == (source, at, at - begin)
             at += r.words
-        assert at == min(begin + 32, sizes[source])
+        due[source] -= at - begin
+        assert at == min(begin + 32, sizes[source]) or due[source] == 0
         turns[source] += 1
+    assert not any(due.values())
     assert list(slots) == list(range(len(slots))) and len({p[0].source for p in list(slots.values())[:8]}) > 1
 
 
@@ -187,7 +215,7 @@ def test_mixing_stage_takes_the_share_of_a_single_long_document(spark):
     table = spark.createDataFrame(rows, SCHEMA)
     wanted = {r.source: r.target for r in mixing.words_taken(*mixing.mix_sources(table)).collect()}
     found = stages.mix_sources(spark, table, "").groupBy("source").agg(F.sum(mixing.word_count("text")).alias("words"))
-    assert all(abs(r.words - wanted[r.source]) < 0.03 * wanted[r.source] for r in found.collect())
+    assert all(abs(r.words - wanted[r.source]) <= 0.5 for r in found.collect())
 
 
 def test_fingerprint_likeness_is_near_the_true_overlap(spark, docs):
@@ -278,6 +306,41 @@ def test_toxicity_of_long_texts_does_not_depend_on_steps(monkeypatch):
     assert [network.score(t, 0.3) for t in texts] == pytest.approx(whole, abs=1e-6)
 
 
+@pytest.mark.parametrize("label, score", [("toxic", toxicity.score_toxicity), ("quality", quality.score_quality)])
+def test_classifiers_learn_from_very_long_texts(spark, label, score):
+    """All texts of one kind have over 100,000 characters."""
+    ids = range(120)
+    rows = [(i, prose(i, 60 if i % 4 else 16_000), "en", "a", 0) for i in ids]
+    rows += [(500, prose(500, 16_000), "en", "a", 0), (501, prose(501, 60), "en", "a", 0), (502, None, "en", "a", 0),
+             (503, "", "en", "a", 0)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in ids], f"doc_id bigint, {label} int")
+    found = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, SCHEMA), labels, 0.5, keep=["doc_id"]).collect()}
+    assert len(found) == 124 and all(0 <= s <= 1 for s in found.values())
+    assert found[500] > 0.5 > found[501]
+
+
+def test_sample_draws_fewer_texts_where_they_are_long(spark, monkeypatch):
+    monkeypatch.setattr(learning, "SAMPLE_CHARS", 40_000)
+    rows = [(i, "x" * 1000, "en", "a", 0) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id bigint, toxic int")
+    found = learning.labelled_sample(spark.createDataFrame(rows, SCHEMA), labels, "toxic", 1000)
+    assert 15 <= len(found) <= 70 and 150 < found.weight.sum() < 600
+
+
+def test_stages_leave_other_columns_alone(spark):
+    names = "score lang_pred row n_bytes kept room pieces part slot offset others taken size root simhash Target".split()
+    table = spark.createDataFrame([(i, prose(i, 200), "en", "ab"[i % 2], 0) for i in range(8)], SCHEMA)
+    table = table.select("doc_id", *(F.when(F.col("doc_id") != 3, F.concat(F.lit(n), "doc_id")).alias(n) for n in names),
+                         "text", "lang", "source", "n_chars")
+    for stage in (stages.keep_identified_languages, stages.keep_one_of_near_duplicates, stages.cut_repeated_passages, stages.mix_sources):
+        found = stage(spark, table, "")
+        assert found.columns[:len(table.columns)] == table.columns
+        rows = found.collect()
+        assert {r.doc_id for r in rows} == set(range(8))
+        assert all(r[n] == (None if r.doc_id == 3 else f"{n}{r.doc_id}") for r in rows for n in names)
+    assert stages.encode_tokens(spark, found, "").columns[:4] == ["doc_id", "source", "mix_slot", "mix_offset"]
+
+
 def test_stages_keep_clean_documents_and_take_empty_tables(spark, docs):
     rows = stages.keep_one_of_near_duplicates(spark, docs, "").collect()
     kept = [r.doc_id for r in rows]

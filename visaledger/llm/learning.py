@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, functions as F
 
 from visaledger.llm.common import held_out
 
-#: Longer texts are not learnt from, which bounds the sample's size. They are scored like any other.
-LONGEST_LEARNT = 100_000
+#: Characters that the sample's texts hold together, about: where texts are long, fewer are drawn.
+SAMPLE_CHARS = 64_000_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
-    """Up to about ``rows`` labelled texts, half of each label, as text, lang, y and weight.
+    """Up to about ``rows`` labelled texts or ``SAMPLE_CHARS``, half of each label, as text, lang, y and weight.
 
-    Rows are drawn by a hash of their id from those that are not held out; ``weight`` is how many
-    labelled rows of the same label a drawn one stands for. An id labelled twice has its larger label.
+    Whole texts are drawn by a hash of their id from those that are not held out, long ones as likely as short ones;
+    ``weight`` is how many labelled texts of the same label a drawn one stands for. An id labelled twice has its larger label.
     """
     ids = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()) \
         .groupBy("doc_id").agg(F.max(label).alias("y"))
-    counts = {r.y: r["count"] for r in ids.groupBy("y").count().collect()}
-    share = {y: min(1.0, rows / 2 / n) for y, n in counts.items()}
-    if not counts:
+    texts = docs.where(F.col("text").isNotNull())
+    held = texts.select("doc_id", F.length("text").alias("chars")).join(ids, "doc_id") \
+        .groupBy("y").agg(F.count("*").alias("n"), F.sum("chars").alias("chars")).collect()
+    share = {r.y: min(1.0, rows / 2 / r.n, SAMPLE_CHARS / 2 / max(r.chars, 1)) for r in held}
+    if not share:
         return pd.DataFrame({"text": [], "lang": [], "y": [], "weight": []})
     limit = F.create_map(*(F.lit(v) for y, s in share.items() for v in (int(y), int(s * (1 << 30)))))
     drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limit[F.col("y")])
-    found = docs.join(F.broadcast(drawn), "doc_id").where(F.length("text") <= LONGEST_LEARNT) \
-        .select("doc_id", "text", "lang", "y").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    found = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "lang", "y").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     found["weight"] = found.y.map({y: 1 / s for y, s in share.items()})
     return found
 

@@ -74,10 +74,20 @@ class WordNetwork:
             at += width
         return np.concatenate(out, axis=1) + self.bias
 
-    def taps(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word vectors and their response to each tap, for rows of feature buckets."""
-        words = self.vectors[ids].sum(axis=1)
-        return words, words @ self.filters.transpose(1, 0, 2).reshape(SIZE, -1)
+    def taps(self, ids: np.ndarray) -> np.ndarray:
+        """The response of words to each tap, for rows of feature buckets."""
+        return self.vectors[ids].sum(axis=1) @ self.filters.transpose(1, 0, 2).reshape(SIZE, -1)
+
+    def strongest(self, text: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's largest response in a padded text, and the word where it begins; ``table`` holds the words' buckets."""
+        best, where = np.full(len(self.bias), -np.inf, dtype=np.float32), np.zeros(len(self.bias), dtype=np.int64)
+        for start in range(0, len(text) - WIDTHS[-1] + 1, STEP):
+            response = self.convolve(self.taps(table[text[start:start + STEP + WIDTHS[-1] - 1]]))
+            at = response.argmax(axis=0)
+            top = response[at, np.arange(len(at))]
+            where = np.where(top > best, start + at, where)
+            best = np.maximum(best, top)
+        return best, where
 
     def fit(self, sample: pd.DataFrame) -> "WordNetwork":
         """Learn from four fifths of the sample; set thresholds by language on all of it."""
@@ -109,11 +119,8 @@ class WordNetwork:
             for start in range(0, len(learn), BATCH):
                 batch = learn[start:start + BATCH]
                 words = np.concatenate([texts[i] for i in batch])
-                vectors, taps = self.taps(table[words])
                 starts = np.cumsum([0] + [len(texts[i]) for i in batch])
-                response = [self.convolve(taps[a:b]) for a, b in zip(starts, starts[1:])]
-                where = np.stack([r.argmax(axis=0) for r in response])
-                best = np.stack([r.max(axis=0) for r in response])
+                best, where = map(np.stack, zip(*(self.strongest(texts[i], table) for i in batch)))
                 pooled = np.maximum(best, 0)
                 error = (sigmoid(pooled @ self.out[:-1] + self.out[-1]) - y[batch]) / len(batch)
                 back = error[:, None] * self.out[:-1] * (best > 0)
@@ -122,16 +129,17 @@ class WordNetwork:
                 for g, width in enumerate(WIDTHS):
                     own = slice(g * FILTERS, (g + 1) * FILTERS)
                     for i in range(width):
-                        at = starts[:-1, None] + where[:, own] + i
-                        d_filters[tap] = np.einsum("bfd,bf->df", vectors[at], back[:, own])
+                        buckets = table[words[starts[:-1, None] + where[:, own] + i]]
+                        d_filters[tap] = np.einsum("bfd,bf->df", self.vectors[buckets].sum(axis=2), back[:, own])
                         d_word = self.filters[tap].T[None] * back[:, own, None]
-                        np.add.at(d_vectors, table[words[at]], d_word[:, :, None, :])
+                        np.add.at(d_vectors, buckets, d_word[:, :, None, :])
                         tap += 1
                 d_vectors[-1] = 0
                 adam.step([d_vectors, d_filters, back.sum(axis=0), np.append(error @ pooled, error.sum())])
 
-        p = np.array([self.pool(self.convolve(self.taps(table[t])[1])) for t in texts])
-        lang = np.array([self.languages[table[t]].sum(axis=(0, 1)).argmax() for t in texts])
+        p = np.array([self.pool(self.strongest(t, table)[0]) for t in texts])
+        by_word = self.languages[table].sum(axis=1)
+        lang = np.array([by_word[t].sum(axis=0).argmax() for t in texts])
         weight = sample.weight.to_numpy() * np.where(check, 4, 1)  # texts not learnt from count more
         overall = best_threshold(p, y, weight)
         self.thresholds = np.array([
@@ -150,8 +158,9 @@ class WordNetwork:
             self.languages = np.log(counts / counts[:-1].sum(axis=0)).astype(np.float32)
             self.languages[-1] = 0
 
-    def pool(self, response: np.ndarray) -> float:
-        return float(sigmoid(np.maximum(response.max(axis=0), 0) @ self.out[:-1] + self.out[-1]))
+    def pool(self, best: np.ndarray) -> float:
+        """Probability that a text with these largest responses is toxic."""
+        return float(sigmoid(np.maximum(best, 0) @ self.out[:-1] + self.out[-1]))
 
     def recall(self, words: list[str]) -> np.ndarray:
         """Numbers of words whose responses are in memory; new words are added."""
@@ -161,7 +170,7 @@ class WordNetwork:
                 self.known.clear()
                 new = list(dict.fromkeys(words))
             ids = np.array([features(w) for w in new])
-            made = np.concatenate((self.taps(ids)[1], self.languages[ids].sum(axis=1)), axis=1)
+            made = np.concatenate((self.taps(ids), self.languages[ids].sum(axis=1)), axis=1)
             start = len(self.known)
             if len(self.responses) < start + len(new):
                 grown = np.empty((max(2 * len(self.responses), start + len(new)), made.shape[1]), dtype=np.float32)
@@ -186,7 +195,7 @@ class WordNetwork:
             if len(part) < STEP + WIDTHS[-1] - 1:  # the text ends here, or with the first word of the next step
                 taps = np.concatenate((taps, np.zeros((WIDTHS[-1] - 1, taps.shape[1]), np.float32)))
             best = np.maximum(best, self.convolve(taps).max(axis=0))
-        return float(rescaled(self.pool(best[None]), self.thresholds[lang.argmax()], toxic_from))
+        return float(rescaled(self.pool(best), self.thresholds[lang.argmax()], toxic_from))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_from: float = 0.3, rows: int = SAMPLE,
@@ -195,7 +204,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_from: float = 0.3,
 
     The network learns from up to ``rows`` labelled texts that are not held out; every whole text is
     then scored from its words alone. Scores are stretched so that ``toxic_from`` is the best place
-    to part the labels in the text's language. Null reads as empty text.
+    to part the labels in the text's language. Null reads as empty text. Without labels scores mean nothing, but are defined.
     """
     shared = docs.sparkSession.sparkContext.broadcast(WordNetwork().fit(labelled_sample(docs, labels, "toxic", rows)))
 
