@@ -22,7 +22,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of the mix of documents that pass all stages, to be read by slot and offset; every stage's result is written as Parquet."""
+    """Token ids of the mix of documents that pass all stages, to be read by mix_slot and mix_offset; every stage's result is written as Parquet."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = materialised(stage(spark, docs, tables_dir), name)
