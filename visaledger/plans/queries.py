@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visaledger.operators import cases, marts, petitions, quality, reports, reviews, staging
+from visaledger.operators import cases, identities, marts, petitions, quality, reports, reviews, staging
 from visaledger.operators.staging import STAGED_FILING_COLUMNS
 from visaledger.plans.warehouse import Warehouse, open_warehouse
 
@@ -396,6 +396,11 @@ def role_totals_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.role_totals_by_release(wh.staged_filings(), wh.rules())
 
 
+def employer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer keys and tax ids that filings tie together, where there is more than one of either."""
+    return identities.employer_identities(_wh(spark, tables_dir).staged_filings())
+
+
 def national_denial_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Denial rate of all petitions per fiscal year and petition type."""
     return reviews.national_denial_rates(_wh(spark, tables_dir).staged_petitions())
