@@ -40,6 +40,19 @@ def _filings(spark, rows):
     return spark.createDataFrame(full, FILING_SCHEMA)
 
 
+def test_rows_are_not_sorted_before_they_are_gathered_by_case(warehouse):
+    plan = _plan(cases.latest_release(warehouse.staged_filings()))
+    exchanges = [i for i, line in enumerate(plan) if "Exchange" in line]
+    assert len(exchanges) == 1
+    assert not any("Sort [" in line or "WindowGroupLimit" in line for line in plan[exchanges[0]:])
+
+
+def test_the_fact_is_written_without_partition_folders(warehouse):
+    warehouse.fact()
+    assert not [name for name in os.listdir(f"{warehouse.out_dir}/fact") if "=" in name]
+    assert not os.path.exists(f"{warehouse.out_dir}/latest")
+
+
 def test_a_stream_of_many_batches_rewrites_rows_only_a_few_times(spark):
     table, files, all_rows = f"{_scratch(spark, 'parts-')}/cases", 17, []
     merge = latest_cases.merge_batch(table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visaledger.functions import titles
-from visaledger.operators.staging import STAGED_FILING_COLUMNS
+from visaledger.operators.staging import DERIVED_FILING_COLUMNS, STAGED_FILING_COLUMNS, with_derived_columns
 from visaledger.schemas import H1B
 
 # Columns of the fact table, in output order.
@@ -31,9 +31,10 @@ def release_order() -> list:
     Newest is the highest (source_fiscal_year, source_quarter). Rows of one
     release that differ are broken by the newest decision date and then by
     every other staged column in turn (ascending, NULLs last), so reruns,
-    other engines and the streaming upsert all pick the same row.
+    other engines and the streaming upsert all pick the same row. Derived
+    columns come after their source and so never decide; they are left out.
     """
-    first = ("source_fiscal_year", "source_quarter", "decision_date")
+    first = ("source_fiscal_year", "source_quarter", "decision_date", *DERIVED_FILING_COLUMNS)
     return [
         F.col("source_fiscal_year").desc_nulls_last(),
         F.col("source_quarter").desc_nulls_last(),
@@ -41,19 +42,23 @@ def release_order() -> list:
     ] + [F.col(c).asc_nulls_last() for c in STAGED_FILING_COLUMNS if c not in first]
 
 
+def gathered_by_case(staged: DataFrame) -> DataFrame:
+    """The staged rows without derived columns, all rows of a case in one partition.
+
+    Almost every row is its case's only one. Ranking rows before the shuffle would sort whole input
+    splits of wide rows to drop hardly any, so rows are gathered first and ranked afterwards.
+    """
+    return staged.drop(*DERIVED_FILING_COLUMNS).repartition("case_number")
+
+
 def latest_release(staged: DataFrame) -> DataFrame:
     """One whole staged row per case: the row of the newest release wins.
 
-    Spark plans the rank-1 filter as a WindowGroupLimit, so each map task
-    already keeps one row per case before the shuffle on case_number; the
-    long sort key is only compared on ties.
+    The long sort key is only compared on ties.
     """
     order = Window.partitionBy("case_number").orderBy(*release_order())
-    return (
-        staged.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    newest = gathered_by_case(staged).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    return with_derived_columns(newest).select(*staged.columns)
 
 
 def latest_release_summary(latest: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ STAGED_FILING_COLUMNS: tuple[str, ...] = (
     "source_fiscal_year", "source_quarter", "source_file",
 )
 
+# Staged columns that follow from other staged columns of the same row.
+DERIVED_FILING_COLUMNS: tuple[str, ...] = (
+    "naics_sector", "job_title_lower", "fiscal_year", "is_certified", "is_wage_valid",
+)
+
 
 def _positive_count(col: str) -> Column:
     return F.coalesce(text.plain_number(F.col(col)) > 0, F.lit(False))
@@ -30,16 +35,13 @@ def _positive_count(col: str) -> Column:
 
 def stage_filings(bronze: DataFrame) -> DataFrame:
     """Type and clean every bronze filing row; repeats are kept."""
-    decision_day = dates.parse_day(F.col("decision_date"))
-    annual_wage = numbers.annualize(text.plain_number(F.col("wage_rate_of_pay_from")), F.col("wage_unit_of_pay"))
     positions = F.coalesce(text.plain_number(F.col("total_worker_positions")), F.lit(1.0))
-    title = text.trim_spaces(F.col("job_title"))
-    return bronze.select(
+    typed = bronze.select(
         F.col("case_number"),
         F.col("case_status"),
         F.col("visa_class"),
         dates.parse_day(F.col("received_date")).alias("received_date"),
-        decision_day.alias("decision_date"),
+        dates.parse_day(F.col("decision_date")).alias("decision_date"),
         dates.parse_day(F.col("begin_date")).alias("begin_date"),
         dates.parse_day(F.col("end_date")).alias("end_date"),
         text.trim_spaces(F.col("employer_name")).alias("employer_name"),
@@ -47,9 +49,7 @@ def stage_filings(bronze: DataFrame) -> DataFrame:
         F.upper(text.trim_spaces(F.col("employer_state"))).alias("employer_state"),
         F.col("employer_fein"),
         F.col("naics_code"),
-        F.substring("naics_code", 1, 2).alias("naics_sector"),
-        title.alias("job_title"),
-        F.lower(title).alias("job_title_lower"),
+        text.trim_spaces(F.col("job_title")).alias("job_title"),
         F.substring("soc_code", 1, 7).alias("soc_code"),
         F.col("soc_title"),
         (F.col("full_time_position") == "Y").alias("is_full_time"),
@@ -62,16 +62,26 @@ def stage_filings(bronze: DataFrame) -> DataFrame:
         F.substring("worksite_postal_code", 1, 5).alias("worksite_zip"),
         F.nullif(F.col("pw_wage_level"), F.lit("N/A")).alias("wage_level"),
         (F.col("willful_violator") == "Y").alias("is_willful_violator"),
-        dates.fiscal_year(decision_day).alias("fiscal_year"),
-        annual_wage.alias("annual_wage"),
+        numbers.annualize(text.plain_number(F.col("wage_rate_of_pay_from")), F.col("wage_unit_of_pay"))
+        .alias("annual_wage"),
         numbers.annualize(text.plain_number(F.col("prevailing_wage")), F.col("pw_unit_of_pay"))
         .alias("annual_prevailing_wage"),
-        F.col("case_status").isin(*CERTIFIED_STATUSES).alias("is_certified"),
-        numbers.is_wage_valid(annual_wage).alias("is_wage_valid"),
         F.col("source_fiscal_year"),
         F.col("source_quarter"),
         F.col("source_file"),
     )
+    return with_derived_columns(typed).select(*STAGED_FILING_COLUMNS)
+
+
+def with_derived_columns(typed: DataFrame) -> DataFrame:
+    """Add the staged columns that follow from others, so that a shuffle can leave them behind."""
+    return typed.withColumns({
+        "naics_sector": F.substring("naics_code", 1, 2),
+        "job_title_lower": F.lower("job_title"),
+        "fiscal_year": dates.fiscal_year(F.col("decision_date")),
+        "is_certified": F.col("case_status").isin(*CERTIFIED_STATUSES),
+        "is_wage_valid": numbers.is_wage_valid(F.col("annual_wage")),
+    })
 
 
 def stage_petitions(bronze: DataFrame) -> DataFrame:

@@ -91,17 +91,14 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return os.path.join(self.out_dir, name) if "://" not in self.out_dir else f"{self.out_dir}/{name}"
 
-    def _materialize(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def _materialize(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:
             if name not in self._tables and self.finished:
                 self._tables[name] = self.spark.read.parquet(self._path(name))
             if name not in self._tables:
                 df = build()
-                writer = df.write.mode("overwrite").option("compression", "zstd")
-                if partition_by:
-                    writer = writer.partitionBy(partition_by)
                 path = self._path(name)
-                writer.parquet(path)
+                df.write.mode("overwrite").option("compression", "zstd").parquet(path)
                 self._tables[name] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
             return self._tables[name]
 
@@ -113,8 +110,15 @@ class Warehouse:
         return self._materialize("latest", build)
 
     def fact(self) -> DataFrame:
-        """The fact table, written once, partitioned by fiscal year for pruning."""
-        return self._materialize("fact", lambda: cases.build_fact(self.latest(), self.rules()), "fiscal_year")
+        """The fact table, written once.
+
+        It has no partition folders, as writing them would sort whole tasks of wide rows. The newest rows are
+        classified as they are found, unless they have been written already.
+        """
+        def build() -> DataFrame:
+            latest = self._tables.get("latest")
+            return cases.build_fact(cases.latest_release(self.staged_filings()) if latest is None else latest, self.rules())
+        return self._materialize("fact", build)
 
     def employers(self) -> DataFrame:
         return self._materialize("employers", lambda: marts.employer_dimension(self.fact()))
