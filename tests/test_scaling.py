@@ -53,6 +53,14 @@ def test_the_fact_is_written_without_partition_folders(warehouse):
     assert not os.path.exists(f"{warehouse.out_dir}/latest")
 
 
+def test_a_check_builds_only_the_tables_that_it_reads(spark):
+    folder = _scratch(spark, "checked-")
+    for name in ("lca_filings", "uscis_petitions", "role_rules"):
+        os.symlink(f"{tables('sf0.001')}/{name}.parquet", f"{folder}/{name}.parquet")
+    assert queries.unique_failures(spark, folder).count() == 0
+    assert set(open_warehouse(spark, folder)._tables) == {"fact", "employers", "coverage"}
+
+
 def test_a_stream_of_many_batches_rewrites_rows_only_a_few_times(spark):
     table, files, all_rows = f"{_scratch(spark, 'parts-')}/cases", 17, []
     merge = latest_cases.merge_batch(table)

@@ -41,6 +41,7 @@ ACCEPTED_VALUES_USES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("fact", "wage_level", schemas.WAGE_LEVELS),
     ("outcomes", "match_type", schemas.MATCH_TYPES),
 )
+RELATIONSHIP_TABLES: tuple[tuple[str], ...] = (("fact",), ("rules",), ("outcomes",), ("employers",))
 
 _RESULT = "table_name string, column_name string, failures bigint"
 
@@ -171,22 +172,22 @@ def check_match_rate(matched: DataFrame, min_share: float = 0.85, min_approved:
     ).where((F.col("approved") >= min_approved) & (F.col("match_share") < min_share))
 
 
-def build_tables(wh) -> dict[str, DataFrame]:
-    """The named tables the declared checks read."""
-    from visaledger.operators.staging import stage_petitions
-
-    return {
-        "bronze_filings": wh.bronze_filings(),
-        "bronze_petitions": wh.bronze_petitions(),
-        "staged_petitions": stage_petitions(wh.bronze_petitions()),
-        "fact": wh.fact(),
-        "employers": wh.employers(),
-        "coverage": wh.coverage(),
-        "employer_role_year": wh.employer_role_year(),
-        "role_wages": wh.wage_distribution(),
-        "outcomes": wh.outcomes(),
-        "rules": wh.rules_table(),
+def build_tables(wh, uses: Sequence[tuple] | None = None) -> dict[str, DataFrame]:
+    """The named tables the declared checks read; with `uses`, only those that they name are built."""
+    readers = {
+        "bronze_filings": wh.bronze_filings,
+        "bronze_petitions": wh.bronze_petitions,
+        "staged_petitions": wh.staged_petitions,
+        "fact": wh.fact,
+        "employers": wh.employers,
+        "coverage": wh.coverage,
+        "employer_role_year": wh.employer_role_year,
+        "role_wages": wh.wage_distribution,
+        "outcomes": wh.outcomes,
+        "rules": wh.rules_table,
     }
+    named = readers if uses is None else {use[0] for use in uses}
+    return {name: read() for name, read in readers.items() if name in named}
 
 
 def data_quality_suite(wh) -> DataFrame:

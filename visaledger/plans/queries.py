@@ -8,6 +8,8 @@ each query reads them; the functions return lazy DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -429,33 +431,33 @@ def matched_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data checks
 
 
-def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return quality.build_tables(_wh(spark, tables_dir))
+def _check_tables(spark: SparkSession, tables_dir: str, uses: Sequence[tuple]) -> dict[str, DataFrame]:
+    return quality.build_tables(_wh(spark, tables_dir), uses)
 
 
 def not_null_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared columns holding NULLs."""
-    return quality.check_not_null(spark, _check_tables(spark, tables_dir))
+    return quality.check_not_null(spark, _check_tables(spark, tables_dir, quality.NOT_NULL_USES))
 
 
 def unique_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared key columns with repeated values."""
-    return quality.check_unique(spark, _check_tables(spark, tables_dir))
+    return quality.check_unique(spark, _check_tables(spark, tables_dir, quality.UNIQUE_USES))
 
 
 def unique_combination_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared composite keys that repeat."""
-    return quality.check_unique_combination(spark, _check_tables(spark, tables_dir))
+    return quality.check_unique_combination(spark, _check_tables(spark, tables_dir, quality.UNIQUE_COMBINATION_USES))
 
 
 def accepted_values_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared columns with values outside their domain."""
-    return quality.check_accepted_values(spark, _check_tables(spark, tables_dir))
+    return quality.check_accepted_values(spark, _check_tables(spark, tables_dir, quality.ACCEPTED_VALUES_USES))
 
 
 def relationship_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child values without a parent row."""
-    return quality.check_relationships(spark, _check_tables(spark, tables_dir))
+    return quality.check_relationships(spark, _check_tables(spark, tables_dir, quality.RELATIONSHIP_TABLES))
 
 
 def invalid_wage_share(spark: SparkSession, tables_dir: str, max_share: float = 0.01) -> DataFrame:
