@@ -53,6 +53,11 @@ def test_the_fact_is_written_without_partition_folders(warehouse):
     assert not os.path.exists(f"{warehouse.out_dir}/latest")
 
 
+def test_states_are_counted_without_sets(warehouse):
+    ch = marts.employer_role_year(warehouse.fact(), warehouse.employers())
+    assert not any("collect_set" in line for line in _plan(ch))
+
+
 def test_a_check_builds_only_the_tables_that_it_reads(spark):
     folder = _scratch(spark, "checked-")
     for name in ("lca_filings", "uscis_petitions", "role_rules"):

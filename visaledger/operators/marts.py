@@ -104,21 +104,26 @@ def default_year(coverage: DataFrame) -> DataFrame:
 def employer_role_year(fact: DataFrame, employers: DataFrame) -> DataFrame:
     """CH counts and pay quantiles per (employer, fiscal year, role family).
 
-    Counters are one partial-aggregated pass; quantiles come from distinct-wage
+    Counters are summed per state first, which leaves one row per state to count and
+    needs no sets of states; quantiles come from distinct-wage
     counts (see :func:`exact_quantiles`). Both sides hold one row per group and
     are hash-partitioned on the same keys, so joining them adds no shuffle; the
     dimension is joined last, to one row per group.
     """
     keys = ["employer_key", "fiscal_year", "role_family"]
     ch = certified_h1b(fact).where(F.col("employer_key").isNotNull())
-    counters = ch.groupBy(*keys).agg(
+    by_state = ch.groupBy(*keys, "worksite_state").agg(
         F.max("is_data_role").alias("is_data_role"),
         F.count(F.lit(1)).alias("certified_applications"),
-        F.sum("worker_positions").cast("long").alias("worker_positions"),
+        F.sum("worker_positions").alias("worker_positions"),
         F.count_if(F.col("is_new_employment")).alias("new_employment"),
         F.count_if(F.col("is_change_employer")).alias("change_employer"),
         F.count_if((F.col("seniority") == "entry") | (F.col("wage_level") == "I")).alias("entry_level"),
-        F.size(F.collect_set("worksite_state")).cast("long").alias("worksite_states"),
+    )
+    sums = ("certified_applications", "worker_positions", "new_employment", "change_employer", "entry_level")
+    counters = by_state.groupBy(*keys).agg(
+        F.max("is_data_role").alias("is_data_role"), *[F.sum(c).cast("long").alias(c) for c in sums],
+        F.count("worksite_state").alias("worksite_states"),
     )
     quantiles = exact_quantiles(ch, keys, _pay_wage(), [0.5, 0.25, 0.75])
     agg = counters.join(quantiles, keys, "left")
