@@ -53,6 +53,13 @@ def test_the_fact_is_written_without_partition_folders(warehouse):
     assert not os.path.exists(f"{warehouse.out_dir}/latest")
 
 
+def test_employer_keys_are_computed_after_repeated_names_are_gone(warehouse):
+    pairs = petitions.filing_tax_pairs(warehouse.bronze_filings()).where(F.col("employer_key").isNotNull())
+    plan = _plan(pairs)
+    shuffles = [i for i, line in enumerate(plan) if "Exchange" in line]
+    assert not any("regexp_replace" in line for line in plan[shuffles[-1]:])
+
+
 def test_states_are_counted_without_sets(warehouse):
     ch = marts.employer_role_year(warehouse.fact(), warehouse.employers())
     assert not any("collect_set" in line for line in _plan(ch))

@@ -24,14 +24,13 @@ def employer_key(name: Column) -> Column:
 
     `&` becomes ` AND `; every run of characters other than ASCII letters and
     digits (accented letters and ß included) becomes one space; the text is
-    upper-cased; trailing legal-suffix words are removed; spaces collapse; an
+    upper-cased; trailing legal-suffix words and outer spaces are removed; an
     empty key is NULL. ``Smith & Co.`` gives ``SMITH AND``.
     """
     s = F.replace(name, F.lit("&"), F.lit(" AND "))
     s = F.regexp_replace(s, "[^A-Za-z0-9]+", " ")
     s = F.upper(s)
-    s = F.regexp_replace(s, _SUFFIX_TAIL, "")
-    s = F.trim(F.regexp_replace(s, " +", " "))
+    s = F.trim(F.regexp_replace(s, _SUFFIX_TAIL, ""))
     return F.nullif(s, F.lit(""))
 
 

@@ -46,11 +46,12 @@ def filing_tax_pairs(filings: DataFrame) -> DataFrame:
 
     The key and digits are functions of the raw name and tax id, so they are
     computed once per distinct raw pair (after a map-side distinct) instead of
-    once per filing row.
+    once per filing row. The explode of a single key keeps it so: Spark would
+    move a test for NULL on a plain column in front of the distinct.
     """
     raw = filings.select("employer_name", "employer_fein").where(F.col("employer_fein").isNotNull()).distinct()
     return (
-        raw.select(employer_key(F.col("employer_name")).alias("employer_key"),
+        raw.select(F.explode(F.array(employer_key(F.col("employer_name")))).alias("employer_key"),
                    filing_tax_digits(F.col("employer_fein")).alias("tax_id_last4"))
         .where(F.col("employer_key").isNotNull())
         .distinct()
