@@ -47,6 +47,13 @@ def test_rows_are_not_sorted_before_they_are_gathered_by_case(warehouse):
     assert not any("Sort [" in line or "WindowGroupLimit" in line for line in plan[exchanges[0]:])
 
 
+def test_releases_of_a_case_are_ranked_after_one_shuffle(warehouse):
+    plan = _plan(reviews.role_totals_by_release(warehouse.staged_filings(), warehouse.rules()))
+    gathered = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(case_number" in line]
+    assert len(gathered) == 1
+    assert not any("Sort [case_number" in line for line in plan[gathered[0]:])
+
+
 def test_the_fact_is_written_without_partition_folders(warehouse):
     warehouse.fact()
     assert not [name for name in os.listdir(f"{warehouse.out_dir}/fact") if "=" in name]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from visaledger.functions import dates
 from visaledger.functions.numbers import rounded_ratio
 from visaledger.functions.text import employer_key
-from visaledger.operators.cases import certified_h1b, release_order, with_classification
+from visaledger.operators.cases import certified_h1b, gathered_by_case, release_order, with_classification
 from visaledger.operators.marts import shared_months
 from visaledger.operators.petitions import filing_tax_pairs
-from visaledger.operators.staging import CERTIFIED_STATUSES
+from visaledger.operators.staging import CERTIFIED_STATUSES, with_derived_columns
 from visaledger.schemas import DASHBOARD_ROLES
 
 RELEASE = ["source_fiscal_year", "source_quarter"]
@@ -123,9 +123,10 @@ def role_totals_by_release(staged: DataFrame, rules: list[tuple[int, str, str, b
     """
     newest = Window.partitionBy("case_number", *RELEASE).orderBy(*release_order())
     release = F.struct(*RELEASE)
-    versions = staged.withColumn("rank", F.row_number().over(newest)).where("rank = 1") \
+    versions = gathered_by_case(staged).withColumn("rank", F.row_number().over(newest)).where("rank = 1") \
         .withColumn("until", F.lead(release).over(Window.partitionBy("case_number").orderBy(*RELEASE)))
-    counted = certified_h1b(with_classification(versions.where(F.col("decision_date").isNotNull()), rules)
+    decided = with_derived_columns(versions.where(F.col("decision_date").isNotNull()))
+    counted = certified_h1b(with_classification(decided, rules)
                             .withColumn("is_h1b", F.col("visa_class") == "H-1B")).where(F.col("role_family").isin(*roles))
     steps = counted.select("fiscal_year", "role_family", "employer_key", F.explode(F.array(
         F.struct(release.alias("at"), F.lit(1).alias("change")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")),
