@@ -60,6 +60,25 @@ def test_the_fact_is_written_without_partition_folders(warehouse):
     assert not os.path.exists(f"{warehouse.out_dir}/latest")
 
 
+def test_titles_of_the_fact_are_classified_once_each(warehouse):
+    rules, latest = warehouse.rules(), cases.latest_release(warehouse.staged_filings())
+    known = cases.known_titles(warehouse.bronze_filings(), rules)
+    fact, by_row = cases.build_fact(latest, rules, known), cases.build_fact(latest, rules)
+    plan = _plan(fact)
+    join = next(i for i, line in enumerate(plan) if "BroadcastHashJoin" in line)
+    assert not any("RLIKE" in line for line in plan[:join])
+    assert normalized_rows(fact.collect(), cases.FACT_COLUMNS) == normalized_rows(by_row.collect(), cases.FACT_COLUMNS)
+
+
+def test_too_many_titles_are_left_to_the_rows(warehouse):
+    assert cases.known_titles(warehouse.bronze_filings(), warehouse.rules(), most=2) is None
+
+
+def test_cases_are_sorted_by_a_hash_first(warehouse):
+    plan = _plan(cases.latest_release(warehouse.staged_filings()))
+    assert any("Sort [_w" in line or "Sort [xxhash64" in line for line in plan)
+
+
 def test_employer_keys_are_computed_after_repeated_names_are_gone(warehouse):
     pairs = petitions.filing_tax_pairs(warehouse.bronze_filings()).where(F.col("employer_key").isNotNull())
     plan = _plan(pairs)

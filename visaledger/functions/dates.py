@@ -24,9 +24,8 @@ _LAST_SERIAL_DAY = 2_958_465
 
 def parse_day(text: Column) -> Column:
     """Calendar day of a date text; impossible days and other text give NULL."""
-    day_part = F.regexp_replace(F.substring(text, 1, 10), "/", "-")
-    parsed = F.try_to_timestamp(day_part, F.lit("yyyy-MM-dd")).cast("date")
-    return F.when(text.rlike(DAY_TEXT), parsed)
+    day_part = F.replace(F.substring(text, 1, 10), F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(DAY_TEXT), day_part.try_cast("date"))
 
 
 def fiscal_year(day: Column) -> Column:

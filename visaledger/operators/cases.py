@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visaledger.functions import titles
+from visaledger.functions.text import trim_spaces
 from visaledger.operators.staging import DERIVED_FILING_COLUMNS, STAGED_FILING_COLUMNS, with_derived_columns
 from visaledger.schemas import H1B
 
@@ -24,6 +25,9 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 Rules = Sequence[tuple[int, str, str, bool]]
 
+# Distinct titles that every task can hold. Where there are more, each row's title is classified by itself.
+HELD_TITLES = 300_000
+
 
 def release_order() -> list:
     """Total order of the staged rows of one case, newest first.
@@ -54,9 +58,10 @@ def gathered_by_case(staged: DataFrame) -> DataFrame:
 def latest_release(staged: DataFrame) -> DataFrame:
     """One whole staged row per case: the row of the newest release wins.
 
-    The long sort key is only compared on ties.
+    The long sort key is only compared on ties. Case numbers begin alike, so their hash comes first:
+    most comparisons then end at it.
     """
-    order = Window.partitionBy("case_number").orderBy(*release_order())
+    order = Window.partitionBy(F.xxhash64("case_number"), "case_number").orderBy(*release_order())
     newest = gathered_by_case(staged).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
     return with_derived_columns(newest).select(*staged.columns)
 
@@ -68,23 +73,33 @@ def latest_release_summary(latest: DataFrame) -> DataFrame:
     )
 
 
-def with_classification(cases: DataFrame, rules: Rules) -> DataFrame:
+def with_classification(cases: DataFrame, rules: Rules, known: DataFrame | None = None) -> DataFrame:
     """Add role_family, is_data_role and seniority to each row.
 
-    The folded rule expression is evaluated per row inside the scan's code-
-    generated stage. That costs a few regex searches per row but needs no
-    shuffle: joining classified distinct titles back would move every fact row
-    across the cluster by title.
+    The rules cost a row many regex searches. ``known`` holds titles that are classified already (as
+    :func:`classify_titles` returns them) and has to cover every title of the cases; it is sent to every task,
+    so that no row moves. Without it the folded rules are evaluated per row.
     """
     title = F.col("job_title_lower")
-    role = titles.final_role(titles.rule_role(title, rules), F.col("soc_code"), title)
+    if known is None:
+        found = cases.withColumns({"rule_role": titles.rule_role(title, rules), "seniority": titles.seniority(title)})
+    else:
+        found = cases.join(F.broadcast(known), "job_title_lower", "left").fillna("mid", "seniority")
     return (
-        cases.withColumn("role_family", role)
+        found.withColumn("role_family", titles.final_role(F.col("rule_role"), F.col("soc_code"), title))
         .withColumn("is_data_role", titles.data_role_flag(F.col("role_family"), rules))
-        .withColumn("seniority", titles.seniority(title))
+        .drop("rule_role")
     )
 
 
+def known_titles(filings: DataFrame, rules: Rules, most: int = HELD_TITLES) -> DataFrame | None:
+    """The titles of bronze filings, each classified once, or None when there are more than `most`."""
+    texts = filings.select("job_title").distinct().limit(most + 1).localCheckpoint()
+    if texts.count() > most:
+        return None
+    return classify_titles(texts.select(F.lower(trim_spaces(F.col("job_title"))).alias("job_title_lower")), rules)
+
+
 def classify_titles(latest: DataFrame, rules: Rules) -> DataFrame:
     """Each distinct non-NULL lower-cased title of the latest cases, classified once."""
     distinct_titles = latest.select("job_title_lower").where(F.col("job_title_lower").isNotNull()).distinct()
@@ -103,14 +118,14 @@ def classify_filings(latest: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def build_fact(latest: DataFrame, rules: Rules) -> DataFrame:
+def build_fact(latest: DataFrame, rules: Rules, known: DataFrame | None = None) -> DataFrame:
     """The filing fact: one classified row per case whose newest row has a decision date.
 
     The date filter runs after choosing the newest row, so a case whose newest
     row lost its date is absent even when an older row had one.
     """
     decided = latest.where(F.col("decision_date").isNotNull())
-    classified = with_classification(decided, rules).withColumn("is_h1b", F.col("visa_class") == H1B)
+    classified = with_classification(decided, rules, known).withColumn("is_h1b", F.col("visa_class") == H1B)
     return classified.select(*FACT_COLUMNS)
 
 

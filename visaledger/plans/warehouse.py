@@ -117,7 +117,8 @@ class Warehouse:
         """
         def build() -> DataFrame:
             latest = self._tables.get("latest")
-            return cases.build_fact(cases.latest_release(self.staged_filings()) if latest is None else latest, self.rules())
+            return cases.build_fact(cases.latest_release(self.staged_filings()) if latest is None else latest, self.rules(),
+                                    cases.known_titles(self.bronze_filings(), self.rules()))
         return self._materialize("fact", build)
 
     def employers(self) -> DataFrame:
