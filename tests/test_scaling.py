@@ -123,3 +123,16 @@ def test_a_table_stored_as_one_snapshot_is_carried_on(spark):
     latest_cases.merge_batch(table)(_filings(spark, [("C-1", 2024, 2, "Withdrawn")]), 2)
     rows = latest_cases.read_case_table(spark, table).select("case_number", "case_status").collect()
     assert sorted(map(tuple, rows)) == [("C-1", "Withdrawn"), ("C-2", "Certified")]
+
+
+def test_newest_rows_of_two_overlapping_sides_come_from_one_pass(spark):
+    rows = [("C-1", 2024, 1, "Certified"), ("C-1", 2024, 2, "Denied"), ("C-1", 2024, 3, "Withdrawn"), ("C-2", 2024, 1, "Certified"),
+            ("C-3", 2024, 2, "Denied"), ("C-4", 2024, 3, "Certified")]
+    sides = {"old": F.col("source_quarter") < 3, "new": F.col("source_quarter") != 2}
+    staged = stage_filings(_filings(spark, rows).withColumns(sides), keep=tuple(sides))
+    found = cases.latest_of_each(staged, tuple(sides))
+    assert sum("Exchange" in line for line in _plan(found)) == 1
+    for side, rule in sides.items():
+        expected = cases.latest_release(stage_filings(_filings(spark, rows).where(rule)))
+        got = found.where(side)
+        assert normalized_rows(got.collect(), STAGED_FILING_COLUMNS) == normalized_rows(expected.collect(), STAGED_FILING_COLUMNS)

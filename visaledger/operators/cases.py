@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visaledger.functions import titles
@@ -55,17 +55,34 @@ def gathered_by_case(staged: DataFrame) -> DataFrame:
     return staged.drop(*DERIVED_FILING_COLUMNS).repartition("case_number")
 
 
-def latest_release(staged: DataFrame) -> DataFrame:
-    """One whole staged row per case: the row of the newest release wins.
+def _newest_first() -> WindowSpec:
+    """The rows of each case in release order.
 
     The long sort key is only compared on ties. Case numbers begin alike, so their hash comes first:
     most comparisons then end at it.
     """
-    order = Window.partitionBy(F.xxhash64("case_number"), "case_number").orderBy(*release_order())
+    return Window.partitionBy(F.xxhash64("case_number"), "case_number").orderBy(*release_order())
+
+
+def latest_release(staged: DataFrame) -> DataFrame:
+    """One whole staged row per case: the row of the newest release wins."""
+    order = _newest_first()
     newest = gathered_by_case(staged).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
     return with_derived_columns(newest).select(*staged.columns)
 
 
+def latest_of_each(staged: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """The newest row of every case among the rows of each side; a row that is newest on no side is left out.
+
+    `sides` names boolean columns that tell which rows a side has. They come back true only for its newest rows.
+    """
+    before = _newest_first().rowsBetween(Window.unboundedPreceding, -1)
+    first = {side: F.col(side) & ~F.coalesce(F.max(side).over(before), F.lit(False)) for side in sides}
+    newest = gathered_by_case(staged).select("*", *[flag.alias(f"_{side}") for side, flag in first.items()]) \
+        .where(" or ".join(f"_{side}" for side in sides)).withColumns({side: F.col(f"_{side}") for side in sides})
+    return with_derived_columns(newest).select(*staged.columns)
+
+
 def latest_release_summary(latest: DataFrame) -> DataFrame:
     """Release and decision columns of the newest row per case."""
     return latest.select(
@@ -118,15 +135,15 @@ def classify_filings(latest: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def build_fact(latest: DataFrame, rules: Rules, known: DataFrame | None = None) -> DataFrame:
-    """The filing fact: one classified row per case whose newest row has a decision date.
+def build_fact(latest: DataFrame, rules: Rules, known: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The filing fact: one classified row per case whose newest row has a decision date, with the columns in `keep`.
 
     The date filter runs after choosing the newest row, so a case whose newest
     row lost its date is absent even when an older row had one.
     """
     decided = latest.where(F.col("decision_date").isNotNull())
     classified = with_classification(decided, rules, known).withColumn("is_h1b", F.col("visa_class") == H1B)
-    return classified.select(*FACT_COLUMNS)
+    return classified.select(*FACT_COLUMNS, *keep)
 
 
 def certified_h1b(fact: DataFrame) -> DataFrame:

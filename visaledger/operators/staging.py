@@ -6,6 +6,8 @@ columns a downstream job does not need and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def _positive_count(col: str) -> Column:
     return F.coalesce(text.plain_number(F.col(col)) > 0, F.lit(False))
 
 
-def stage_filings(bronze: DataFrame) -> DataFrame:
-    """Type and clean every bronze filing row; repeats are kept."""
+def stage_filings(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and clean every bronze filing row; repeats are kept, and so are further columns named in `keep`."""
     positions = F.coalesce(text.plain_number(F.col("total_worker_positions")), F.lit(1.0))
     typed = bronze.select(
         F.col("case_number"),
@@ -69,8 +71,9 @@ def stage_filings(bronze: DataFrame) -> DataFrame:
         F.col("source_fiscal_year"),
         F.col("source_quarter"),
         F.col("source_file"),
+        *keep,
     )
-    return with_derived_columns(typed).select(*STAGED_FILING_COLUMNS)
+    return with_derived_columns(typed).select(*STAGED_FILING_COLUMNS, *keep)
 
 
 def with_derived_columns(typed: DataFrame) -> DataFrame:

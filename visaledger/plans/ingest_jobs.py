@@ -25,7 +25,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visaledger.schemas import (
@@ -86,18 +86,37 @@ def _write_zstd(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
+def _own_filings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Filings of the releases that the lake has ingested itself."""
+    if not path_exists(spark, lake.filings):
+        return spark.createDataFrame([], FILING_SCHEMA)
+    return spark.read.schema(FILING_SCHEMA).option("basePath", lake.filings).parquet(lake.filings).select(*FILING_SCHEMA.fieldNames())
+
+
+def _still_adopted(spark: SparkSession, lake: Lake) -> Column:
+    """Whether an adopted filing belongs to a release that no ingested one has replaced."""
+    keep = F.lit(True)
+    for year, quarter in partition_values(spark, lake.filings, 2):
+        keep &= ~(F.col("source_fiscal_year").eqNullSafe(int(year)) & F.col("source_quarter").eqNullSafe(int(quarter)))
+    return keep
+
+
 def read_lake_filings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The bronze filing table of a lake: every release, columns in bronze order."""
-    own = spark.createDataFrame([], FILING_SCHEMA)
-    if path_exists(spark, lake.filings):
-        own = spark.read.schema(FILING_SCHEMA).option("basePath", lake.filings).parquet(lake.filings).select(*FILING_SCHEMA.fieldNames())
+    own = _own_filings(spark, lake)
     if not lake.adopted:
         return own
-    replaced = partition_values(spark, lake.filings, 2)
-    keep = F.lit(True)
-    for year, quarter in replaced:
-        keep &= ~(F.col("source_fiscal_year").eqNullSafe(int(year)) & F.col("source_quarter").eqNullSafe(int(quarter)))
-    return read_filings(spark, lake.adopted).where(keep).unionByName(own)
+    return read_filings(spark, lake.adopted).where(_still_adopted(spark, lake)).unionByName(own)
+
+
+# Flags of a filing: whether it is in the adopted tables, and whether it is in the lake.
+SIDES = ("in_adopted", "in_lake")
+
+
+def read_both_filings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every filing of the adopted tables or of the lake, once, with a flag for each."""
+    adopted = read_filings(spark, lake.adopted).withColumns(dict(zip(SIDES, (F.lit(True), _still_adopted(spark, lake)))))
+    return adopted.unionByName(_own_filings(spark, lake).withColumns(dict(zip(SIDES, (F.lit(False), F.lit(True))))))
 
 
 def read_lake_petitions(spark: SparkSession, lake: Lake) -> DataFrame:

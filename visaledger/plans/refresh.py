@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visaledger.operators import reports
+from visaledger.operators import cases, reports, staging
 from visaledger.plans import exports, ingest_jobs, landing
 from visaledger.plans.ingest_jobs import Lake
-from visaledger.plans.warehouse import BUILT_FROM, Warehouse, build_warehouse, is_current, open_build, open_warehouse
+from visaledger.plans.warehouse import BUILT_FROM, Warehouse, build_warehouse, is_current, open_build
 from visaledger.schemas import MANIFEST_SCHEMA
 from visaledger.session import new_run_folder
 
@@ -88,10 +88,29 @@ def refreshed_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_employers(spark, out)
 
 
+def both_facts(after: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The facts of a lake's adopted tables and of the lake itself, from one pass over the filings.
+
+    Most filings are on both sides. They are typed, gathered by case and classified once, and each case keeps its
+    newest row of either side.
+    """
+    filings = ingest_jobs.read_both_filings(after.spark, after.lake)
+    staged = staging.stage_filings(filings, keep=ingest_jobs.SIDES)
+    rules = after.rules()
+    fact = cases.build_fact(cases.latest_of_each(staged, ingest_jobs.SIDES), rules, cases.known_titles(filings, rules), ingest_jobs.SIDES)
+    path = new_run_folder(after.spark, "both-facts")
+    fact.write.option("compression", "zstd").parquet(path)
+    written = after.spark.read.schema(fact.schema).parquet(path)
+    return tuple(written.where(side).select(*cases.FACT_COLUMNS) for side in ingest_jobs.SIDES)
+
+
 def previewed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What arrived releases would change in the employers feed. They are ingested beside the lake, and nothing is published."""
     lake = landing.adopt_current_lake(spark, tables_dir)
     for run in (landing.run_filing_ingest, landing.run_petition_ingest):
         run(spark, tables_dir, lake)
+    before, after = Warehouse(spark, tables_dir), Warehouse(spark, tables_dir, lake=lake)
+    for side, fact in zip((before, after), both_facts(after)):
+        side.use_fact(fact)
     feed = lambda wh: reports.employer_feed(wh.employer_role_year(), wh.outcomes())
-    return feed_changes(feed(open_warehouse(spark, tables_dir)), feed(Warehouse(spark, tables_dir, lake=lake)))
+    return feed_changes(feed(before), feed(after))

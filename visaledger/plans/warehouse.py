@@ -121,6 +121,10 @@ class Warehouse:
                                     cases.known_titles(self.bronze_filings(), self.rules()))
         return self._materialize("fact", build)
 
+    def use_fact(self, fact: DataFrame) -> None:
+        """Read a fact table that has been written elsewhere, in place of building one."""
+        self._tables["fact"] = fact
+
     def employers(self) -> DataFrame:
         return self._materialize("employers", lambda: marts.employer_dimension(self.fact()))
 
