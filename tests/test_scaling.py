@@ -47,6 +47,20 @@ def test_rows_are_not_sorted_before_they_are_gathered_by_case(warehouse):
     assert not any("Sort [" in line or "WindowGroupLimit" in line for line in plan[exchanges[0]:])
 
 
+@pytest.mark.parametrize("slots", [cases.CASE_SLOTS, 64])
+def test_only_repeated_cases_are_gathered(spark, monkeypatch, slots):
+    monkeypatch.setattr(cases, "CASE_SLOTS", slots)  # with few slots, single rows share them with repeated cases
+    rows = [(f"C-{i}", 2024, 1, "Certified") for i in range(300)]
+    rows += [("C-7", 2025, 1, "Withdrawn"), ("C-7", 2024, 2, "Denied"), ("C-8", 2024, 1, "Certified"), ("C-9", 2024, 1, "Denied")]
+    given = _filings(spark, rows)
+    single, repeated = cases.single_and_repeated(given)
+    alone = {r.case_number for r in single.collect()}
+    assert not alone & {"C-7", "C-8", "C-9"} and single.count() + repeated.count() == len(rows)
+    assert len(alone) == 297 if slots > 64 else len(alone) < 297
+    found, expected = cases.newest_filings(given), cases.latest_release(stage_filings(given))
+    assert normalized_rows(found.collect(), STAGED_FILING_COLUMNS) == normalized_rows(expected.collect(), STAGED_FILING_COLUMNS)
+
+
 def test_releases_of_a_case_are_ranked_after_one_shuffle(warehouse):
     plan = _plan(reviews.role_totals_by_release(warehouse.staged_filings(), warehouse.rules()))
     gathered = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(case_number" in line]
@@ -129,10 +143,13 @@ def test_newest_rows_of_two_overlapping_sides_come_from_one_pass(spark):
     rows = [("C-1", 2024, 1, "Certified"), ("C-1", 2024, 2, "Denied"), ("C-1", 2024, 3, "Withdrawn"), ("C-2", 2024, 1, "Certified"),
             ("C-3", 2024, 2, "Denied"), ("C-4", 2024, 3, "Certified")]
     sides = {"old": F.col("source_quarter") < 3, "new": F.col("source_quarter") != 2}
-    staged = stage_filings(_filings(spark, rows).withColumns(sides), keep=tuple(sides))
-    found = cases.latest_of_each(staged, tuple(sides))
+    given = _filings(spark, rows).withColumns(sides)
+    found = cases.latest_of_each(stage_filings(given, keep=tuple(sides)), tuple(sides))
     assert sum("Exchange" in line for line in _plan(found)) == 1
     for side, rule in sides.items():
         expected = cases.latest_release(stage_filings(_filings(spark, rows).where(rule)))
         got = found.where(side)
         assert normalized_rows(got.collect(), STAGED_FILING_COLUMNS) == normalized_rows(expected.collect(), STAGED_FILING_COLUMNS)
+    again = cases.newest_filings(given, tuple(sides))
+    columns = [*STAGED_FILING_COLUMNS, *sides]
+    assert normalized_rows(again.collect(), columns) == normalized_rows(found.collect(), columns)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visaledger.functions import titles
 from visaledger.functions.text import trim_spaces
-from visaledger.operators.staging import DERIVED_FILING_COLUMNS, STAGED_FILING_COLUMNS, with_derived_columns
+from visaledger.operators.staging import DERIVED_FILING_COLUMNS, STAGED_FILING_COLUMNS, stage_filings, with_derived_columns
 from visaledger.schemas import H1B
 
 # Columns of the fact table, in output order.
@@ -25,6 +25,9 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 Rules = Sequence[tuple[int, str, str, bool]]
 
+# Slots of the filter for cases with several rows, which every task holds: one bit each, 64 in a word.
+CASE_SLOTS = 2 ** 25
+
 # Distinct titles that every task can hold. Where there are more, each row's title is classified by itself.
 HELD_TITLES = 300_000
 
@@ -71,6 +74,33 @@ def latest_release(staged: DataFrame) -> DataFrame:
     return with_derived_columns(newest).select(*staged.columns)
 
 
+def _place(case: Column) -> tuple[Column, Column]:
+    """The word and the bit that stand for a case, given by its hash, in the filter for repeated cases."""
+    slot = F.pmod(case, F.lit(CASE_SLOTS))
+    return F.shiftright(slot, 6), (slot % 64).cast("int")
+
+
+def _repeated_cases(filings: DataFrame) -> DataFrame:
+    """A filter of bounded size: words of 64 bits, where the bit of every case with several rows is set."""
+    word, bit = _place(F.col("_case"))
+    return (
+        filings.groupBy(F.xxhash64("case_number").alias("_case")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        .groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    )
+
+
+def single_and_repeated(filings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Filings that are their case's only row, and all others.
+
+    Only hashes of the case numbers are shuffled to tell them apart. Cases may share a bit of the filter, so the
+    others include a few single rows too; with very many repeated cases, they include most.
+    """
+    word, bit = _place(F.xxhash64("case_number"))
+    found = (F.col("_word") == word) & (F.getbit("_bits", bit) == 1)
+    words = F.broadcast(_repeated_cases(filings))
+    return filings.join(words, found, "left_anti"), filings.join(words, found, "left_semi")
+
+
 def latest_of_each(staged: DataFrame, sides: Sequence[str]) -> DataFrame:
     """The newest row of every case among the rows of each side; a row that is newest on no side is left out.
 
@@ -83,6 +113,19 @@ def latest_of_each(staged: DataFrame, sides: Sequence[str]) -> DataFrame:
     return with_derived_columns(newest).select(*staged.columns)
 
 
+def newest_filings(filings: DataFrame, sides: Sequence[str] = ()) -> DataFrame:
+    """The newest staged row of every case of bronze filings, as :func:`latest_release` finds it.
+
+    With `sides`, the newest rows of each side, as :func:`latest_of_each` finds them. Almost every row is its
+    case's only one, so only the others are gathered by case and ranked.
+    """
+    single, repeated = single_and_repeated(filings)
+    if sides:
+        newest = latest_of_each(stage_filings(repeated, keep=sides), sides)
+        return stage_filings(single.where(" or ".join(sides)), keep=sides).unionByName(newest)
+    return stage_filings(single).unionByName(latest_release(stage_filings(repeated)))
+
+
 def latest_release_summary(latest: DataFrame) -> DataFrame:
     """Release and decision columns of the newest row per case."""
     return latest.select(

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visaledger.operators import cases, reports, staging
+from visaledger.operators import cases, reports
 from visaledger.plans import exports, ingest_jobs, landing
 from visaledger.plans.ingest_jobs import Lake
 from visaledger.plans.warehouse import BUILT_FROM, Warehouse, build_warehouse, is_current, open_build
@@ -95,9 +95,8 @@ def both_facts(after: Warehouse) -> tuple[DataFrame, DataFrame]:
     newest row of either side.
     """
     filings = ingest_jobs.read_both_filings(after.spark, after.lake)
-    staged = staging.stage_filings(filings, keep=ingest_jobs.SIDES)
     rules = after.rules()
-    fact = cases.build_fact(cases.latest_of_each(staged, ingest_jobs.SIDES), rules, cases.known_titles(filings, rules), ingest_jobs.SIDES)
+    fact = cases.build_fact(cases.newest_filings(filings, ingest_jobs.SIDES), rules, cases.known_titles(filings, rules), ingest_jobs.SIDES)
     path = new_run_folder(after.spark, "both-facts")
     fact.write.option("compression", "zstd").parquet(path)
     written = after.spark.read.schema(fact.schema).parquet(path)

@@ -104,10 +104,7 @@ class Warehouse:
 
     def latest(self) -> DataFrame:
         """The newest staged row of every case (also those without a decision date), written once."""
-        def build() -> DataFrame:
-            staged = staging.stage_filings(self.bronze_filings())
-            return cases.latest_release(staged)
-        return self._materialize("latest", build)
+        return self._materialize("latest", lambda: cases.newest_filings(self.bronze_filings()))
 
     def fact(self) -> DataFrame:
         """The fact table, written once.
@@ -117,7 +114,7 @@ class Warehouse:
         """
         def build() -> DataFrame:
             latest = self._tables.get("latest")
-            return cases.build_fact(cases.latest_release(self.staged_filings()) if latest is None else latest, self.rules(),
+            return cases.build_fact(cases.newest_filings(self.bronze_filings()) if latest is None else latest, self.rules(),
                                     cases.known_titles(self.bronze_filings(), self.rules()))
         return self._materialize("fact", build)
 
