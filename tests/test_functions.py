@@ -30,6 +30,13 @@ def test_employer_key_examples(spark):
     ]
 
 
+def test_employer_key_keeps_only_ascii_letters_and_digits(spark):
+    kept = "".join(c for c in map(chr, range(1, 0x300)) if c.isascii() and c.isalnum())
+    names = [f"A{chr(i)}{chr(i)}B" for i in (*range(1, 0x300), 0x1F600) if chr(i) not in kept + "&"]
+    assert set(_one(spark, text.employer_key, names)) == {"A B"}
+    assert _one(spark, text.employer_key, [kept]) == [kept.upper()]
+
+
 def test_employer_key_is_idempotent(spark):
     names = ["Smith & Co.", "Velquo Labs, L.L.C.", "Quorvexa Cloud Services LLC", "Terbra Services PLLC"]
     keys = _one(spark, text.employer_key, names)

@@ -14,6 +14,7 @@ from visaledger.operators.staging import STAGED_FILING_COLUMNS, stage_filings
 from visaledger.plans import queries
 from visaledger.plans.warehouse import Warehouse, open_warehouse
 from visaledger.schemas import FILING_COLUMNS, FILING_SCHEMA
+from visaledger.sources import workbook
 from visaledger.streaming import latest_cases
 
 
@@ -61,6 +62,18 @@ def test_only_repeated_cases_are_gathered(spark, monkeypatch, slots):
     assert normalized_rows(found.collect(), STAGED_FILING_COLUMNS) == normalized_rows(expected.collect(), STAGED_FILING_COLUMNS)
 
 
+def test_places_of_columns_are_looked_up_once_per_file(spark):
+    cells = spark.createDataFrame([("a.xlsx", 1, ["C-1", "", "Denied"]), ("b.xlsx", 1, ["Certified", "C-2"])],
+                                  "source_file string, row_number int, cells array<string>")
+    headers = spark.createDataFrame([("a.xlsx", ["CASE_NUMBER", "VISA_CLASS", "CASE_STATUS"]), ("b.xlsx", ["CASE_STATUS", "CASE_NUMBER"])],
+                                    "source_file string, headers array<string>")
+    found = workbook.allow_list_projection(cells, headers)
+    plan = _plan(found)
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert not any("array_position" in line for line in plan[:join])
+    assert sorted((r.case_number, r.case_status, r.visa_class) for r in found.collect()) == [("C-1", "Denied", None), ("C-2", "Certified", None)]
+
+
 def test_releases_of_a_case_are_ranked_after_one_shuffle(warehouse):
     plan = _plan(reviews.role_totals_by_release(warehouse.staged_filings(), warehouse.rules()))
     gathered = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(case_number" in line]

@@ -24,15 +24,14 @@ def allow_list_projection(sheet_rows: DataFrame, sheet_headers: DataFrame,
 
     A column whose header is absent, or a row with fewer cells, gives NULL; an
     empty cell becomes NULL; nothing is trimmed. The header table holds one
-    row per file, so the join is small on its build side.
+    row per file, so the join is small on its build side, and a column's place
+    is looked up once per file.
     """
-    rows = sheet_rows.join(sheet_headers.select("source_file", "headers"), "source_file")
-    projected = []
-    for name in columns:
-        index = F.array_position(F.col("headers"), name.upper())
-        cell = F.try_element_at(F.col("cells"), F.when(index > 0, index.cast("int")))
-        projected.append(F.nullif(cell, F.lit("")).alias(name))
-    return rows.select("source_file", "row_number", *projected)
+    found = [F.array_position("headers", name.upper()) for name in columns]
+    places = sheet_headers.select("source_file", *(F.when(at > 0, at.cast("int")).alias(f"_at{i}") for i, at in enumerate(found)))
+    rows = sheet_rows.join(places, "source_file")
+    cells = (F.try_element_at("cells", F.col(f"_at{i}")) for i in range(len(columns)))
+    return rows.select("source_file", "row_number", *(F.nullif(cell, F.lit("")).alias(c) for c, cell in zip(columns, cells)))
 
 
 def serial_dates_to_text(projected: DataFrame) -> DataFrame:
