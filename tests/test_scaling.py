@@ -62,6 +62,14 @@ def test_only_repeated_cases_are_gathered(spark, monkeypatch, slots):
     assert normalized_rows(found.collect(), STAGED_FILING_COLUMNS) == normalized_rows(expected.collect(), STAGED_FILING_COLUMNS)
 
 
+def test_few_single_rows_are_gathered_when_the_filter_fills(spark, monkeypatch):
+    monkeypatch.setattr(cases, "CASE_SLOTS", 2 ** 14)
+    rows = [(f"C-{i}", 2024, 1, "Certified") for i in range(20_000)] + [(f"C-{i}", 2025, 1, "Denied") for i in range(1000)]
+    single, repeated = cases.single_and_repeated(_filings(spark, rows).select("case_number"))
+    assert repeated.where("int(substr(case_number, 3)) < 1000").count() == 2000
+    assert single.count() > 0.97 * 19_000  # the filter has 16 slots for each repeated case
+
+
 def test_places_of_columns_are_looked_up_once_per_file(spark):
     cells = spark.createDataFrame([("a.xlsx", 1, ["C-1", "", "Denied"]), ("b.xlsx", 1, ["Certified", "C-2"])],
                                   "source_file string, row_number int, cells array<string>")

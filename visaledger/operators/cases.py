@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 Rules = Sequence[tuple[int, str, str, bool]]
 
-# Slots of the filter for cases with several rows, which every task holds: one bit each, 64 in a word.
-CASE_SLOTS = 2 ** 25
+# Slots of the filter for cases with several rows, which every task holds: 64 in a word.
+CASE_SLOTS = 2 ** 26
+
+# Bits that stand for a case in its word. A single row is taken for a repeated one only if all of its bits are set: with one
+# bit, such rows would soon grow with the square of the input; with more than two, the filter fills when many cases repeat.
+CASE_BITS = 2
 
 # Distinct titles that every task can hold. Where there are more, each row's title is classified by itself.
 HELD_TITLES = 300_000
@@ -75,28 +80,30 @@ def latest_release(staged: DataFrame) -> DataFrame:
 
 
 def _place(case: Column) -> tuple[Column, Column]:
-    """The word and the bit that stand for a case, given by its hash, in the filter for repeated cases."""
-    slot = F.pmod(case, F.lit(CASE_SLOTS))
-    return F.shiftright(slot, 6), (slot % 64).cast("int")
+    """The word and the bits in it that stand for a case, given by its hash, in the filter for repeated cases."""
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.shiftrightunsigned(case, 64 - 6 * (i + 1)).bitwiseAND(63).cast("int"))
+            for i in range(CASE_BITS)]
+    return F.pmod(case, F.lit(CASE_SLOTS // 64)), reduce(Column.bitwiseOR, bits)
 
 
 def _repeated_cases(filings: DataFrame) -> DataFrame:
-    """A filter of bounded size: words of 64 bits, where the bit of every case with several rows is set."""
-    word, bit = _place(F.col("_case"))
+    """A filter of bounded size: words of 64 bits, where the bits of every case with several rows are set."""
+    word, bits = _place(F.col("_case"))
     return (
         filings.groupBy(F.xxhash64("case_number").alias("_case")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        .groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+        .groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     )
 
 
 def single_and_repeated(filings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Filings that are their case's only row, and all others.
 
-    Only hashes of the case numbers are shuffled to tell them apart. Cases may share a bit of the filter, so the
+    Only hashes of the case numbers are shuffled to tell them apart. Cases may share bits of the filter, so the
     others include a few single rows too; with very many repeated cases, they include most.
     """
-    word, bit = _place(F.xxhash64("case_number"))
-    found = (F.col("_word") == word) & (F.getbit("_bits", bit) == 1)
+    word, bits = _place(F.xxhash64("case_number"))
+    found = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     words = F.broadcast(_repeated_cases(filings))
     return filings.join(words, found, "left_anti"), filings.join(words, found, "left_semi")
 
